@@ -28,6 +28,8 @@ from logtally.operators.ranking import (
     with_group_total,
 )
 from logtally.operators.sketches import approx_distinct_by_key, heavy_hitters_by_key
+from logtally.runtime import fresh_dir
+from logtally.sinks.files import replace_partitions
 from logtally.sources.tables import read_table
 
 # Allow-lists of the daily keyword report: exact, case-sensitive values.
@@ -378,3 +380,71 @@ PROFILES_OF_SEARCHERS_SQL = """
 SELECT user_id, name, country FROM user_profiles
 WHERE user_id IN (SELECT user_id FROM search_log WHERE user_id IS NOT NULL)
 """
+
+
+# ------------------------------------------------------ partitioned tables
+
+SEARCH_TABLE_SCHEMA = (
+    "search_id BIGINT, logged_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, user_id BIGINT, "
+    "keyword STRING, city STRING, platform STRING, version STRING, log_date STRING"
+)
+
+
+def store_daily_partitions(log: DataFrame, path: str) -> None:
+    """Store one row per search in Parquet partitioned by ``log_date``.
+
+    Only the days present in ``log`` are replaced, so rerunning over the same
+    input, or over a later input covering some of the same days, never
+    duplicates a search.
+    """
+    replace_partitions(dedup_searches(log).select(*SEARCH_COLUMNS), path, ["log_date"])
+
+
+def read_daily_partitions(spark: SparkSession, path: str) -> DataFrame:
+    # The declared schema keeps log_date as text instead of an inferred date.
+    return spark.read.schema(SEARCH_TABLE_SCHEMA).parquet(path).select(*SEARCH_COLUMNS)
+
+
+def run_search_log_daily_partitions(spark: SparkSession, root: str) -> DataFrame:
+    log = search_log(spark, root)
+    path = fresh_dir(spark, "search-log-by-day")
+    for _ in range(2):  # the rerun replaces the same days
+        store_daily_partitions(log, path)
+    return read_daily_partitions(spark, path)
+
+
+REPORT_TABLE_SCHEMA = "keyword STRING, uv BIGINT, total_uv BIGINT, log_date STRING"
+
+
+def refresh_report_day(
+    log: DataFrame, report_path: str, day: str,
+    allowed: Mapping[str, Iterable[str]] = DEFAULT_ALLOWED, n: int = 3,
+) -> None:
+    """Compute the daily top-keyword report of ``day`` and replace that day's
+    rows in the report table; the other days stay untouched.
+
+    The day filter reaches the Parquet scan, so one run reads only the row
+    groups that can hold that day.
+    """
+    day_log = log.where(F.col("log_date") == F.lit(day))
+    rows = top_keywords(keyword_uv(filter_by_allow_lists(day_log, allowed)), n)
+    replace_partitions(
+        rows.select("keyword", "uv", "total_uv", "log_date"), report_path, ["log_date"]
+    )
+
+
+def read_report(spark: SparkSession, report_path: str) -> DataFrame:
+    back = spark.read.schema(REPORT_TABLE_SCHEMA).parquet(report_path)
+    return back.select("log_date", "keyword", "uv", "total_uv")
+
+
+def run_scheduled_daily_top_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """One scheduled run per log day, then a rerun of every day."""
+    log = search_log(spark, root)
+    # The schedule: every calendar day present in the log (one row per day).
+    days = sorted(r[0] for r in log.select("log_date").distinct().collect())
+    path = fresh_dir(spark, "daily-top-keywords-report")
+    for _ in range(2):
+        for day in days:
+            refresh_report_day(log, path, day)
+    return read_report(spark, path)
