@@ -639,3 +639,8 @@ WITH k AS (
 )
 SELECT line_id, kind, file_name, line_no, line FROM v WHERE NOT coalesce(ok, false)
 """
+
+LANDING_INGEST_SQL = """
+SELECT line_id, split_part(file_name, '/', 1) AS kind, file_name, line_no, line
+FROM landing_lines
+"""
