@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logtally.operators.aggregates import sorted_values
 from logtally.operators.joins import cogroup
 from logtally.operators.ranking import top_rows_per_group, with_position
+from logtally.operators.sketches import approx_quantiles_by_key
 from logtally.runtime import fresh_database, fresh_dir
 from logtally.sinks.files import (
     replace_partitions,
@@ -177,6 +178,26 @@ def run_typed_sales_table(spark: SparkSession, root: str) -> DataFrame:
     return back.select("line_id", "sale_day", "amount", "user_id")
 
 
+SALE_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_sale_quantiles(sales: DataFrame) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per day.
+
+    Each answer is an amount of that day whose rank is within n / 10000 of
+    the exact rank; the per-task summaries merge after the shuffle, so a
+    busy day costs a bounded summary, not all its amounts.
+    """
+    return approx_quantiles_by_key(
+        sales.select("sale_day", F.col("amount").cast("double").alias("amount")),
+        ["sale_day"], "amount", SALE_QUANTILES, ["p50", "p90", "p99"],
+    )
+
+
+def run_approx_sale_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx_sale_quantiles(valid_rows(parse_sales(landing_lines(spark, root))))
+
+
 # -------------------------------------------------------------------- visits
 
 
