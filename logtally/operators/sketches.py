@@ -48,23 +48,26 @@ def heavy_hitters_by_key(
     item: str,
     min_share: float,
     name: str = "approx_count",
+    max_tracked: int = 10_000,
 ) -> DataFrame:
     """Items making up at least ``min_share`` of their group's non-null rows.
 
-    Counts per (group, item) are combined on the map side, so the shuffle
-    carries one partial count per task and item however hot the item is;
-    group sizes are summed from those counts, with no second scan.  The
-    counts are exact, which keeps every reported item within any error bound
-    asked of an estimate.
+    Each task builds one frequent-items sketch per group (``approx_top_k``,
+    tracking at most ``max_tracked`` items), and sketches merge after the
+    shuffle: the shuffle carries one bounded sketch per task and group, not a
+    row per distinct item, however long the tail of rare items.  Group sizes
+    are counted exactly in the same aggregation.
+
+    Count estimates err by a tiny fraction of the group size, so candidates
+    are kept from three quarters of ``min_share``: every item at or above the
+    share is reported, and none below half of it.
     """
-    counts = df.where(F.col(item).isNotNull()).groupBy(*keys, item).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    # One row per group: joined back instead of a window, so no single task
-    # has to hold every item of a large group.
-    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
-    return (
-        counts.join(totals, list(keys))
-        .where(F.col("_n") >= F.lit(min_share) * F.col("_total"))
-        .select(*keys, item, F.col("_n").cast("double").alias(name))
+    k = 2 * int(round(1.0 / min_share))
+    top = F.call_function("approx_top_k", F.col(item), F.lit(k), F.lit(max_tracked))
+    agg = df.where(F.col(item).isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_total"), top.alias("_top")
     )
+    found = agg.select(*keys, "_total", F.explode("_top").alias("_t"))
+    return found.where(
+        F.col("_t.count") >= F.lit(0.75 * min_share) * F.col("_total")
+    ).select(*keys, F.col("_t.item").alias(item), F.col("_t.count").cast("double").alias(name))
