@@ -7,19 +7,17 @@ no more than a small one.
 
 ``with_position`` numbers rows of a whole table in a total order without an
 unpartitioned window: a range shuffle sorts the rows over many tasks, each
-task numbers its own rows, and a per-partition offset (one row per
-partition) turns local numbers into global ones.
+row's index within its sorted partition is read from the JVM, and a
+per-partition offset (one row per partition) turns local numbers into
+global ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logtally.runtime import ensure_checkpoint_dir
 
@@ -69,41 +67,31 @@ def rank_groups_by_total(
     return df.join(ranked, list(keys), "inner")
 
 
-def _local_numbering(schema: T.StructType):
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        start = 0
-        for pdf in batches:
-            n = len(pdf)
-            pdf = pdf.assign(_pid=pid, _local=pd.RangeIndex(start, start + n).to_numpy())
-            start += n
-            yield pdf
-
-    return number
+ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add the 1-based position of every row in ``order`` (a total order).
 
-    The sorted, locally numbered rows are checkpointed to the shared folder:
-    the offsets and the final numbering then read the same partitions, and a
-    lost executor does not force the sort to be redone.
+    After the range shuffle each partition is sorted, and
+    ``monotonically_increasing_id`` holds the partition id in its high bits
+    and the row's index within the partition in its low bits, so local
+    numbers come straight from the JVM.  The numbered rows are checkpointed
+    to the shared folder: the per-partition counts and the final numbering
+    then read the same rows, and a lost executor does not redo the sort.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    rid = F.monotonically_increasing_id()
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = T.StructType(
-        list(ordered.schema.fields)
-        + [
-            T.StructField("_pid", T.IntegerType(), False),
-            T.StructField("_local", T.LongType(), False),
-        ]
-    )
-    numbered = ordered.mapInPandas(_local_numbering(schema), schema).checkpoint(eager=True)
+    numbered = ordered.select(
+        "*",
+        F.shiftright(rid, ROW_BITS).cast("int").alias("_pid"),
+        rid.bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias("_local"),
+    ).checkpoint(eager=True)
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition, so broadcasting the offsets is bounded.
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     out = numbered.join(F.broadcast(offsets), "_pid")
-    cols = [c for c in df.columns]
-    return out.select(*cols, (F.col("_off") + F.col("_local") + 1).alias(name))
+    return out.select(*df.columns, (F.col("_off") + F.col("_local") + 1).alias(name))
