@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators.aggregates import sorted_values
 from logtally.operators.joins import cogroup
-from logtally.operators.ranking import top_rows_per_group, with_position
+from logtally.operators.ranking import rank_groups_by_total, top_rows_per_group, with_position
 from logtally.operators.sketches import approx_quantiles_by_key
 from logtally.runtime import fresh_database, fresh_dir
 from logtally.sinks.files import (
@@ -379,6 +379,24 @@ def top_products_per_category(products: DataFrame, n: int = 3) -> DataFrame:
     ).select("product", "category", "revenue")
 
 
+def category_revenue_ranking(products: DataFrame) -> DataFrame:
+    """Every product line with its category's total revenue and the rank of
+    the category by that total (descending, then category); whole categories
+    stay together in that order."""
+    ranked = rank_groups_by_total(
+        products.select("product", "category", F.col("revenue").cast("bigint").alias("revenue")),
+        ["category"], "revenue", "category_total", "category_rank",
+    )
+    return ranked.select(
+        "product", "category", F.col("revenue").cast("int").alias("revenue"),
+        "category_total", F.col("category_rank").cast("int").alias("category_rank"),
+    ).orderBy("category_rank", F.col("revenue").desc(), "product")
+
+
+def run_category_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return category_revenue_ranking(valid_rows(parse_products(landing_lines(spark, root))))
+
+
 def run_top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     parsed = parse_products(landing_lines(spark, root))
     quarantine(parsed, fresh_dir(spark, "quarantine-products"))
@@ -665,3 +683,22 @@ LANDING_INGEST_SQL = """
 SELECT line_id, split_part(file_name, '/', 1) AS kind, file_name, line_no, line
 FROM landing_lines
 """
+
+CATEGORY_REVENUE_RANKING_SQL = f"""
+WITH prod_f AS (
+  SELECT {_SOH} AS f FROM landing_lines WHERE starts_with(file_name, 'products/')
+), v AS (
+  SELECT f[1] AS product, f[2] AS category, {_INT.format(x='f[3]')} AS revenue
+  FROM prod_f WHERE len(f) >= 3
+), t AS (
+  SELECT category, CAST(sum(revenue) AS BIGINT) AS category_total FROM v
+  WHERE revenue IS NOT NULL GROUP BY category
+), r AS (
+  SELECT category, category_total,
+         CAST(row_number() OVER (ORDER BY category_total DESC, category) AS INTEGER)
+           AS category_rank
+  FROM t
+)
+SELECT v.product, v.category, v.revenue, r.category_total, r.category_rank
+FROM v JOIN r USING (category) WHERE v.revenue IS NOT NULL
+"""

@@ -448,3 +448,72 @@ def run_scheduled_daily_top_keywords(spark: SparkSession, root: str) -> DataFram
         for day in days:
             refresh_report_day(log, path, day)
     return read_report(spark, path)
+
+
+# ------------------------------------------------------ load and data quality
+
+
+def hourly_search_volume(log: DataFrame) -> DataFrame:
+    """Searches (one per search_id) and distinct searching users per log day
+    and hour of ``logged_at``: the load profile of the search service."""
+    searches = dedup_searches(log.select("search_id", "log_date", "logged_at", "user_id"))
+    return searches.groupBy("log_date", F.hour("logged_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_searches"), F.count_distinct("user_id").alias("n_users")
+    )
+
+
+def run_hourly_search_volume(spark: SparkSession, root: str) -> DataFrame:
+    return hourly_search_volume(search_log(spark, root))
+
+
+HOURLY_SEARCH_VOLUME_SQL = """
+WITH s AS (
+  SELECT search_id, any_value(log_date) AS log_date, any_value(logged_at) AS ts,
+         any_value(user_id) AS user_id
+  FROM search_log GROUP BY search_id
+)
+SELECT log_date, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_searches,
+       count(DISTINCT user_id) AS n_users
+FROM s GROUP BY 1, 2
+"""
+
+# Characters trimmed before keywords are compared: space, tab, ideographic space.
+KEYWORD_TRIM = "[ \\t\\u3000]"
+
+
+def normalised_keyword(keyword):
+    """Keyword lower-cased with surrounding spaces (U+3000 included) removed."""
+    return F.lower(F.regexp_replace(keyword, f"^{KEYWORD_TRIM}+|{KEYWORD_TRIM}+$", ""))
+
+
+def keyword_case_variants(log: DataFrame) -> DataFrame:
+    """Keywords written in more than one way (case, surrounding spaces).
+
+    One row per normalised keyword with at least two distinct raw forms:
+    the sorted raw forms and the number of delivered rows using any of them.
+    Rows are first counted per raw form, so only distinct forms are gathered.
+    """
+    forms = log.where(F.col("keyword").isNotNull()).groupBy(
+        normalised_keyword(F.col("keyword")).alias("normalised"), "keyword"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = forms.groupBy("normalised").agg(
+        F.sort_array(F.collect_list("keyword")).alias("variants"),
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("_forms"),
+    )
+    return grouped.where(F.col("_forms") > 1).drop("_forms")
+
+
+def run_keyword_case_variants(spark: SparkSession, root: str) -> DataFrame:
+    return keyword_case_variants(search_log(spark, root))
+
+
+KEYWORD_CASE_VARIANTS_SQL = """
+WITH f AS (
+  SELECT lower(regexp_replace(keyword, '^[ \\t\\x{3000}]+|[ \\t\\x{3000}]+$', '', 'g'))
+           AS normalised, keyword, count(*) AS n
+  FROM search_log WHERE keyword IS NOT NULL GROUP BY 1, 2
+)
+SELECT normalised, list(keyword ORDER BY keyword) AS variants, CAST(sum(n) AS BIGINT) AS n_rows
+FROM f GROUP BY normalised HAVING count(*) > 1
+"""

@@ -29,6 +29,10 @@ JOBS = {
     "profiles_of_searchers": (search.run_profiles_of_searchers, search.PROFILES_OF_SEARCHERS_SQL),
     "search_log_daily_partitions": (
         search.run_search_log_daily_partitions, search.SEARCH_DEDUP_SQL),
+    "hourly_search_volume": (search.run_hourly_search_volume, search.HOURLY_SEARCH_VOLUME_SQL),
+    "keyword_case_variants": (search.run_keyword_case_variants, search.KEYWORD_CASE_VARIANTS_SQL),
+    "category_revenue_ranking": (
+        landing.run_category_revenue_ranking, landing.CATEGORY_REVENUE_RANKING_SQL),
     "word_count": (text.run_word_count, text.WORD_COUNT_SQL),
     "sorted_word_count": (text.run_sorted_word_count, text.SORTED_WORD_COUNT_SQL),
     "top_words_per_file": (text.run_top_words_per_file, text.TOP_WORDS_PER_FILE_SQL),
