@@ -44,14 +44,17 @@ SALE_AMOUNT_TYPE = "decimal(18,2)"  # stored type of a sale amount
 
 
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed record lines with their declared schema."""
     return read_table(spark, root, "landing_lines")
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """User profiles with their declared schema."""
     return read_table(spark, root, "user_profiles")
 
 
 def quarantine(parsed: DataFrame, path: str) -> None:
+    """Write the invalid lines of a parsed kind to a new quarantine folder."""
     write_quarantine(invalid_lines(parsed), path)
 
 
@@ -70,6 +73,7 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 
 
 def run_daily_sales_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine malformed sales lines, then report sum and mean of amounts per day."""
     parsed = parse_sales(landing_lines(spark, root))
     quarantine(parsed, fresh_dir(spark, "quarantine-sales"))
     return daily_sales(valid_rows(parsed))
@@ -92,6 +96,7 @@ def daily_sales_by_country(sales: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def run_daily_sales_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales totals and counts per buyer's profile country."""
     sales = valid_rows(parse_sales(landing_lines(spark, root)))
     return daily_sales_by_country(sales, user_profiles(spark, root))
 
@@ -111,6 +116,7 @@ def daily_top_buyers(sales: DataFrame, n: int = 3) -> DataFrame:
 
 
 def run_daily_top_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the three users with the largest total sale amount."""
     return daily_top_buyers(valid_rows(parse_sales(landing_lines(spark, root))))
 
 
@@ -135,6 +141,7 @@ def sales_total_side_result(spark: SparkSession, sales: DataFrame, path: str) ->
 
 
 def run_sales_total_side_result(spark: SparkSession, root: str) -> DataFrame:
+    """Write the valid sales and report their count and total observed during the write."""
     sales = valid_rows(parse_sales(landing_lines(spark, root)))
     return sales_total_side_result(spark, sales, fresh_dir(spark, "sales-rows"))
 
@@ -170,6 +177,7 @@ def write_typed_sales(parsed: DataFrame, table_path: str, quarantine_path: str)
 
 
 def run_typed_sales_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write typed sales partitioned by day (run twice, days replaced) and read the table back."""
     parsed = parse_sales(landing_lines(spark, root))
     table_path = fresh_dir(spark, "typed-sales")
     for attempt in range(2):  # a rerun must replace, not duplicate
@@ -195,6 +203,7 @@ def approx_sale_quantiles(sales: DataFrame) -> DataFrame:
 
 
 def run_approx_sale_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of sale amounts per day."""
     return approx_sale_quantiles(valid_rows(parse_sales(landing_lines(spark, root))))
 
 
@@ -209,6 +218,7 @@ def daily_visitors(visits: DataFrame) -> DataFrame:
 
 
 def run_daily_visitors_report(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine malformed visit lines, then report page views and distinct visitors per day."""
     parsed = parse_visits(landing_lines(spark, root))
     quarantine(parsed, fresh_dir(spark, "quarantine-visits"))
     return daily_visitors(valid_rows(parsed))
@@ -229,6 +239,7 @@ def daily_visitors_by_country(visits: DataFrame, profiles: DataFrame) -> DataFra
 
 
 def run_daily_visitors_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Daily page views and distinct visitors per visitor's profile country."""
     visits = valid_rows(parse_visits(landing_lines(spark, root)))
     return daily_visitors_by_country(visits, user_profiles(spark, root))
 
@@ -245,6 +256,7 @@ def user_sales_visits(sales: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def run_user_sales_visits_cogroup(spark: SparkSession, root: str) -> DataFrame:
+    """Per user id, the sorted list of sale amounts and the sorted list of visit days."""
     lines = landing_lines(spark, root)
     return user_sales_visits(
         valid_rows(parse_sales(lines)), valid_rows(parse_visits(lines))
@@ -255,6 +267,7 @@ def run_user_sales_visits_cogroup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scores(spark: SparkSession, root: str) -> DataFrame:
+    """Valid class score rows."""
     return valid_rows(parse_scores(landing_lines(spark, root)))
 
 
@@ -273,20 +286,24 @@ def class_top_scores(rows: DataFrame, n: int = 3) -> DataFrame:
 
 
 def run_class_top3_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per class, its three highest scores in descending order."""
     return class_top_scores(scores(spark, root))
 
 
 def run_class_score_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Per class, all its valid scores in ascending order."""
     return scores(spark, root).groupBy("class").agg(sorted_values("score").alias("scores"))
 
 
 def run_class_score_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per class, the sum and number of its valid scores."""
     return scores(spark, root).groupBy("class").agg(
         F.sum(F.col("score").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n")
     )
 
 
 def run_scores_sorted_desc(spark: SparkSession, root: str) -> DataFrame:
+    """All valid score lines numbered by score descending, class, line id."""
     rows = scores(spark, root).select("class", "score", "line_id")
     order = [F.col("score").desc(), F.col("class").asc(), F.col("line_id").asc()]
     return with_position(rows, order).select("position", "class", "score", "line_id")
@@ -296,6 +313,7 @@ def run_scores_sorted_desc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Valid numbers with their line id, file name and line number."""
     return valid_rows(parse_numbers(landing_lines(spark, root)))
 
 
@@ -314,10 +332,12 @@ def numbered(rows: DataFrame, order: list, n: int) -> DataFrame:
 
 
 def run_top3_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """The three largest valid numbers, duplicates in separate positions."""
     return numbered(numbers(spark, root), [F.col("n").desc(), F.col("line_id").asc()], 3)
 
 
 def run_first_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """The first three valid numbers in file order."""
     return numbered(numbers(spark, root), [F.col("file_name").asc(), F.col("line_no").asc()], 3)
 
 
@@ -327,10 +347,13 @@ def numbers_summary(parsed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count("n").alias("n_valid"),
         F.sum(F.col("n").cast("bigint")).alias("total"),
-    ).select("n_lines", "n_valid", "total", (F.col("n_lines") - F.col("n_valid")).alias("n_invalid"))
+    ).select(
+        "n_lines", "n_valid", "total", (F.col("n_lines") - F.col("n_valid")).alias("n_invalid")
+    )
 
 
 def run_numbers_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, valid lines, sum of valid values and unusable lines of the numbers files."""
     return numbers_summary(parse_numbers(landing_lines(spark, root)))
 
 
@@ -346,14 +369,17 @@ def scaled(rows: DataFrame, factor: int = SCALE_FACTOR) -> DataFrame:
 
 
 def run_scaled_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid number times the shared factor, as a 64-bit value."""
     return scaled(numbers(spark, root))
 
 
 def numbers_to_text_if_absent(rows: DataFrame, path: str) -> None:
+    """Write the values as text lines unless the target exists."""
     write_if_absent(rows.select(F.col("n").cast("string").alias("value")), path, "text")
 
 
 def run_numbers_to_text_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Write valid numbers as text unless the target exists (run twice) and read it back."""
     rows = numbers(spark, root)
     path = fresh_dir(spark, "numbers-text")
     for _ in range(2):  # the second run finds the target and skips
@@ -365,6 +391,7 @@ def run_numbers_to_text_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_secondary_sort_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Integer pair lines numbered by first then second number descending."""
     rows = valid_rows(parse_pairs(landing_lines(spark, root))).select("first", "second", "line")
     order = [F.col("first").desc(), F.col("second").desc(), F.col("line").asc()]
     return with_position(rows, order).select("position", "line")
@@ -374,6 +401,7 @@ def run_secondary_sort_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_products_per_category(products: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` highest-revenue product lines of each category, ties by product."""
     return top_rows_per_group(
         products, ["category"], [F.col("revenue").desc(), F.col("product").asc()], n
     ).select("product", "category", "revenue")
@@ -394,10 +422,13 @@ def category_revenue_ranking(products: DataFrame) -> DataFrame:
 
 
 def run_category_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Product lines with their category's revenue total and the category's rank by it."""
     return category_revenue_ranking(valid_rows(parse_products(landing_lines(spark, root))))
 
 
 def run_top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine malformed product lines, then keep the three highest-revenue
+    lines of each category."""
     parsed = parse_products(landing_lines(spark, root))
     quarantine(parsed, fresh_dir(spark, "quarantine-products"))
     return top_products_per_category(valid_rows(parsed))
@@ -409,6 +440,7 @@ TEEN_MAX_AGE = 18
 
 
 def run_teenage_students(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine malformed student lines, then keep students aged 18 or younger."""
     parsed = parse_students(landing_lines(spark, root))
     quarantine(parsed, fresh_dir(spark, "quarantine-students"))
     return valid_rows(parsed).where(F.col("age") <= TEEN_MAX_AGE).select("id", "name", "age")
@@ -426,6 +458,7 @@ def load_students_into_table(spark: SparkSession, lines: DataFrame, table: str)
 
 
 def run_load_students_into_table(spark: SparkSession, root: str) -> DataFrame:
+    """Recreate a students table and load the student files with text-table rules (run twice)."""
     lines = landing_lines(spark, root)
     table = f"{fresh_database(spark, 'students')}.students"
     for _ in range(2):  # rerunning recreates the table, so rows never pile up
@@ -437,6 +470,7 @@ def run_load_students_into_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_landing_line_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine every landed line that breaks the layout of its record kind."""
     checked = validate_all(landing_lines(spark, root))
     path = fresh_dir(spark, "quarantine-landing")
     write_quarantine(checked.where(~F.col("valid")).drop("valid"), path)

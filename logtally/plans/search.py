@@ -45,6 +45,7 @@ SEARCH_COLUMNS = [
 
 
 def search_log(spark: SparkSession, root: str) -> DataFrame:
+    """The search log with its declared schema."""
     return read_table(spark, root, "search_log")
 
 
@@ -89,6 +90,8 @@ def daily_top_keywords(
 
 
 def run_daily_top_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Daily top-3 keywords by distinct users among allow-listed searches, days ordered by their
+    top-3 total."""
     return daily_top_keywords(search_log(spark, root))
 
 
@@ -111,6 +114,7 @@ ORDER BY total_uv DESC, log_date, uv DESC, keyword
 
 
 def run_daily_keyword_uv(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct searching users per day and keyword over the whole search log."""
     return keyword_uv(search_log(spark, root))
 
 
@@ -132,6 +136,7 @@ def days_ordered_by_keyword_total(log: DataFrame) -> DataFrame:
 
 
 def run_days_ordered_by_keyword_total(spark: SparkSession, root: str) -> DataFrame:
+    """Daily keyword user counts with each day's total and rank, whole days ordered by total."""
     return days_ordered_by_keyword_total(search_log(spark, root))
 
 
@@ -158,6 +163,7 @@ SEARCH_KEYWORDS = ["weather tomorrow", "recipe"]  # keywords of the filter examp
 
 
 def run_search_keyword_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered searches whose keyword is one of the example keywords, copies included."""
     log = search_log(spark, root)
     return filter_in(log, "keyword", SEARCH_KEYWORDS).select(
         "search_id", "log_date", "user_id", "keyword"
@@ -171,6 +177,7 @@ WHERE keyword IN ('weather tomorrow', 'recipe')
 
 
 def run_searches_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered search rows per city value, compared exactly; null is one group."""
     return count_by_key(search_log(spark, root).select("city"), ["city"], "n_rows")
 
 
@@ -190,6 +197,7 @@ def dedup_searches(log: DataFrame) -> DataFrame:
 
 
 def run_search_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per search: redelivered copies removed."""
     return dedup_searches(search_log(spark, root)).select(*SEARCH_COLUMNS)
 
 
@@ -219,6 +227,7 @@ def late_arrival_report(log: DataFrame) -> DataFrame:
 
 
 def run_late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per log day: searches, searches received over an hour late, longest delay in seconds."""
     return late_arrival_report(search_log(spark, root))
 
 
@@ -244,6 +253,7 @@ def search_report_day(log: DataFrame) -> DataFrame:
 
 
 def run_search_report_day(spark: SparkSession, root: str) -> DataFrame:
+    """Searches per report day, where the cut minute before 19:54 counts for the previous day."""
     return search_report_day(search_log(spark, root))
 
 
@@ -262,6 +272,7 @@ FROM s GROUP BY 1
 
 
 def run_approx_daily_uv(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct searching users per day (HyperLogLog, about 1% error)."""
     log = search_log(spark, root).select("log_date", "user_id")
     return approx_distinct_by_key(log, ["log_date"], "user_id", "approx_uv", rsd=0.01)
 
@@ -275,6 +286,7 @@ HEAVY_HITTER_SHARE = 0.01  # a keyword is heavy from one percent of a day's sear
 
 
 def run_approx_keyword_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, keywords making up at least 1% of the day's searches, with estimated counts."""
     log = search_log(spark, root).select("log_date", "keyword")
     return heavy_hitters_by_key(log, ["log_date"], "keyword", HEAVY_HITTER_SHARE)
 
@@ -297,6 +309,7 @@ def sample_searches(log: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int
 
 
 def run_sample_search_log(spark: SparkSession, root: str) -> DataFrame:
+    """A Bernoulli sample of one percent of the delivered search rows."""
     log = search_log(spark, root).select("search_id", "log_date", "user_id", "keyword")
     return sample_searches(log)
 
@@ -305,6 +318,7 @@ def run_sample_search_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """User profiles with their declared schema."""
     return read_table(spark, root, "user_profiles")
 
 
@@ -327,6 +341,7 @@ def searches_by_country_gender(log: DataFrame, profiles: DataFrame) -> DataFrame
 
 
 def run_searches_by_country_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct searches and searching users per profile country and gender."""
     return searches_by_country_gender(search_log(spark, root), user_profiles(spark, root))
 
 
@@ -356,6 +371,7 @@ def top_keywords_per_country(log: DataFrame, profiles: DataFrame, n: int = 3) ->
 
 
 def run_top_keywords_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Per profile country, the three keywords searched by most distinct users."""
     return top_keywords_per_country(search_log(spark, root), user_profiles(spark, root))
 
 
@@ -372,6 +388,7 @@ SELECT country, keyword, uv, CAST(rn AS INTEGER) AS rank FROM r WHERE rn <= 3
 
 
 def run_profiles_of_searchers(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles of users who searched at least once."""
     profiles = user_profiles(spark, root).select("user_id", "name", "country")
     return semi_join_distinct(profiles, search_log(spark, root), ["user_id"])
 
@@ -402,10 +419,12 @@ def store_daily_partitions(log: DataFrame, path: str) -> None:
 
 def read_daily_partitions(spark: SparkSession, path: str) -> DataFrame:
     # The declared schema keeps log_date as text instead of an inferred date.
+    """Read the day-partitioned search table back with its declared schema."""
     return spark.read.schema(SEARCH_TABLE_SCHEMA).parquet(path).select(*SEARCH_COLUMNS)
 
 
 def run_search_log_daily_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the deduplicated search log partitioned by day (run twice) and read it back."""
     log = search_log(spark, root)
     path = fresh_dir(spark, "search-log-by-day")
     for _ in range(2):  # the rerun replaces the same days
@@ -434,6 +453,7 @@ def refresh_report_day(
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """Read the day-partitioned keyword report back."""
     back = spark.read.schema(REPORT_TABLE_SCHEMA).parquet(report_path)
     return back.select("log_date", "keyword", "uv", "total_uv")
 
@@ -463,6 +483,7 @@ def hourly_search_volume(log: DataFrame) -> DataFrame:
 
 
 def run_hourly_search_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Searches and distinct users per log day and hour."""
     return hourly_search_volume(search_log(spark, root))
 
 
@@ -505,6 +526,7 @@ def keyword_case_variants(log: DataFrame) -> DataFrame:
 
 
 def run_keyword_case_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords written in more than one way, with their raw forms and row count."""
     return keyword_case_variants(search_log(spark, root))
 
 

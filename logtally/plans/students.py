@@ -26,6 +26,7 @@ PASS_MARK = 80  # qualifying score
 
 
 def json_lines(spark: SparkSession, root: str) -> DataFrame:
+    """JSON-lines records with their declared schema."""
     return read_table(spark, root, "json_lines")
 
 
@@ -33,16 +34,19 @@ def json_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_json_corrupt_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine the JSON lines that are not JSON objects and read the list back."""
     path = fresh_dir(spark, "quarantine-json")
     write_quarantine(corrupt_lines(json_lines(spark, root)), path)
     return spark.read.parquet(path)
 
 
 def run_student_infos_from_json_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Student name and integer age from the student-info JSON lines."""
     return name_age(json_lines(spark, root), "student_infos")
 
 
 def run_students_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Number of student JSON records per integer age, null included."""
     students = name_age(json_lines(spark, root), "students")
     return count_by_key(students.select("age"), ["age"], "count")
 
@@ -51,6 +55,7 @@ ADULT_AGE = 18
 
 
 def run_adult_students_json(spark: SparkSession, root: str) -> DataFrame:
+    """Students older than 18 from the student JSON lines, with next year's age."""
     students = name_age(json_lines(spark, root), "students")
     return students.where(F.col("age") > ADULT_AGE).select(
         "name", "age", (F.col("age") + 1).alias("age_next_year")
@@ -58,6 +63,7 @@ def run_adult_students_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_people_json_to_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Convert people JSON lines to a new Parquet folder of names and read it back."""
     path = fresh_dir(spark, "people-parquet")
     write_new(people(json_lines(spark, root)).select("name"), path, "parquet")
     return spark.read.parquet(path)
@@ -67,6 +73,7 @@ PEOPLE_SCHEMA = "name STRING, age BIGINT, tags ARRAY<STRING>"
 
 
 def run_append_people_json(spark: SparkSession, root: str) -> DataFrame:
+    """Append people records to a JSON folder twice and read both copies back."""
     rows = people(json_lines(spark, root))
     path = fresh_dir(spark, "people-json")
     for _ in range(2):  # appending twice keeps both copies
@@ -84,6 +91,8 @@ QUALIFIED_JSON_SCHEMA = "name STRING, score BIGINT, age BIGINT"
 
 
 def run_qualify_students_json(spark: SparkSession, root: str) -> DataFrame:
+    """Join scores of 80 or more to student details by name; overwrite JSON output and read it
+    back."""
     lines = json_lines(spark, root)
     result = qualify_json(name_score(lines, "student_scores"), name_age(lines, "student_infos"))
     path = fresh_dir(spark, "good-students-json")
@@ -95,20 +104,24 @@ def run_qualify_students_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def student_infos(spark: SparkSession, root: str) -> DataFrame:
+    """Student details with their declared schema."""
     return read_table(spark, root, "student_infos")
 
 
 def student_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Exam results with their declared schema."""
     return read_table(spark, root, "student_scores")
 
 
 def run_best_score_per_student(spark: SparkSession, root: str) -> DataFrame:
+    """Highest score and number of exam rows per student name."""
     return student_scores(spark, root).groupBy("name").agg(
         F.max("score").alias("best_score"), F.count(F.lit(1)).alias("n_scores")
     )
 
 
 def run_student_score_cogroup(spark: SparkSession, root: str) -> DataFrame:
+    """Per student name, the sorted list of its ages and of its scores."""
     return cogroup(
         student_infos(spark, root), student_scores(spark, root).select("name", "score"),
         "name", "age", "score", "ages", "scores",
@@ -116,6 +129,7 @@ def run_student_score_cogroup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_student_field_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Student rows as field-name maps, with the age looked up by name."""
     infos = student_infos(spark, root)
     fields = F.create_map(
         F.lit("name"), F.col("name"), F.lit("age"), F.col("age").cast("string")
@@ -126,12 +140,14 @@ def run_student_field_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_student_name_length(spark: SparkSession, root: str) -> DataFrame:
+    """UTF-16 length of every student name through the SQL function strLen."""
     register_str_len(spark)
     student_infos(spark, root).createOrReplaceTempView("student_infos")
     return spark.sql("SELECT name, strLen(name) AS name_length FROM student_infos")
 
 
 def run_student_name_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per student name through the custom SQL aggregate strCount."""
     register_str_count(spark)
     student_infos(spark, root).createOrReplaceTempView("student_infos")
     return spark.sql(salted_count_sql("student_infos", "name"))
@@ -169,6 +185,7 @@ def qualify_catalog(
 
 
 def run_qualify_students_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Load student tables into the catalog, join, keep scores of 80 or more, save and read back."""
     db = fresh_database(spark, "students")
     infos, scores = student_infos(spark, root), student_scores(spark, root)
     for _ in range(2):  # a rerun gives the same table
@@ -228,7 +245,8 @@ WITH s AS ({_objects_sql(
     "student_scores",
     f"{_STR_FIELD.format(k='name')} AS name, {_INT_FIELD.format(k='score')} AS score")}),
 i AS ({_objects_sql(
-    "student_infos", f"{_STR_FIELD.format(k='name')} AS name, {_INT_FIELD.format(k='age')} AS age")})
+    "student_infos",
+    f"{_STR_FIELD.format(k='name')} AS name, {_INT_FIELD.format(k='age')} AS age")})
 SELECT s.name, s.score, i.age FROM s JOIN i ON s.name = i.name WHERE s.score >= 80
 """
 

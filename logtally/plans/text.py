@@ -25,6 +25,7 @@ WORD_SEP = " "
 
 
 def text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Text lines with their declared schema."""
     return read_table(spark, root, "text_lines")
 
 
@@ -93,30 +94,37 @@ def cached_line_count(spark: SparkSession, lines: DataFrame) -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every space-separated word over all text lines."""
     return word_count(text_lines(spark, root))
 
 
 def run_sorted_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts with their rank, most frequent first, ties by word."""
     return sorted_word_count(text_lines(spark, root))
 
 
 def run_top_words_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """The three most frequent words of each text file."""
     return top_words_per_file(text_lines(spark, root))
 
 
 def run_line_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows hold each distinct line."""
     return line_frequency(text_lines(spark, root))
 
 
 def run_line_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """One row per space-separated token of every line, with its position."""
     return line_tokens(text_lines(spark, root))
 
 
 def run_total_characters(spark: SparkSession, root: str) -> DataFrame:
+    """Total UTF-16 length of all text lines."""
     return total_characters(text_lines(spark, root))
 
 
 def run_cached_line_count(spark: SparkSession, root: str) -> DataFrame:
+    """Count the text lines twice from one retained scan."""
     return cached_line_count(spark, text_lines(spark, root))
 
 

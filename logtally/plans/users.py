@@ -20,6 +20,7 @@ from logtally.sources.tables import read_table
 
 
 def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """User profiles with their declared schema."""
     return read_table(spark, root, "user_profiles")
 
 
@@ -27,11 +28,13 @@ NAME_LABELS_SQL = "SELECT concat('Name: ', name) AS label FROM user_profiles"
 
 
 def run_user_name_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Label every profile name as 'Name: ' plus the name, in SQL over a view."""
     user_profiles(spark, root).createOrReplaceTempView("user_profiles")
     return spark.sql(NAME_LABELS_SQL)
 
 
 def run_names_and_colors_to_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Save names and favourite colours to a new Parquet folder and read it back."""
     path = fresh_dir(spark, "names-colors")
     write_new(user_profiles(spark, root).select("name", "favorite_color"), path, "parquet")
     return spark.read.parquet(path)
@@ -67,6 +70,8 @@ USERS_PARTITIONED_SCHEMA = (
 
 
 def run_users_partition_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Write profiles by gender and country folders and read the male/US leaf with its partition
+    values."""
     profiles = user_profiles(spark, root).select(
         "user_id", "name", "favorite_color", "gender", "country"
     )
@@ -82,6 +87,7 @@ def run_users_partition_discovery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_users_merged_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Write even and odd profiles with different columns to one folder and read them merged."""
     profiles = user_profiles(spark, root)
     path = fresh_dir(spark, "users-merged")
     even = profiles.where(F.col("user_id") % 2 == 0).select("user_id", "name", "age")
@@ -118,6 +124,7 @@ GROUP BY p.country
 
 
 def run_ad_hoc_sql_over_views(spark: SparkSession, root: str) -> DataFrame:
+    """Run an example parameterised SQL statement over the tables registered as views."""
     return sql_over_views(spark, root, SEARCHES_SINCE_BY_COUNTRY, {"since": "2025-10-15"})
 
 

@@ -218,6 +218,7 @@ PARSERS = {
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
+    """Typed rows of the lines that fit their layout."""
     return parsed.where(F.col("valid")).drop("valid")
 
 

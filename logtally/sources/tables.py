@@ -30,6 +30,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` is stored under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

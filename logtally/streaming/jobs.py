@@ -122,6 +122,7 @@ UV_TABLE_SCHEMA = "keyword STRING, uv BIGINT, log_date STRING"
 
 
 def read_keyword_uv(spark: SparkSession, output: str) -> DataFrame:
+    """Read the keyword user-count table written by the stream."""
     return spark.read.schema(UV_TABLE_SCHEMA).parquet(output).select("log_date", "keyword", "uv")
 
 
@@ -148,6 +149,7 @@ REPORT_TABLE_SCHEMA = "keyword STRING, uv BIGINT, total_uv BIGINT, log_date STRI
 
 
 def read_top_keywords(spark: SparkSession, output: str) -> DataFrame:
+    """Read the daily top-keyword report maintained by the stream."""
     back = spark.read.schema(REPORT_TABLE_SCHEMA).parquet(f"{output}/report")
     return back.select("log_date", "keyword", "uv", "total_uv")
 
@@ -215,6 +217,7 @@ INGESTED_SCHEMA = "line_id BIGINT, file_name STRING, line_no INT, line STRING, k
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
+    """Read the ingested landed lines back."""
     back = spark.read.schema(INGESTED_SCHEMA).parquet(output)
     return back.select("line_id", "kind", "file_name", "line_no", "line")
 
@@ -266,6 +269,7 @@ def start_daily_sales(
 
 
 def read_daily_sales(spark: SparkSession, output: str) -> DataFrame:
+    """Read the daily sales report maintained by the stream."""
     back = spark.read.schema(SALES_REPORT_SCHEMA).parquet(f"{output}/report")
     return back.select("sale_day", "total_amount", "avg_amount")
 
@@ -315,9 +319,11 @@ def start_daily_visitors(
 
 
 def read_daily_visitors(spark: SparkSession, output: str) -> DataFrame:
+    """Read the daily visitors report maintained by the stream."""
     back = spark.read.schema(VISITS_REPORT_SCHEMA).parquet(f"{output}/report")
     return back.select("visit_day", "pv", "uv")
 
 
 def read_searches(spark: SparkSession, output: str) -> DataFrame:
+    """Read the deduplicated searches written by the stream."""
     return spark.read.schema(SCHEMAS["search_log"]).parquet(output).select(*SEARCH_COLUMNS)

@@ -98,8 +98,6 @@ JOBS = {
     "ad_hoc_sql_over_views": (users.run_ad_hoc_sql_over_views, users.AD_HOC_SQL_OVER_VIEWS_SQL),
 }
 
-SLOW = {"scheduled_daily_top_keywords"}
-
 
 @pytest.fixture(scope="module")
 def duck_sf001(sf001):
