@@ -126,8 +126,13 @@ FROM search_log WHERE keyword IS NOT NULL GROUP BY log_date, keyword
 
 def days_ordered_by_keyword_total(log: DataFrame) -> DataFrame:
     """Keyword user counts of every day with the day's total and rank; whole
-    days ordered by total descending, then date."""
-    uv = keyword_uv(log)
+    days ordered by total descending, then date.
+
+    Rows without a day are left out up front (the day join drops them
+    anyway), so the counts and the day totals share one plan below the
+    shuffle and Spark computes the counts once.
+    """
+    uv = keyword_uv(log.where(F.col("log_date").isNotNull()))
     ranked = rank_groups_by_total(uv, ["log_date"], "uv", "day_total", "day_rank")
     return ranked.select(
         "log_date", "keyword", "uv", F.col("day_total").cast("bigint").alias("day_total"),
