@@ -1,6 +1,13 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
 
-from logtally.functions.dates import report_day, time_of_day_micros
+from logtally.functions.dates import (
+    day_of,
+    day_text,
+    report_day,
+    shift_time,
+    time_of_day_micros,
+    time_text,
+)
 from logtally.functions.jsonfields import json_int, json_object, json_string, json_string_array
 from logtally.functions.numbers import (
     DECIMAL_TEXT,
@@ -16,6 +23,8 @@ __all__ = [
     "DECIMAL_TEXT",
     "DIGITS_TEXT",
     "INT_TEXT",
+    "day_of",
+    "day_text",
     "java_split",
     "json_int",
     "json_object",
@@ -26,6 +35,8 @@ __all__ = [
     "parse_digits_id",
     "parse_int32",
     "report_day",
+    "shift_time",
     "time_of_day_micros",
+    "time_text",
     "utf16_length",
 ]

@@ -34,3 +34,27 @@ def report_day(
     day = F.to_date(ts)
     inside = (tod > F.lit(_micros(start))) & (tod < F.lit(_micros(end)))
     return F.when(inside, F.date_sub(day, 1)).otherwise(day)
+
+
+DAY_FORMAT = "yyyy-MM-dd"
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def day_of(ts: Column) -> Column:
+    """Midnight of the day of ``ts``."""
+    return F.date_trunc("DAY", ts)
+
+
+def day_text(ts: Column) -> Column:
+    """The day of ``ts`` written ``yyyy-MM-dd``."""
+    return F.date_format(ts, DAY_FORMAT)
+
+
+def time_text(ts: Column) -> Column:
+    """``ts`` written ``yyyy-MM-dd HH:mm:ss``."""
+    return F.date_format(ts, TIME_FORMAT)
+
+
+def shift_time(ts: Column, days: int = 0, hours: int = 0, minutes: int = 0) -> Column:
+    """``ts`` moved by a day-time offset (negative values move it back)."""
+    return ts + F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(minutes))

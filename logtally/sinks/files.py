@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -50,3 +50,20 @@ def replace_partitions(
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Write rejected input lines, as they arrived, to a new Parquet folder."""
     write_new(df, path, "parquet")
+
+
+def convert_format(
+    spark: SparkSession,
+    src: str,
+    src_format: str,
+    dst: str,
+    dst_format: str,
+    columns: Sequence[str] | None = None,
+    mode: str = "errorifexists",
+) -> None:
+    """Load ``src`` in one format, keep ``columns`` and save it in another
+    (for example JSON lines to Parquet); fails on an existing target by default."""
+    df = spark.read.format(src_format).load(src)
+    if columns:
+        df = df.select(*columns)
+    df.write.mode(mode).format(dst_format).save(dst)
