@@ -10,7 +10,7 @@ micro-batch and then swapped in with a dynamic partition overwrite, so the
 table is never read and overwritten by the same job.  Replaying a batch
 after a failure rewrites the same staging folder and the same partitions
 with the same values: the sink is idempotent, which makes the
-``foreachBatch`` at-least-once contract exactly-once in effect.
+``foreachBatch`` at-least-once guarantee exactly-once in effect.
 """
 
 from __future__ import annotations
