@@ -17,6 +17,7 @@ from logtally.functions.numbers import (
     parse_digits_id,
     parse_int32,
 )
+from logtally.functions.records import row_to_map
 from logtally.functions.text import java_split, keep_all_split, utf16_length
 
 __all__ = [
@@ -35,6 +36,7 @@ __all__ = [
     "parse_digits_id",
     "parse_int32",
     "report_day",
+    "row_to_map",
     "shift_time",
     "time_of_day_micros",
     "time_text",

@@ -8,6 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """Equi-join on ``keys``; repeated keys multiply, and by SQL rules a null
+    key matches nothing unless ``null_safe``, when null matches null.
+
+    The key columns appear once in the result, taken from the left side
+    (from the right for rows that only the right side has).
+    """
+    if not null_safe:
+        return left.join(right, list(keys), how)
+    l, r = left.alias("_l"), right.alias("_r")
+    cond = None
+    for k in keys:
+        term = F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}"))
+        cond = term if cond is None else cond & term
+    joined = l.join(r, cond, how)
+    key_cols = [F.coalesce(F.col(f"_l.{k}"), F.col(f"_r.{k}")).alias(k) for k in keys]
+    others = [F.col(f"_l.{c}") for c in left.columns if c not in keys] + [
+        F.col(f"_r.{c}") for c in right.columns if c not in keys
+    ]
+    return joined.select(*key_cols, *others)
+
+
 def semi_join_distinct(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose key occurs in ``right`` (nulls never match).
 

@@ -271,18 +271,23 @@ def scores(spark: SparkSession, root: str) -> DataFrame:
     return valid_rows(parse_scores(landing_lines(spark, root)))
 
 
-def class_top_scores(rows: DataFrame, n: int = 3) -> DataFrame:
+def class_top_scores(rows: DataFrame, n: int = 3, pad: bool = False) -> DataFrame:
     """Per class, its ``n`` largest scores in descending order, duplicates kept.
 
     The row limit runs before the scores are gathered (and partly before the
-    shuffle), so a class never collects more than ``n`` values.
+    shuffle), so a class never collects more than ``n`` values.  With
+    ``pad`` a class with fewer scores gets nulls up to ``n`` entries.
     """
     top = top_rows_per_group(
         rows, ["class"], [F.col("score").desc(), F.col("line_id").asc()], n
     )
-    return top.groupBy("class").agg(
-        F.sort_array(F.collect_list("score"), asc=False).alias("top_scores")
-    )
+    scores = F.sort_array(F.collect_list("score"), asc=False)
+    out = top.groupBy("class").agg(scores.alias("top_scores"))
+    if pad:
+        missing = F.greatest(F.lit(n) - F.size("top_scores"), F.lit(0))
+        filler = F.array_repeat(F.lit(None).cast("int"), missing)
+        out = out.withColumn("top_scores", F.concat("top_scores", filler))
+    return out
 
 
 def run_class_top3_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.records import row_to_map
 from logtally.functions.udfs import register_str_count, register_str_len, salted_count_sql
 from logtally.operators.aggregates import count_by_key
 from logtally.operators.joins import cogroup
@@ -131,10 +132,7 @@ def run_student_score_cogroup(spark: SparkSession, root: str) -> DataFrame:
 def run_student_field_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Student rows as field-name maps, with the age looked up by name."""
     infos = student_infos(spark, root)
-    fields = F.create_map(
-        F.lit("name"), F.col("name"), F.lit("age"), F.col("age").cast("string")
-    )
-    return infos.select(fields.alias("fields")).select(
+    return infos.select(row_to_map("name", "age").alias("fields")).select(
         "fields", F.element_at("fields", F.lit("age")).alias("age_text")
     )
 

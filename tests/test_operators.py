@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators.aggregates import sorted_values
 from logtally.operators.filters import filter_by_allow_lists, filter_in
-from logtally.operators.joins import cogroup, semi_join_distinct
+from logtally.operators.joins import cogroup, join_on, semi_join_distinct
 from logtally.operators.ranking import rank_groups_by_total, top_rows_per_group, with_position
 from logtally.operators.sketches import approx_quantiles_by_key, heavy_hitters_by_key
 
@@ -119,3 +119,30 @@ def test_grouped_lists_survive_repartitioning(spark):
         )
         got = {r.cls: (r.t, r.l) for r in out.collect()}
         assert got == {"class1": (170, [80, 90]), "class2": (140, [65, 75])}
+
+
+def test_null_safe_join_matches_null_keys_only_when_asked(spark):
+    left = spark.createDataFrame([(1, "a"), (None, "n")], "k INT, l STRING")
+    right = spark.createDataFrame([(1, 10), (1, 11), (None, None)], "k INT, r INT")
+    plain = sorted(tuple(r) for r in join_on(left, right, ["k"]).collect())
+    assert plain == [(1, "a", 10), (1, "a", 11)]
+    safe = sorted(join_on(left, right, ["k"], null_safe=True).collect(), key=str)
+    assert sorted(map(tuple, safe), key=str) == sorted(
+        [(1, "a", 10), (1, "a", 11), (None, "n", None)], key=str)
+
+
+def test_top_scores_padding(spark):
+    from logtally.plans.landing import class_top_scores
+
+    rows = spark.createDataFrame([("x", 9, 1), ("x", 9, 2), ("x", 7, 3), ("x", 1, 4), ("y", 5, 5)],
+                                 "class STRING, score INT, line_id BIGINT")
+    got = {r["class"]: r.top_scores for r in class_top_scores(rows, pad=True).collect()}
+    assert got == {"x": [9, 9, 7], "y": [5, None, None]}
+
+
+def test_row_to_map(spark):
+    from logtally.functions.records import row_to_map
+
+    df = spark.createDataFrame([("leo", 17), ("tom", None)], "name STRING, age INT")
+    got = [r.m for r in df.select(row_to_map("name", "age").alias("m")).collect()]
+    assert got == [{"name": "leo", "age": "17"}, {"name": "tom", "age": None}]
