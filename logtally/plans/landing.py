@@ -11,7 +11,7 @@ not depend on how rows are spread over partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.aggregates import sorted_values
@@ -328,8 +328,6 @@ def numbered(rows: DataFrame, order: list, n: int) -> DataFrame:
     The limit is taken first (a partial top-n per task), so positions are
     assigned over at most ``n`` rows.
     """
-    from pyspark.sql import Window
-
     first = rows.orderBy(*order).limit(n)
     return first.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "n"
