@@ -12,7 +12,8 @@ resumes where it stopped, without losing or double counting input:
   (``logtally.streaming.merge``), an idempotent write.
 
 Late rows are counted for their own day however late they arrive, and
-redelivered rows are dropped, so state is kept for every key seen.  The
+redelivered rows are dropped, so by default state is kept for every key
+seen; ``allowed_lateness`` trades that for state bounded to recent days.  The
 state store should be RocksDB at scale, which keeps it on local disk with
 changelog checkpoints instead of in executor memory; ``use_rocksdb`` sets it
 when the session names no provider.
@@ -61,6 +62,28 @@ def read_stream(
     )
 
 
+DAY_TIME = "_day_start"  # event time of a day column, for watermarks
+
+
+def bounded_by_day(stream: DataFrame, day: str, allowed_lateness: str | None) -> DataFrame:
+    """With ``allowed_lateness`` (such as ``"3 days"``), add the start of
+    ``day`` as event time and a watermark on it.
+
+    Keyed state of days older than the watermark is then dropped, which
+    bounds the state by the number of recent days; rows arriving later than
+    that are ignored.  Without it (the default) every row counts however
+    late, and state is kept for every key seen.
+    """
+    if allowed_lateness is None:
+        return stream
+    start = F.try_to_timestamp(F.col(day), F.lit("yyyy-MM-dd"))
+    return stream.withColumn(DAY_TIME, start).withWatermark(DAY_TIME, allowed_lateness)
+
+
+def _day_keys(allowed_lateness: str | None) -> list[str]:
+    return [] if allowed_lateness is None else [DAY_TIME]
+
+
 @contextmanager
 def retained(batch: DataFrame):
     """Keep a micro-batch's rows while a sink reads them several times, so the
@@ -85,22 +108,30 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def start_search_dedup(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_batch: int = 1, available_now: bool = True,
+    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
     """Store each search once; a redelivered search is dropped however late.
 
     The ids seen are kept in checkpointed state; the Parquet file sink
-    commits every micro-batch exactly once.
+    commits every micro-batch exactly once.  With ``allowed_lateness`` an id
+    is remembered only that long after its first arrival (redeliveries
+    within that time are dropped), which bounds the state.
     """
     use_rocksdb(spark)
-    stream = read_stream(spark, source, "search_log", files_per_batch).dropDuplicates(
-        ["search_id"]
-    )
+    stream = read_stream(spark, source, "search_log", files_per_batch)
+    if allowed_lateness is None:
+        stream = stream.dropDuplicates(["search_id"])
+    else:
+        stream = stream.withWatermark("received_at", allowed_lateness)
+        stream = stream.dropDuplicatesWithinWatermark(["search_id"])
     writer = stream.select(*SEARCH_COLUMNS).writeStream.format("parquet").outputMode("append")
     return _start(writer.option("path", output), checkpoint, available_now)
 
 
 def keyword_uv_stream(
-    stream: DataFrame, allowed: Mapping[str, Iterable[str]] | None = None
+    stream: DataFrame,
+    allowed: Mapping[str, Iterable[str]] | None = None,
+    allowed_lateness: str | None = None,
 ) -> DataFrame:
     """Running distinct users per (log_date, keyword).
 
@@ -110,10 +141,14 @@ def keyword_uv_stream(
     """
     if allowed:
         stream = filter_by_allow_lists(stream, allowed)
-    triples = stream.where(F.col("keyword").isNotNull()).select("log_date", "keyword", "user_id")
+    stream = bounded_by_day(stream, "log_date", allowed_lateness)
+    keys = _day_keys(allowed_lateness)
+    triples = stream.where(F.col("keyword").isNotNull()).select(
+        *keys, "log_date", "keyword", "user_id"
+    )
     return (
-        triples.dropDuplicates(["log_date", "keyword", "user_id"])
-        .groupBy("log_date", "keyword")
+        triples.dropDuplicates([*keys, "log_date", "keyword", "user_id"])
+        .groupBy(*keys, "log_date", "keyword")
         .agg(F.count("user_id").alias("uv"))
     )
 
@@ -129,11 +164,14 @@ def read_keyword_uv(spark: SparkSession, output: str) -> DataFrame:
 def start_daily_keyword_uv(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_batch: int = 1, available_now: bool = True,
+    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep ``output`` (partitioned by log_date) equal to the distinct users
     per day and keyword of everything consumed so far."""
     use_rocksdb(spark)
-    uv = keyword_uv_stream(read_stream(spark, source, "search_log", files_per_batch))
+    uv = keyword_uv_stream(
+        read_stream(spark, source, "search_log", files_per_batch), None, allowed_lateness
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with retained(batch) as changed:
@@ -163,6 +201,7 @@ def start_daily_top_keywords(
     n: int = 3,
     files_per_batch: int = 1,
     available_now: bool = True,
+    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily top-``n`` keyword report current.
 
@@ -172,7 +211,9 @@ def start_daily_top_keywords(
     rows therefore re-rank their own, earlier day.
     """
     use_rocksdb(spark)
-    uv = keyword_uv_stream(read_stream(spark, source, "search_log", files_per_batch), allowed)
+    uv = keyword_uv_stream(
+        read_stream(spark, source, "search_log", files_per_batch), allowed, allowed_lateness
+    )
     uv_path, report_path = f"{output}/uv", f"{output}/report"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -236,6 +277,7 @@ SALES_REPORT_SCHEMA = "total_amount DOUBLE, avg_amount DOUBLE, sale_day STRING"
 def start_daily_sales(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_batch: int = 1, available_now: bool = True,
+    allowed_lateness: str | None = None,
 ) -> list[StreamingQuery]:
     """Running daily sales sum and mean, plus a quarantine of invalid lines.
 
@@ -248,7 +290,8 @@ def start_daily_sales(
     quarantine = start_quarantine(
         spark, parsed, f"{output}/quarantine", f"{checkpoint}/quarantine", available_now
     )
-    per_day = valid_rows(parsed).groupBy("sale_day").agg(
+    sales = bounded_by_day(valid_rows(parsed), "sale_day", allowed_lateness)
+    per_day = sales.groupBy(*_day_keys(allowed_lateness), "sale_day").agg(
         F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
     report_path = f"{output}/report"
@@ -281,6 +324,7 @@ VISITS_REPORT_SCHEMA = "pv BIGINT, uv BIGINT, visit_day STRING"
 def start_daily_visitors(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_batch: int = 1, available_now: bool = True,
+    allowed_lateness: str | None = None,
 ) -> list[StreamingQuery]:
     """Running daily page views and exact unique visitors, plus a quarantine.
 
@@ -294,7 +338,8 @@ def start_daily_visitors(
     quarantine = start_quarantine(
         spark, parsed, f"{output}/quarantine", f"{checkpoint}/quarantine", available_now
     )
-    per_user = valid_rows(parsed).groupBy("visit_day", "user_id").agg(
+    visits = bounded_by_day(valid_rows(parsed), "visit_day", allowed_lateness)
+    per_user = visits.groupBy(*_day_keys(allowed_lateness), "visit_day", "user_id").agg(
         F.count(F.lit(1)).alias("n")
     )
     users_path, report_path = f"{output}/visitors", f"{output}/report"

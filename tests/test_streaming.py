@@ -58,3 +58,22 @@ def test_top_keywords_stream_reranks_an_earlier_day(spark):
     got = sorted(tuple(r) for r in jobs.read_top_keywords(spark, out).collect())
     assert got == [("2025-10-01", "a", 1, 6), ("2025-10-01", "c", 2, 6),
                    ("2025-10-01", "d", 3, 6)]
+
+
+def test_allowed_lateness_bounds_state_and_ignores_older_rows(spark):
+    src, out, ck = fresh_dir(spark, "t-src"), fresh_dir(spark, "t-out"), fresh_dir(spark, "t-ck")
+
+    def run():
+        jobs.start_daily_keyword_uv(
+            spark, f"{src}/arrival-*", out, ck, allowed_lateness="2 days"
+        ).awaitTermination()
+
+    land(spark, src, 0, [(1, "2025-10-01", 7, "a", 0), (2, "2025-10-01", 8, "a", 0)])
+    run()
+    land(spark, src, 1, [(3, "2025-10-05", 7, "a", 0)])
+    run()
+    # Four days after the watermark passed 2025-10-01: this row is ignored.
+    land(spark, src, 2, [(4, "2025-10-01", 9, "a", 100), (5, "2025-10-05", 8, "a", 0)])
+    run()
+    got = sorted(tuple(r) for r in jobs.read_keyword_uv(spark, out).collect())
+    assert got == [("2025-10-01", "a", 2), ("2025-10-05", "a", 2)]
