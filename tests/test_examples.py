@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from logtally.functions.udfs import register_str_count, register_str_len, salted_count_sql
 from logtally.operators.ranking import with_position
 from logtally.plans import landing, search, text
+from logtally.plans.students import qualify_json
 from logtally.sources.landing import (
     parse_pairs,
     parse_sales,
@@ -113,3 +114,14 @@ def test_top_keywords_keep_awkward_keywords_and_short_days(spark):
     got = [tuple(r) for r in search.daily_top_keywords(df).collect()]
     assert got == [("d1", "a,b", 2, 3), ("d1", "a_b", 1, 3), ("d2", "only", 1, 1),
                    ("d2", "anon", 0, 1)]
+
+
+def test_pass_mark_is_inclusive_and_keeps_only_passing_scores(spark):
+    scores = spark.createDataFrame([("leo", 90), ("leo", 40), ("amy", 80), ("bob", 79),
+                                    (None, 99)], "name STRING, score BIGINT")
+    infos = spark.createDataFrame([("leo", 18), ("amy", None), ("bob", 20), (None, 1)],
+                                  "name STRING, age BIGINT")
+    got = sorted(tuple(r) for r in qualify_json(scores, infos).collect())
+    assert got == [("amy", 80, None), ("leo", 90, 18)]
+    none = qualify_json(scores.where("score < 80"), infos)
+    assert none.count() == 0
