@@ -188,7 +188,7 @@ REPORT_TABLE_SCHEMA = "keyword STRING, uv BIGINT, total_uv BIGINT, log_date STRI
 
 def read_top_keywords(spark: SparkSession, output: str) -> DataFrame:
     """Read the daily top-keyword report maintained by the stream."""
-    back = spark.read.schema(REPORT_TABLE_SCHEMA).parquet(f"{output}/report")
+    back = spark.read.schema(REPORT_TABLE_SCHEMA).parquet(output)
     return back.select("log_date", "keyword", "uv", "total_uv")
 
 
@@ -205,30 +205,37 @@ def start_daily_top_keywords(
 ) -> StreamingQuery:
     """Keep the daily top-``n`` keyword report current.
 
-    Per micro-batch the changed (day, keyword) counts are upserted into
-    ``output/uv``; the top-n of every day that changed is then recomputed
-    from that table and replaces the day's rows in ``output/report``.  Late
-    rows therefore re-rank their own, earlier day.
+    Distinct-user counts only grow, so a day's new top-n always lies within
+    its previous top-n plus the keywords whose count changed in this
+    micro-batch: a keyword outside both kept its count while every kept one
+    could only rise.  Each micro-batch therefore ranks just those candidates
+    for the days it touched and replaces those days' rows in ``output``;
+    the work follows the changes, not the number of keywords in a day.  Late
+    rows re-rank their own, earlier day.
     """
     use_rocksdb(spark)
     uv = keyword_uv_stream(
         read_stream(spark, source, "search_log", files_per_batch), allowed, allowed_lateness
     )
-    uv_path, report_path = f"{output}/uv", f"{output}/report"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with retained(batch) as changed:
-            rows = changed.select("keyword", "uv", "log_date")
-            upsert_partitions(rows, uv_path, ["log_date", "keyword"], "log_date",
-                              f"{checkpoint}/staging/batch={batch_id}")
-            days = changed.select("log_date").distinct()
-            current = read_if_exists(changed.sparkSession, uv_path, rows.schema)
-            if current is None:
-                return
-            day_uv = current.join(days, "log_date", "left_semi")
-            report = top_keywords(day_uv.select("log_date", "keyword", "uv"), n)
+            rows = changed.select("log_date", "keyword", "uv")
+            session = changed.sparkSession
+            previous = read_if_exists(session, output, REPORT_TABLE_SCHEMA)
+            if previous is None:
+                candidates = rows
+            else:
+                kept = previous.join(rows.select("log_date").distinct(), "log_date", "left_semi")
+                kept = kept.join(rows.select("log_date", "keyword"), ["log_date", "keyword"],
+                                 "left_anti")
+                candidates = rows.unionByName(kept.select("log_date", "keyword", "uv"))
+            report = top_keywords(candidates, n).select("keyword", "uv", "total_uv", "log_date")
+            # Staged first: the new rows are computed from the table they replace.
+            staging = f"{checkpoint}/staging/batch={batch_id}"
+            report.write.mode("overwrite").parquet(staging)
             replace_partitions(
-                report.select("keyword", "uv", "total_uv", "log_date"), report_path, ["log_date"]
+                session.read.schema(REPORT_TABLE_SCHEMA).parquet(staging), output, ["log_date"]
             )
 
     writer = uv.writeStream.outputMode("update").foreachBatch(merge)

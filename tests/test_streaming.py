@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+from logtally.plans.search import daily_top_keywords
 from logtally.runtime import fresh_dir
 from logtally.sources.tables import SCHEMAS
 from logtally.streaming import jobs
@@ -77,3 +79,19 @@ def test_allowed_lateness_bounds_state_and_ignores_older_rows(spark):
     run()
     got = sorted(tuple(r) for r in jobs.read_keyword_uv(spark, out).collect())
     assert got == [("2025-10-01", "a", 2), ("2025-10-05", "a", 2)]
+
+
+def test_top_keywords_stream_equals_batch_report_for_shuffled_arrivals(spark):
+    rnd = random.Random(11)
+    specs = [(i, f"2025-10-0{rnd.randint(1, 3)}", rnd.choice([None, 1, 2, 3, 4, 5, 6]),
+              rnd.choice(["a", "b", "c", "d", "e"]), rnd.randint(0, 60)) for i in range(1, 160)]
+    specs += specs[:20]  # redelivered rows
+    rnd.shuffle(specs)
+    src, out, ck = fresh_dir(spark, "t-src"), fresh_dir(spark, "t-out"), fresh_dir(spark, "t-ck")
+    for i in range(0, len(specs), 30):
+        land(spark, src, i // 30, specs[i:i + 30])
+        jobs.start_daily_top_keywords(spark, f"{src}/arrival-*", out, ck).awaitTermination()
+    got = sorted(tuple(r) for r in jobs.read_top_keywords(spark, out).collect())
+    all_rows = spark.createDataFrame(search_rows(specs), SCHEMAS["search_log"])
+    expected = sorted(tuple(r) for r in daily_top_keywords(all_rows).collect())
+    assert got == expected
