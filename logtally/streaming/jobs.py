@@ -324,8 +324,8 @@ def read_daily_sales(spark: SparkSession, output: str) -> DataFrame:
     return back.select("sale_day", "total_amount", "avg_amount")
 
 
-VISITS_USER_SCHEMA = "user_id BIGINT, n BIGINT, visit_day STRING"
-VISITS_REPORT_SCHEMA = "pv BIGINT, uv BIGINT, visit_day STRING"
+VISITS_PV_SCHEMA = "pv BIGINT, visit_day STRING"
+VISITS_UV_SCHEMA = "uv BIGINT, visit_day STRING"
 
 
 def start_daily_visitors(
@@ -335,10 +335,12 @@ def start_daily_visitors(
 ) -> list[StreamingQuery]:
     """Running daily page views and exact unique visitors, plus a quarantine.
 
-    State keeps a visit count per (day, user); each micro-batch upserts the
-    changed pairs into ``output/visitors`` and recomputes page views (sum of
-    counts) and visitors (number of pairs) of the changed days into
-    ``output/report``.
+    Three queries read the arriving files: one appends invalid lines to
+    ``output/quarantine``; one keeps a line count per day in state and
+    upserts changed days into ``output/pv``; one keeps each (day, user) pair
+    once in state, counts pairs per day and upserts changed days into
+    ``output/uv``.  A micro-batch writes one row per day it touched, however
+    many visitors those days have.
     """
     use_rocksdb(spark)
     parsed = parse_visits(read_stream(spark, source, "landing_lines", files_per_batch))
@@ -346,34 +348,35 @@ def start_daily_visitors(
         spark, parsed, f"{output}/quarantine", f"{checkpoint}/quarantine", available_now
     )
     visits = bounded_by_day(valid_rows(parsed), "visit_day", allowed_lateness)
-    per_user = visits.groupBy(*_day_keys(allowed_lateness), "visit_day", "user_id").agg(
-        F.count(F.lit(1)).alias("n")
+    keys = _day_keys(allowed_lateness)
+    pv = visits.groupBy(*keys, "visit_day").agg(F.count(F.lit(1)).alias("pv"))
+    uv = (
+        visits.dropDuplicates([*keys, "visit_day", "user_id"])
+        .groupBy(*keys, "visit_day")
+        .agg(F.count(F.lit(1)).alias("uv"))
     )
-    users_path, report_path = f"{output}/visitors", f"{output}/report"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with retained(batch) as changed:
-            rows = changed.select("user_id", "n", "visit_day")
-            upsert_partitions(rows, users_path, ["visit_day", "user_id"], "visit_day",
-                              f"{checkpoint}/staging/batch={batch_id}")
-            current = read_if_exists(changed.sparkSession, users_path, rows.schema)
-            if current is None:
-                return
-            days = changed.select("visit_day").distinct()
-            report = current.join(days, "visit_day", "left_semi").groupBy("visit_day").agg(
-                F.sum("n").cast("bigint").alias("pv"), F.count(F.lit(1)).alias("uv")
-            )
-            replace_partitions(report.select("pv", "uv", "visit_day"), report_path, ["visit_day"])
+    def upserter(measure: str):
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            with retained(batch) as changed:
+                upsert_partitions(
+                    changed.select(measure, "visit_day"), f"{output}/{measure}", ["visit_day"],
+                    "visit_day", f"{checkpoint}/staging-{measure}/batch={batch_id}",
+                )
+        return merge
 
-    writer = per_user.writeStream.outputMode("update").foreachBatch(merge)
-    report = _start(writer, f"{checkpoint}/state", available_now)
-    return [quarantine, report]
+    queries = [quarantine]
+    for measure, counts in (("pv", pv), ("uv", uv)):
+        writer = counts.writeStream.outputMode("update").foreachBatch(upserter(measure))
+        queries.append(_start(writer, f"{checkpoint}/{measure}", available_now))
+    return queries
 
 
 def read_daily_visitors(spark: SparkSession, output: str) -> DataFrame:
     """Read the daily visitors report maintained by the stream."""
-    back = spark.read.schema(VISITS_REPORT_SCHEMA).parquet(f"{output}/report")
-    return back.select("visit_day", "pv", "uv")
+    pv = spark.read.schema(VISITS_PV_SCHEMA).parquet(f"{output}/pv")
+    uv = spark.read.schema(VISITS_UV_SCHEMA).parquet(f"{output}/uv")
+    return pv.join(uv, "visit_day").select("visit_day", "pv", "uv")
 
 
 def read_searches(spark: SparkSession, output: str) -> DataFrame:

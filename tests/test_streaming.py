@@ -95,3 +95,18 @@ def test_top_keywords_stream_equals_batch_report_for_shuffled_arrivals(spark):
     all_rows = spark.createDataFrame(search_rows(specs), SCHEMAS["search_log"])
     expected = sorted(tuple(r) for r in daily_top_keywords(all_rows).collect())
     assert got == expected
+
+
+def test_visitors_stream_counts_repeat_visitors_once_across_restarts(spark):
+    src, out, ck = fresh_dir(spark, "t-src"), fresh_dir(spark, "t-out"), fresh_dir(spark, "t-ck")
+    ddl = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
+    arrivals = [["d1,1", "d1,1", "d1,2", "guest"], ["d1,2", "d1,3", "d2,1", "d2, 5", ""]]
+    for i, texts in enumerate(arrivals):
+        rows = [(i * 100 + j, f"visits/p/b-{i}.csv", j + 1, t) for j, t in enumerate(texts)]
+        spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(f"{src}/arrival-{i:03d}")
+        for q in jobs.start_daily_visitors(spark, f"{src}/arrival-*", out, ck):
+            q.awaitTermination()
+    got = sorted(tuple(r) for r in jobs.read_daily_visitors(spark, out).collect())
+    assert got == [("d1", 5, 3), ("d2", 1, 1)]
+    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    assert quarantined == 3
