@@ -544,3 +544,48 @@ WITH f AS (
 SELECT normalised, list(keyword ORDER BY keyword) AS variants, CAST(sum(n) AS BIGINT) AS n_rows
 FROM f GROUP BY normalised HAVING count(*) > 1
 """
+
+
+def searches_per_platform_version(log: DataFrame) -> DataFrame:
+    """Delivered searches and distinct searching users per day, platform and
+    client version as written (null is a value of its own), to follow
+    client upgrades."""
+    return log.groupBy("log_date", "platform", "version").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")
+    )
+
+
+def run_searches_per_platform_version(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered searches and distinct users per day, platform and client version."""
+    cols = ["log_date", "platform", "version", "user_id"]
+    return searches_per_platform_version(search_log(spark, root).select(*cols))
+
+
+SEARCHES_PER_PLATFORM_VERSION_SQL = """
+SELECT log_date, platform, version, count(*) AS n_rows, count(DISTINCT user_id) AS n_users
+FROM search_log GROUP BY log_date, platform, version
+"""
+
+
+def daily_new_searchers(log: DataFrame) -> DataFrame:
+    """Per day, the users whose first search falls on that day.
+
+    Each user's first day is one aggregate per user (combined on the map
+    side), so the heaviest user costs one row; the per-day count follows.
+    """
+    first = log.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.min("log_date").alias("log_date")
+    )
+    return first.groupBy("log_date").agg(F.count(F.lit(1)).alias("new_users"))
+
+
+def run_daily_new_searchers(spark: SparkSession, root: str) -> DataFrame:
+    """Users searching for the first time, per day."""
+    return daily_new_searchers(search_log(spark, root).select("user_id", "log_date"))
+
+
+DAILY_NEW_SEARCHERS_SQL = """
+WITH f AS (SELECT user_id, min(log_date) AS log_date FROM search_log
+           WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT log_date, count(*) AS new_users FROM f GROUP BY log_date
+"""

@@ -31,6 +31,9 @@ JOBS = {
         search.run_search_log_daily_partitions, search.SEARCH_DEDUP_SQL),
     "hourly_search_volume": (search.run_hourly_search_volume, search.HOURLY_SEARCH_VOLUME_SQL),
     "keyword_case_variants": (search.run_keyword_case_variants, search.KEYWORD_CASE_VARIANTS_SQL),
+    "searches_per_platform_version": (
+        search.run_searches_per_platform_version, search.SEARCHES_PER_PLATFORM_VERSION_SQL),
+    "daily_new_searchers": (search.run_daily_new_searchers, search.DAILY_NEW_SEARCHERS_SQL),
     "category_revenue_ranking": (
         landing.run_category_revenue_ranking, landing.CATEGORY_REVENUE_RANKING_SQL),
     "word_count": (text.run_word_count, text.WORD_COUNT_SQL),
