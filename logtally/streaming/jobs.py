@@ -122,7 +122,9 @@ def start_search_dedup(
     if allowed_lateness is None:
         stream = stream.dropDuplicates(["search_id"])
     else:
-        stream = stream.withWatermark("received_at", allowed_lateness)
+        # Watermarks need TIMESTAMP; only distances between arrivals matter here.
+        arrival = F.col("received_at").cast("timestamp")
+        stream = stream.withColumn("_arrival", arrival).withWatermark("_arrival", allowed_lateness)
         stream = stream.dropDuplicatesWithinWatermark(["search_id"])
     writer = stream.select(*SEARCH_COLUMNS).writeStream.format("parquet").outputMode("append")
     return _start(writer.option("path", output), checkpoint, available_now)

@@ -110,3 +110,15 @@ def test_visitors_stream_counts_repeat_visitors_once_across_restarts(spark):
     assert got == [("d1", 5, 3), ("d2", 1, 1)]
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert quarantined == 3
+
+
+def test_search_dedup_with_allowed_lateness(spark):
+    src, out, ck = fresh_dir(spark, "t-src"), fresh_dir(spark, "t-out"), fresh_dir(spark, "t-ck")
+    land(spark, src, 0, [(1, "2025-10-01", 7, "a", 0), (1, "2025-10-01", 7, "a", 0),
+                         (2, "2025-10-01", 8, "b", 1)])
+    jobs.start_search_dedup(spark, f"{src}/arrival-*", out, ck,
+                            allowed_lateness="1 day").awaitTermination()
+    land(spark, src, 1, [(2, "2025-10-01", 8, "b", 1), (3, "2025-10-02", 8, "b", 0)])
+    jobs.start_search_dedup(spark, f"{src}/arrival-*", out, ck,
+                            allowed_lateness="1 day").awaitTermination()
+    assert sorted(r.search_id for r in jobs.read_searches(spark, out).collect()) == [1, 2, 3]
