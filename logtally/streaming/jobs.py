@@ -76,7 +76,7 @@ def bounded_by_day(stream: DataFrame, day: str, allowed_lateness: str | None) ->
     """
     if allowed_lateness is None:
         return stream
-    start = F.try_to_timestamp(F.col(day), F.lit("yyyy-MM-dd"))
+    start = F.try_to_timestamp(F.col(day), F.lit("yyyy-MM-dd")).cast("timestamp")
     return stream.withColumn(DAY_TIME, start).withWatermark(DAY_TIME, allowed_lateness)
 
 
