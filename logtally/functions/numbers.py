@@ -24,6 +24,11 @@ def parse_int32(c: Column) -> Column:
     return F.when(c.rlike(INT_TEXT), c.try_cast("int"))
 
 
+def parse_int64(c: Column) -> Column:
+    """64-bit signed integer, or null when the text is not one."""
+    return F.when(c.rlike(INT_TEXT), c.try_cast("bigint"))
+
+
 def parse_digits_id(c: Column) -> Column:
     """Non-negative 64-bit id written as digits only, or null."""
     return F.when(c.rlike(DIGITS_TEXT), c.try_cast("bigint"))

@@ -82,10 +82,14 @@ def run_daily_sales_report(spark: SparkSession, root: str) -> DataFrame:
 def daily_sales_by_country(sales: DataFrame, profiles: DataFrame) -> DataFrame:
     """Daily sales totals split by the buyer's profile country.
 
-    Sales are summed per (day, user) before the join, so the join carries
-    one row per buyer and day; buyers without profile fall in country null.
+    The user id is any decimal integer (a leading minus allowed).  Sales are
+    summed per (day, user) before the join, so the join carries one row per
+    buyer and day; buyers without profile fall in country null.
     """
-    per_user = sales.where(F.col("user_id").isNotNull()).groupBy("sale_day", "user_id").agg(
+    buyers = sales.where(F.col("signed_user_id").isNotNull()).select(
+        "sale_day", F.col("signed_user_id").alias("user_id"), "amount"
+    )
+    per_user = buyers.groupBy("sale_day", "user_id").agg(
         F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
     joined = per_user.join(profiles.select("user_id", "country"), "user_id", "left")
@@ -504,7 +508,9 @@ sales_f AS (
   SELECT line_id, {_COMMA} AS f FROM landing_lines WHERE starts_with(file_name, 'sales/')
 ), valid_sales AS (
   SELECT line_id, f[1] AS sale_day, CAST(f[2] AS DECIMAL(38,10)) AS amount,
-         {_DIGITS.format(x='f[3]')} AS user_id
+         {_DIGITS.format(x='f[3]')} AS user_id,
+         CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END
+           AS signed_user_id
   FROM sales_f WHERE len(f) = 3 AND {_DEC.format(x='f[2]')}
 )"""
 
@@ -541,8 +547,8 @@ DAILY_SALES_BY_COUNTRY_SQL = f"""
 WITH {VALID_SALES_CTE}
 SELECT s.sale_day, p.country, CAST(sum(s.amount) AS DOUBLE) AS total_amount,
        count(*) AS n_sales
-FROM valid_sales s LEFT JOIN user_profiles p ON s.user_id = p.user_id
-WHERE s.user_id IS NOT NULL GROUP BY s.sale_day, p.country
+FROM valid_sales s LEFT JOIN user_profiles p ON s.signed_user_id = p.user_id
+WHERE s.signed_user_id IS NOT NULL GROUP BY s.sale_day, p.country
 """
 
 DAILY_TOP_BUYERS_SQL = f"""

@@ -31,6 +31,7 @@ from logtally.functions.numbers import (
     parse_decimal,
     parse_digits_id,
     parse_int32,
+    parse_int64,
 )
 from logtally.functions.text import java_split, keep_all_split
 
@@ -64,8 +65,9 @@ def _valid(df: DataFrame, cond: Column) -> DataFrame:
 def parse_sales(lines: DataFrame, amount_type: str = AMOUNT_SUM_TYPE) -> DataFrame:
     """Sales lines -> ``line_id, sale_day, amount, user_id, valid``.
 
-    ``user_id`` is the third field when it is digits only, else null; a line
-    with a non-numeric user is still a valid sale.
+    ``user_id`` is the third field when it is digits only, else null;
+    ``signed_user_id`` also accepts a leading minus.  A line with a
+    non-numeric user is still a valid sale.
     """
     f = _fields(",")
     df = of_kind(lines, "sales").select(
@@ -80,6 +82,7 @@ def parse_sales(lines: DataFrame, amount_type: str = AMOUNT_SUM_TYPE) -> DataFra
         _get(F.col("_f"), 0).alias("sale_day"),
         parse_decimal(_get(F.col("_f"), 1), amount_type).alias("amount"),
         parse_digits_id(_get(F.col("_f"), 2)).alias("user_id"),
+        parse_int64(_get(F.col("_f"), 2)).alias("signed_user_id"),
     )
     return _valid(df, (F.col("_n") == 3) & F.col("amount").isNotNull()).drop("_n")
 

@@ -125,3 +125,17 @@ def test_pass_mark_is_inclusive_and_keeps_only_passing_scores(spark):
     assert got == [("amy", 80, None), ("leo", 90, 18)]
     none = qualify_json(scores.where("score < 80"), infos)
     assert none.count() == 0
+
+
+def test_signed_user_ids_count_by_country_but_not_as_buyers(spark):
+    raw = lines(spark, "sales", ["d1,1.50,7", "d1,2.25,-5", "d1,3.00,x", "d1,4.00,007"])
+    profiles = spark.createDataFrame([(7, "US")], "user_id BIGINT, country STRING")
+    sales = valid_rows(parse_sales(raw))
+    by_country = sorted(
+        ((r.country, r.total_amount, r.n_sales)
+         for r in landing.daily_sales_by_country(sales, profiles).collect()),
+        key=str,
+    )
+    assert by_country == sorted([("US", 5.5, 2), (None, 2.25, 1)], key=str)
+    buyers = sorted((r.user_id, r.total) for r in landing.daily_top_buyers(sales).collect())
+    assert buyers == [(7, 5.5)]
