@@ -23,11 +23,13 @@ so ``2025-10-03,15.20,`` (a sale without user) has only two fields.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.numbers import (
-    AMOUNT_SUM_TYPE,
     parse_decimal,
     parse_digits_id,
     parse_int32,
@@ -35,7 +37,6 @@ from logtally.functions.numbers import (
 )
 from logtally.functions.text import java_split, keep_all_split
 
-KINDS = ("sales", "visits", "scores", "pairs", "numbers", "products", "students")
 PRODUCT_SEP = "\u0001"  # field separator of product files
 TEXT_TABLE_NULL = "\\N"  # how text tables write a null field
 
@@ -50,143 +51,137 @@ def of_kind(lines: DataFrame, kind: str) -> DataFrame:
     return lines.where(F.col("file_name").startswith(f"{kind}/"))
 
 
-def _fields(sep: str) -> Column:
-    return java_split(F.col("line"), sep)
-
-
 def _get(arr: Column, i: int) -> Column:
     return F.get(arr, i)
 
 
-def _valid(df: DataFrame, cond: Column) -> DataFrame:
-    return df.withColumn("valid", F.coalesce(cond, F.lit(False)))
-
+@dataclass(frozen=True)
+class Layout:
+    """How the lines of one record kind are split, typed and checked.
 
-def parse_sales(lines: DataFrame, amount_type: str = AMOUNT_SUM_TYPE) -> DataFrame:
-    """Sales lines -> ``line_id, sale_day, amount, user_id, valid``.
-
-    ``user_id`` is the third field when it is digits only, else null;
-    ``signed_user_id`` also accepts a leading minus.  A line with a
-    non-numeric user is still a valid sale.
+    ``columns`` maps the split fields (or the whole line when ``sep`` is
+    None) to the typed output columns; ``rule`` says, from the fields and
+    those columns, whether a line fits the layout.
     """
-    f = _fields(",")
-    df = of_kind(lines, "sales").select(
-        "line_id", "file_name", "line_no", "line", f.alias("_f")
+
+    kind: str
+    sep: str | None
+    columns: Callable[[Column], dict[str, Column]]
+    rule: Callable[[Column, dict[str, Column]], Column]
+
+    def fields(self) -> Column:
+        line = F.col("line")
+        return line if self.sep is None else java_split(line, self.sep)
+
+    def typed(self) -> tuple[dict[str, Column], Column]:
+        f = self.fields()
+        cols = self.columns(f)
+        return cols, F.coalesce(self.rule(f, cols), F.lit(False))
+
+
+LAYOUTS = {
+    layout.kind: layout
+    for layout in (
+        Layout(
+            "sales", ",",
+            lambda f: {
+                "sale_day": _get(f, 0),
+                "amount": parse_decimal(_get(f, 1)),
+                "user_id": parse_digits_id(_get(f, 2)),
+                "signed_user_id": parse_int64(_get(f, 2)),
+            },
+            lambda f, c: (F.size(f) == 3) & c["amount"].isNotNull(),
+        ),
+        Layout(
+            "visits", ",",
+            lambda f: {"visit_day": _get(f, 0), "user_id": parse_digits_id(_get(f, 1))},
+            lambda f, c: (F.size(f) == 2) & c["user_id"].isNotNull(),
+        ),
+        Layout(
+            "scores", " ",
+            lambda f: {"class": _get(f, 0), "score": parse_int32(_get(f, 1))},
+            lambda f, c: (F.size(f) == 2) & c["score"].isNotNull(),
+        ),
+        Layout(
+            "pairs", " ",
+            lambda f: {"first": parse_int32(_get(f, 0)), "second": parse_int32(_get(f, 1))},
+            lambda f, c: (F.size(f) == 2) & c["first"].isNotNull() & c["second"].isNotNull(),
+        ),
+        Layout(
+            "numbers", None,
+            lambda line: {"n": parse_int32(line)},
+            lambda line, c: c["n"].isNotNull(),
+        ),
+        Layout(
+            "products", PRODUCT_SEP,
+            lambda f: {
+                "product": _get(f, 0),
+                "category": _get(f, 1),
+                "revenue": parse_int32(_get(f, 2)),
+            },
+            lambda f, c: (F.size(f) >= 3) & c["revenue"].isNotNull(),
+        ),
+        Layout(
+            "students", ",",
+            lambda f: {
+                "id": parse_int32(_get(f, 0)),
+                "name": _get(f, 1),
+                "age": parse_int32(_get(f, 2)),
+            },
+            lambda f, c: (F.size(f) >= 3) & c["id"].isNotNull() & c["age"].isNotNull(),
+        ),
     )
-    df = df.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
-        F.size("_f").alias("_n"),
-        _get(F.col("_f"), 0).alias("sale_day"),
-        parse_decimal(_get(F.col("_f"), 1), amount_type).alias("amount"),
-        parse_digits_id(_get(F.col("_f"), 2)).alias("user_id"),
-        parse_int64(_get(F.col("_f"), 2)).alias("signed_user_id"),
+}
+
+
+def parse(lines: DataFrame, kind: str) -> DataFrame:
+    """Lines of ``kind`` with their typed columns and a boolean ``valid``."""
+    cols, valid = LAYOUTS[kind].typed()
+    return of_kind(lines, kind).select(
+        "line_id", "file_name", "line_no", "line",
+        *[c.alias(name) for name, c in cols.items()],
+        valid.alias("valid"),
     )
-    return _valid(df, (F.col("_n") == 3) & F.col("amount").isNotNull()).drop("_n")
+
+
+def parse_sales(lines: DataFrame) -> DataFrame:
+    """Sales lines -> ``sale_day, amount, user_id, signed_user_id, valid``.
+
+    ``amount`` is an exact decimal; ``user_id`` is the third field when it
+    is digits only, else null, and ``signed_user_id`` also accepts a leading
+    minus.  A line with a non-numeric user is still a valid sale.
+    """
+    return parse(lines, "sales")
 
 
 def parse_visits(lines: DataFrame) -> DataFrame:
-    """Visit lines -> ``line_id, visit_day, user_id, valid``."""
-    f = _fields(",")
-    df = of_kind(lines, "visits").select(
-        "line_id", "file_name", "line_no", "line", f.alias("_f")
-    )
-    df = df.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
-        F.size("_f").alias("_n"),
-        _get(F.col("_f"), 0).alias("visit_day"),
-        parse_digits_id(_get(F.col("_f"), 1)).alias("user_id"),
-    )
-    return _valid(df, (F.col("_n") == 2) & F.col("user_id").isNotNull()).drop("_n")
+    """Visit lines -> ``visit_day, user_id, valid``."""
+    return parse(lines, "visits")
 
 
 def parse_scores(lines: DataFrame) -> DataFrame:
-    """Class score lines -> ``line_id, class, score, valid``."""
-    f = _fields(" ")
-    df = of_kind(lines, "scores").select(
-        "line_id", "file_name", "line_no", "line", f.alias("_f")
-    )
-    df = df.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
-        F.size("_f").alias("_n"),
-        _get(F.col("_f"), 0).alias("class"),
-        parse_int32(_get(F.col("_f"), 1)).alias("score"),
-    )
-    return _valid(df, (F.col("_n") == 2) & F.col("score").isNotNull()).drop("_n")
+    """Class score lines -> ``class, score, valid``."""
+    return parse(lines, "scores")
 
 
 def parse_pairs(lines: DataFrame) -> DataFrame:
-    """Integer pair lines -> ``line_id, line, first, second, valid``."""
-    f = _fields(" ")
-    df = of_kind(lines, "pairs").select(
-        "line_id", "file_name", "line_no", "line", f.alias("_f")
-    )
-    df = df.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
-        F.size("_f").alias("_n"),
-        parse_int32(_get(F.col("_f"), 0)).alias("first"),
-        parse_int32(_get(F.col("_f"), 1)).alias("second"),
-    )
-    cond = (F.col("_n") == 2) & F.col("first").isNotNull() & F.col("second").isNotNull()
-    return _valid(df, cond).drop("_n")
+    """Integer pair lines -> ``first, second, valid``."""
+    return parse(lines, "pairs")
 
 
 def parse_numbers(lines: DataFrame) -> DataFrame:
-    """Number lines -> ``line_id, file_name, line_no, n, valid``."""
-    df = of_kind(lines, "numbers").select(
-        "line_id", "file_name", "line_no", "line", parse_int32(F.col("line")).alias("n")
-    )
-    return _valid(df, F.col("n").isNotNull())
+    """Number lines -> ``n, valid``."""
+    return parse(lines, "numbers")
 
 
 def parse_products(lines: DataFrame) -> DataFrame:
-    """Product lines -> ``line_id, product, category, revenue, valid``."""
-    f = _fields(PRODUCT_SEP)
-    df = of_kind(lines, "products").select(
-        "line_id", "file_name", "line_no", "line", f.alias("_f")
-    )
-    df = df.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
-        F.size("_f").alias("_n"),
-        _get(F.col("_f"), 0).alias("product"),
-        _get(F.col("_f"), 1).alias("category"),
-        parse_int32(_get(F.col("_f"), 2)).alias("revenue"),
-    )
-    return _valid(df, (F.col("_n") >= 3) & F.col("revenue").isNotNull()).drop("_n")
+    """Product lines -> ``product, category, revenue, valid``."""
+    return parse(lines, "products")
 
 
 def parse_students(lines: DataFrame) -> DataFrame:
-    """Student lines -> ``line_id, id, name, age, valid`` (strict layout)."""
-    f = _fields(",")
-    df = of_kind(lines, "students").select(
-        "line_id", "file_name", "line_no", "line", f.alias("_f")
-    )
-    df = df.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
-        F.size("_f").alias("_n"),
-        parse_int32(_get(F.col("_f"), 0)).alias("id"),
-        _get(F.col("_f"), 1).alias("name"),
-        parse_int32(_get(F.col("_f"), 2)).alias("age"),
-    )
-    cond = (F.col("_n") >= 3) & F.col("id").isNotNull() & F.col("age").isNotNull()
-    return _valid(df, cond).drop("_n")
+    """Student lines -> ``id, name, age, valid`` (strict layout)."""
+    return parse(lines, "students")
 
 
 def parse_students_lenient(lines: DataFrame) -> DataFrame:
@@ -209,17 +204,6 @@ def parse_students_lenient(lines: DataFrame) -> DataFrame:
     )
 
 
-PARSERS = {
-    "sales": parse_sales,
-    "visits": parse_visits,
-    "scores": parse_scores,
-    "pairs": parse_pairs,
-    "numbers": parse_numbers,
-    "products": parse_products,
-    "students": parse_students,
-}
-
-
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """Typed rows of the lines that fit their layout."""
     return parsed.where(F.col("valid")).drop("valid")
@@ -235,52 +219,13 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
 def validate_all(lines: DataFrame) -> DataFrame:
     """Every landed line with its kind and whether it fits that kind's layout.
 
-    One pass over the lines: the layout test is chosen per row by kind, so
+    One pass over the lines: the layout rule is chosen per row by kind, so
     the input is scanned once whatever the number of kinds.  Lines of an
     unknown kind are invalid.
     """
-    line = F.col("line")
-    comma = java_split(line, ",")
-    space = java_split(line, " ")
-    prod = java_split(line, PRODUCT_SEP)
     kind = kind_of(F.col("file_name"))
-    ok = (
-        F.when(
-            kind == "sales",
-            (F.size(comma) == 3) & parse_decimal(_get(comma, 1)).isNotNull(),
-        )
-        .when(
-            kind == "visits",
-            (F.size(comma) == 2) & parse_digits_id(_get(comma, 1)).isNotNull(),
-        )
-        .when(
-            kind == "scores",
-            (F.size(space) == 2) & parse_int32(_get(space, 1)).isNotNull(),
-        )
-        .when(
-            kind == "pairs",
-            (F.size(space) == 2)
-            & parse_int32(_get(space, 0)).isNotNull()
-            & parse_int32(_get(space, 1)).isNotNull(),
-        )
-        .when(kind == "numbers", parse_int32(line).isNotNull())
-        .when(
-            kind == "products",
-            (F.size(prod) >= 3) & parse_int32(_get(prod, 2)).isNotNull(),
-        )
-        .when(
-            kind == "students",
-            (F.size(comma) >= 3)
-            & parse_int32(_get(comma, 0)).isNotNull()
-            & parse_int32(_get(comma, 2)).isNotNull(),
-        )
-        .otherwise(F.lit(False))
-    )
-    return lines.select(
-        "line_id",
-        kind.alias("kind"),
-        "file_name",
-        "line_no",
-        "line",
-        F.coalesce(ok, F.lit(False)).alias("valid"),
-    )
+    ok = F.lit(False)
+    for name, layout in reversed(LAYOUTS.items()):
+        ok = F.when(kind == name, layout.typed()[1]).otherwise(ok)
+    return lines.select("line_id", kind.alias("kind"), "file_name", "line_no", "line",
+                        ok.alias("valid"))
