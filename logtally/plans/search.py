@@ -28,7 +28,7 @@ from logtally.operators.ranking import (
     with_group_total,
 )
 from logtally.operators.sketches import approx_distinct_by_key, heavy_hitters_by_key
-from logtally.runtime import fresh_dir
+from logtally.runtime import fresh_database, fresh_dir
 from logtally.sinks.files import replace_partitions
 from logtally.sources.tables import read_table
 
@@ -437,42 +437,50 @@ def run_search_log_daily_partitions(spark: SparkSession, root: str) -> DataFrame
     return read_daily_partitions(spark, path)
 
 
-REPORT_TABLE_SCHEMA = "keyword STRING, uv BIGINT, total_uv BIGINT, log_date STRING"
+REPORT_TABLE_DDL = "keyword STRING, uv BIGINT, total_uv BIGINT, log_date STRING"
+DAY_ROWS_VIEW = "report_day_rows"
+
+
+def create_report_table(spark: SparkSession, table: str) -> None:
+    """Create the daily top-keyword report table, partitioned by day, if absent."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({REPORT_TABLE_DDL}) "
+        "USING parquet PARTITIONED BY (log_date)"
+    )
 
 
 def refresh_report_day(
-    log: DataFrame, report_path: str, day: str,
+    spark: SparkSession, log: DataFrame, table: str, day: str,
     allowed: Mapping[str, Iterable[str]] = DEFAULT_ALLOWED, n: int = 3,
 ) -> None:
     """Compute the daily top-keyword report of ``day`` and replace that day's
-    rows in the report table; the other days stay untouched.
+    rows in ``table``; the other days stay untouched.
 
-    The day filter reaches the Parquet scan, so one run reads only the row
-    groups that can hold that day.
+    The day's partition is overwritten statically, so a day whose rows all
+    stop passing is emptied rather than left stale, and a rerun never
+    duplicates rows.  The day filter reaches the Parquet scan.
     """
     day_log = log.where(F.col("log_date") == F.lit(day))
     rows = top_keywords(keyword_uv(filter_by_allow_lists(day_log, allowed)), n)
-    replace_partitions(
-        rows.select("keyword", "uv", "total_uv", "log_date"), report_path, ["log_date"]
+    rows.select("keyword", "uv", "total_uv").createOrReplaceTempView(DAY_ROWS_VIEW)
+    spark.sql(
+        f"INSERT OVERWRITE TABLE {table} PARTITION (log_date = :day) "
+        f"SELECT keyword, uv, total_uv FROM {DAY_ROWS_VIEW}",
+        args={"day": day},
     )
 
 
-def read_report(spark: SparkSession, report_path: str) -> DataFrame:
-    """Read the day-partitioned keyword report back."""
-    back = spark.read.schema(REPORT_TABLE_SCHEMA).parquet(report_path)
-    return back.select("log_date", "keyword", "uv", "total_uv")
-
-
 def run_scheduled_daily_top_keywords(spark: SparkSession, root: str) -> DataFrame:
     """One scheduled run per log day, then a rerun of every day."""
     log = search_log(spark, root)
+    table = f"{fresh_database(spark, 'reports')}.daily_top_keywords"
+    create_report_table(spark, table)
     # The schedule: every calendar day present in the log (one row per day).
     days = sorted(r[0] for r in log.select("log_date").distinct().collect())
-    path = fresh_dir(spark, "daily-top-keywords-report")
     for _ in range(2):
         for day in days:
-            refresh_report_day(log, path, day)
-    return read_report(spark, path)
+            refresh_report_day(spark, log, table, day)
+    return spark.table(table).select("log_date", "keyword", "uv", "total_uv")
 
 
 # ------------------------------------------------------ load and data quality

@@ -8,6 +8,7 @@ from logtally.functions.udfs import register_str_count, register_str_len, salted
 from logtally.operators.ranking import with_position
 from logtally.plans import landing, search, text
 from logtally.plans.students import qualify_json
+from logtally.runtime import fresh_database
 from logtally.sources.landing import (
     parse_pairs,
     parse_sales,
@@ -139,3 +140,20 @@ def test_signed_user_ids_count_by_country_but_not_as_buyers(spark):
     assert by_country == sorted([("US", 5.5, 2), (None, 2.25, 1)], key=str)
     buyers = sorted((r.user_id, r.total) for r in landing.daily_top_buyers(sales).collect())
     assert buyers == [(7, 5.5)]
+
+
+def test_scheduled_refresh_empties_a_day_that_loses_its_rows(spark):
+    ddl = ("search_id BIGINT, log_date STRING, user_id BIGINT, keyword STRING, city STRING, "
+           "platform STRING, version STRING")
+    first = spark.createDataFrame([(1, "d1", 1, "k", "beijing", "android", "1.0"),
+                                   (2, "d2", 1, "k", "beijing", "android", "1.0")], ddl)
+    table = f"{fresh_database(spark, 'test_reports')}.report"
+    search.create_report_table(spark, table)
+    for day in ("d1", "d2"):
+        search.refresh_report_day(spark, first, table, day)
+    # The d1 row is corrected so that it no longer passes the allow-lists.
+    second = spark.createDataFrame([(1, "d1", 1, "k", "Beijing", "android", "1.0")], ddl)
+    search.refresh_report_day(spark, second, table, "d1")
+    search.refresh_report_day(spark, second, table, "d1")
+    got = sorted(tuple(r) for r in spark.table(table).select("log_date", "keyword", "uv").collect())
+    assert got == [("d2", "k", 1)]
