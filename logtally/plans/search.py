@@ -13,6 +13,7 @@ state the same results in plain SQL over the tables (used as test oracles).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -462,12 +463,16 @@ def refresh_report_day(
     """
     day_log = log.where(F.col("log_date") == F.lit(day))
     rows = top_keywords(keyword_uv(filter_by_allow_lists(day_log, allowed)), n)
-    rows.select("keyword", "uv", "total_uv").createOrReplaceTempView(DAY_ROWS_VIEW)
-    spark.sql(
-        f"INSERT OVERWRITE TABLE {table} PARTITION (log_date = :day) "
-        f"SELECT keyword, uv, total_uv FROM {DAY_ROWS_VIEW}",
-        args={"day": day},
-    )
+    view = f"{DAY_ROWS_VIEW}_{uuid.uuid4().hex[:12]}"
+    rows.select("keyword", "uv", "total_uv").createOrReplaceTempView(view)
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION (log_date = :day) "
+            f"SELECT keyword, uv, total_uv FROM {view}",
+            args={"day": day},
+        )
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def run_scheduled_daily_top_keywords(spark: SparkSession, root: str) -> DataFrame:
