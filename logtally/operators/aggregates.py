@@ -40,3 +40,26 @@ def sorted_values(column: Column | str, descending: bool = False) -> Column:
 def decimal_total(column: str, name: str) -> Column:
     """Exact decimal sum shown as a double."""
     return F.sum(column).cast("double").alias(name)
+
+
+def expand_runs(runs: Column) -> Column:
+    """Turn a sorted array of ``struct(v, n)`` runs into the array of values,
+    each value repeated ``n`` times."""
+    return F.flatten(F.transform(runs, lambda r: F.array_repeat(r["v"], r["n"].cast("int"))))
+
+
+def sorted_value_lists(
+    df: DataFrame, keys: Sequence[str], column: str, name: str, descending: bool = False
+) -> DataFrame:
+    """Per key, every value of ``column`` (duplicates and nulls kept), sorted.
+
+    Equal values are counted on the map side first, so the shuffle carries
+    one (value, count) pair per distinct value and key: a key holding a
+    third of the rows ships only its distinct values, and the full array is
+    built once, at the end.
+    """
+    runs = df.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("_n"))
+    pairs = F.collect_list(F.struct(F.col(column).alias("v"), F.col("_n").alias("n")))
+    return runs.groupBy(*keys).agg(
+        expand_runs(F.sort_array(pairs, asc=not descending)).alias(name)
+    )

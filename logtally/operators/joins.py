@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.operators.aggregates import expand_runs
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
@@ -61,7 +63,9 @@ def cogroup(
 
     Each list keeps duplicates and nulls, sorted ascending with nulls first;
     a side without the key gives an empty list.  Both sides are tagged and
-    unioned so one shuffle on the key serves both lists.
+    unioned, equal (key, side, value) rows are counted on the map side, and
+    one shuffle on the key gathers only (value, count) runs, which are
+    expanded into the lists at the end.
     """
     tagged = left.select(
         F.col(key).alias("_k"), F.lit(0).alias("_side"), F.col(left_value).alias("_lv"),
@@ -73,13 +77,16 @@ def cogroup(
             F.col(right_value).alias("_rv"),
         )
     )
+    runs = tagged.groupBy("_k", "_side", "_lv", "_rv").agg(F.count(F.lit(1)).alias("_n"))
 
     def side_list(side: int, value: str):
         # collect_list skips the null produced for the other side's rows but
         # keeps a struct holding a null value.
-        picked = F.when(F.col("_side") == side, F.struct(F.col(value).alias("x")))
-        return F.transform(F.sort_array(F.collect_list(picked)), lambda s: s["x"])
+        picked = F.when(
+            F.col("_side") == side, F.struct(F.col(value).alias("v"), F.col("_n").alias("n"))
+        )
+        return expand_runs(F.sort_array(F.collect_list(picked)))
 
-    return tagged.groupBy("_k").agg(
+    return runs.groupBy("_k").agg(
         side_list(0, "_lv").alias(left_name), side_list(1, "_rv").alias(right_name)
     ).withColumnRenamed("_k", key)

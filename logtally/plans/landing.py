@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.operators.aggregates import sorted_values
+from logtally.operators.aggregates import sorted_value_lists
 from logtally.operators.joins import cogroup
 from logtally.operators.ranking import rank_groups_by_total, top_rows_per_group, with_position
 from logtally.operators.sketches import approx_quantiles_by_key
@@ -301,7 +301,7 @@ def run_class_top3_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def run_class_score_lists(spark: SparkSession, root: str) -> DataFrame:
     """Per class, all its valid scores in ascending order."""
-    return scores(spark, root).groupBy("class").agg(sorted_values("score").alias("scores"))
+    return sorted_value_lists(scores(spark, root), ["class"], "score", "scores")
 
 
 def run_class_score_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from logtally.functions.records import row_to_map
-from logtally.operators.aggregates import sorted_values
+from logtally.operators.aggregates import sorted_value_lists, sorted_values
 from logtally.operators.filters import filter_by_allow_lists, filter_in
 from logtally.operators.joins import cogroup, join_on, semi_join_distinct
 from logtally.operators.ranking import rank_groups_by_total, top_rows_per_group, with_position
@@ -144,3 +144,12 @@ def test_row_to_map(spark):
     df = spark.createDataFrame([("leo", 17), ("tom", None)], "name STRING, age INT")
     got = [r.m for r in df.select(row_to_map("name", "age").alias("m")).collect()]
     assert got == [{"name": "leo", "age": "17"}, {"name": "tom", "age": None}]
+
+
+def test_sorted_value_lists_from_counted_runs(spark):
+    rows = [("hot", 5)] * 300 + [("hot", None)] * 2 + [("hot", 1)] * 3 + [("cold", 7)]
+    df = spark.createDataFrame(rows, "k STRING, v INT").repartition(5)
+    up = {r.k: r.vs for r in sorted_value_lists(df, ["k"], "v", "vs").collect()}
+    assert up == {"hot": [None, None, 1, 1, 1] + [5] * 300, "cold": [7]}
+    down = {r.k: r.vs for r in sorted_value_lists(df, ["k"], "v", "vs", True).collect()}
+    assert down["hot"] == [5] * 300 + [1, 1, 1, None, None]
