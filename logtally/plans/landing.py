@@ -19,6 +19,7 @@ from logtally.operators.joins import cogroup
 from logtally.operators.ranking import rank_groups_by_total, top_rows_per_group, with_position
 from logtally.operators.sketches import approx_quantiles_by_key
 from logtally.runtime import fresh_database, fresh_dir
+from logtally.sinks.catalog import append_into, recreate_table
 from logtally.sinks.files import (
     replace_partitions,
     write_if_absent,
@@ -459,9 +460,8 @@ STUDENT_TABLE_DDL = "id INT, name STRING, age INT"
 def load_students_into_table(spark: SparkSession, lines: DataFrame, table: str) -> None:
     """Recreate ``table`` empty, then append the student lines read with
     text-table rules."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({STUDENT_TABLE_DDL}) USING parquet")
-    parse_students_lenient(lines).write.insertInto(table)
+    recreate_table(spark, table, STUDENT_TABLE_DDL)
+    append_into(parse_students_lenient(lines), table)
 
 
 def run_load_students_into_table(spark: SparkSession, root: str) -> DataFrame:

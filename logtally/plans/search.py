@@ -30,6 +30,7 @@ from logtally.operators.ranking import (
 )
 from logtally.operators.sketches import approx_distinct_by_key, heavy_hitters_by_key
 from logtally.runtime import fresh_database, fresh_dir
+from logtally.sinks.catalog import create_table
 from logtally.sinks.files import replace_partitions
 from logtally.sources.tables import read_table
 
@@ -444,10 +445,7 @@ DAY_ROWS_VIEW = "report_day_rows"
 
 def create_report_table(spark: SparkSession, table: str) -> None:
     """Create the daily top-keyword report table, partitioned by day, if absent."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({REPORT_TABLE_DDL}) "
-        "USING parquet PARTITIONED BY (log_date)"
-    )
+    create_table(spark, table, REPORT_TABLE_DDL, partitioned_by="log_date")
 
 
 def refresh_report_day(

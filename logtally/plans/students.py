@@ -19,6 +19,7 @@ from logtally.functions.udfs import register_str_count, register_str_len, salted
 from logtally.operators.aggregates import count_by_key
 from logtally.operators.joins import cogroup
 from logtally.runtime import fresh_database, fresh_dir
+from logtally.sinks.catalog import append_into, recreate_table, save_as_table
 from logtally.sinks.files import write_append, write_new, write_overwrite, write_quarantine
 from logtally.sources.jsonlines import corrupt_lines, name_age, name_score, people
 from logtally.sources.tables import SCHEMAS, read_table
@@ -154,12 +155,6 @@ def run_student_name_count(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ catalog tables
 
 
-def recreate_table(spark: SparkSession, table: str, ddl: str) -> None:
-    """Drop ``table`` if present, then create it empty."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet")
-
-
 QUALIFY_CATALOG_SQL = """
 SELECT i.name, i.age, s.score
 FROM {db}.student_infos i JOIN {db}.student_scores s ON i.name = s.name
@@ -175,10 +170,10 @@ def qualify_catalog(
     scores at or above ``threshold`` and replace ``db.good_student_infos``."""
     recreate_table(spark, f"{db}.student_infos", SCHEMAS["student_infos"])
     recreate_table(spark, f"{db}.student_scores", "name STRING, score INT")
-    infos.select("name", "age").write.insertInto(f"{db}.student_infos")
-    scores.select("name", "score").write.insertInto(f"{db}.student_scores")
+    append_into(infos.select("name", "age"), f"{db}.student_infos")
+    append_into(scores.select("name", "score"), f"{db}.student_scores")
     good = spark.sql(QUALIFY_CATALOG_SQL.format(db=db, threshold=int(threshold)))
-    good.write.mode("overwrite").saveAsTable(f"{db}.good_student_infos")
+    save_as_table(good, f"{db}.good_student_infos")
     return spark.table(f"{db}.good_student_infos")
 
 
