@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException
 
-from logtally.runtime import fresh_dir
+from logtally.runtime import fresh_database, fresh_dir
+from logtally.sinks.catalog import append_into, recreate_table, save_as_table
 from logtally.sinks.files import (
     replace_partitions,
     write_append,
@@ -61,3 +62,17 @@ def test_upsert_replaces_keys_and_is_idempotent(spark):
         upsert_partitions(second, path, ["day", "k"], "day", fresh_dir(spark, "stage"))
     got = sorted(tuple(r) for r in spark.read.schema(ddl).parquet(path).collect())
     assert got == [("a", 5, "d1"), ("b", 1, "d1"), ("c", 1, "d2"), ("z", 2, "d2")]
+
+
+def test_catalog_table_helpers(spark):
+    db = fresh_database(spark, "test_sinks")
+    rows = spark.createDataFrame([("leo", 17)], "name STRING, age INT")
+    for _ in range(2):
+        recreate_table(spark, f"{db}.t", "name STRING, age INT")
+        append_into(rows, f"{db}.t")
+    assert [tuple(r) for r in spark.table(f"{db}.t").collect()] == [("leo", 17)]
+    append_into(rows, f"{db}.t")
+    assert spark.table(f"{db}.t").count() == 2
+    for _ in range(2):
+        save_as_table(rows.selectExpr("name", "age + 1 AS age"), f"{db}.result")
+    assert [tuple(r) for r in spark.table(f"{db}.result").collect()] == [("leo", 18)]
