@@ -19,7 +19,14 @@ from logtally.functions.udfs import register_str_count, register_str_len, salted
 from logtally.operators.aggregates import count_by_key
 from logtally.operators.joins import cogroup
 from logtally.runtime import fresh_database, fresh_dir
-from logtally.sinks.catalog import append_into, recreate_table, save_as_table
+from logtally.operators.ranking import top_rows_per_group
+from logtally.sinks.catalog import (
+    append_into,
+    create_table,
+    recreate_table,
+    save_as_table,
+    upsert_table,
+)
 from logtally.sinks.files import write_append, write_new, write_overwrite, write_quarantine
 from logtally.sources.jsonlines import corrupt_lines, name_age, name_score, people
 from logtally.sources.tables import SCHEMAS, read_table
@@ -186,6 +193,40 @@ def run_qualify_students_catalog(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+# ------------------------------------------------------------- keyed upsert
+
+UPSERT_TARGET_DDL = "name STRING, age INT, score INT"
+
+
+def best_qualified_per_name(
+    infos: DataFrame, scores: DataFrame, threshold: int = PASS_MARK
+) -> DataFrame:
+    """Detail and score pairs with a score above ``threshold`` (exclusive),
+    one per name: the highest score, then the smallest age, null age last."""
+    passing = scores.where(F.col("score") > threshold).select("name", "score")
+    pairs = infos.select("name", "age").join(passing, "name")
+    best = top_rows_per_group(
+        pairs, ["name"], [F.col("score").desc(), F.col("age").asc_nulls_last()], 1
+    )
+    return best.select("name", "age", "score")
+
+
+def qualify_students_upsert(
+    spark: SparkSession, infos_table: str, scores_table: str, target: str,
+    threshold: int = PASS_MARK,
+) -> None:
+    """Read details and scores from catalog tables, keep scores above
+    ``threshold`` and upsert one row per name into ``target`` keyed by name.
+
+    Rows of other names in ``target`` stay as they are; a rerun with the
+    same input changes nothing.  Null or repeated names fail the job before
+    anything is written.
+    """
+    best = best_qualified_per_name(spark.table(infos_table), spark.table(scores_table), threshold)
+    create_table(spark, target, UPSERT_TARGET_DDL)
+    upsert_table(spark, best, target, ["name"], staging=f"{target}_staging")
+
+
 # -------------------------------------------------------------- SQL oracles
 
 _OBJ = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"

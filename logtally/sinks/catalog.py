@@ -7,6 +7,7 @@ the jobs put them in a database of their own so runs never collide.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def recreate_table(spark: SparkSession, table: str, ddl: str, partitioned_by: str = "") -> None:
@@ -32,3 +33,48 @@ def append_into(df: DataFrame, table: str) -> None:
 def save_as_table(df: DataFrame, table: str) -> None:
     """Replace ``table`` (created if absent) with the rows of ``df``."""
     df.write.mode("overwrite").saveAsTable(table)
+
+
+class InvalidKeys(ValueError):
+    """Rows to upsert have a null or repeated key."""
+
+
+def check_keys(df: DataFrame, keys: list[str]) -> None:
+    """Fail when a key column is null or a key occurs twice in ``df``.
+
+    One aggregation over the keys; only a single offending key (if any)
+    reaches the driver.
+    """
+    null_key = None
+    for k in keys:
+        term = F.col(k).isNull()
+        null_key = term if null_key is None else null_key | term
+    bad = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where((F.col("_n") > 1) | null_key)
+        .limit(1)
+        .collect()
+    )
+    if bad:
+        raise InvalidKeys(f"null or repeated key in rows to upsert: {bad[0].asDict()}")
+
+
+def upsert_table(
+    spark: SparkSession, updates: DataFrame, table: str, keys: list[str], staging: str
+) -> None:
+    """Insert ``updates`` into ``table``, replacing rows with the same key.
+
+    Keys are checked first (no nulls, no repeats).  The new rows are staged
+    in table ``staging``; the merged content (target rows with other keys
+    plus the staged rows) is staged too, and one ``INSERT OVERWRITE``
+    statement then replaces the target, so a failed run leaves the target as
+    it was and a rerun with the same rows changes nothing.
+    """
+    check_keys(updates, keys)
+    save_as_table(updates, staging)
+    staged = spark.table(staging)
+    kept = spark.table(table).join(staged.select(*keys), keys, "left_anti")
+    merged = kept.unionByName(staged.select(*spark.table(table).columns))
+    save_as_table(merged, f"{staging}_merged")
+    spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT * FROM {staging}_merged")

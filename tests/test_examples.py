@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from logtally.functions.udfs import register_str_count, register_str_len, salted_count_sql
 from logtally.operators.ranking import with_position
 from logtally.plans import landing, search, text
-from logtally.plans.students import qualify_json
+from logtally.plans.students import best_qualified_per_name, qualify_json
 from logtally.runtime import fresh_database
 from logtally.sources.landing import (
     parse_pairs,
@@ -157,3 +157,12 @@ def test_scheduled_refresh_empties_a_day_that_loses_its_rows(spark):
     search.refresh_report_day(spark, second, table, "d1")
     got = sorted(tuple(r) for r in spark.table(table).select("log_date", "keyword", "uv").collect())
     assert got == [("d2", "k", 1)]
+
+
+def test_best_qualified_pair_per_name(spark):
+    infos = spark.createDataFrame([("leo", 18), ("leo", None), ("leo", 16), ("amy", 20),
+                                   ("bob", 30)], "name STRING, age INT")
+    scores = spark.createDataFrame([("leo", 95), ("leo", 95), ("leo", 90), ("amy", 80),
+                                    ("bob", 81), ("bob", None)], "name STRING, score INT")
+    got = sorted(tuple(r) for r in best_qualified_per_name(infos, scores).collect())
+    assert got == [("bob", 30, 81), ("leo", 16, 95)]

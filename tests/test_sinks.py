@@ -6,7 +6,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from logtally.runtime import fresh_database, fresh_dir
-from logtally.sinks.catalog import append_into, recreate_table, save_as_table
+from logtally.sinks.catalog import (
+    InvalidKeys,
+    append_into,
+    create_table,
+    recreate_table,
+    save_as_table,
+    upsert_table,
+)
 from logtally.sinks.files import (
     replace_partitions,
     write_append,
@@ -76,3 +83,22 @@ def test_catalog_table_helpers(spark):
     for _ in range(2):
         save_as_table(rows.selectExpr("name", "age + 1 AS age"), f"{db}.result")
     assert [tuple(r) for r in spark.table(f"{db}.result").collect()] == [("leo", 18)]
+
+
+def test_keyed_upsert_replaces_same_keys_and_rejects_bad_keys(spark):
+    db = fresh_database(spark, "test_upsert")
+    target = f"{db}.target"
+    create_table(spark, target, "name STRING, age INT, score INT")
+    ddl = "name STRING, age INT, score INT"
+    first = spark.createDataFrame([("leo", 17, 90), ("tom", 20, 85)], ddl)
+    upsert_table(spark, first, target, ["name"], f"{db}.stage1")
+    # Made-up rows: a new name containing a quote and an update of an existing name.
+    second = spark.createDataFrame([("o'x", 19, 81), ("tom", 21, 99)], ddl)
+    for i in range(2):
+        upsert_table(spark, second, target, ["name"], f"{db}.stage2_{i}")
+    got = sorted(tuple(r) for r in spark.table(target).collect())
+    assert got == [("leo", 17, 90), ("o'x", 19, 81), ("tom", 21, 99)]
+    for bad in ([("amy", 1, 90), ("amy", 2, 91)], [(None, 1, 90)]):
+        with pytest.raises(InvalidKeys):
+            upsert_table(spark, spark.createDataFrame(bad, ddl), target, ["name"], f"{db}.s3")
+    assert spark.table(target).count() == 3
