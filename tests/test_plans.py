@@ -40,3 +40,19 @@ def test_landing_kind_filter_reaches_the_scan(spark, sf001):
 def test_word_count_combines_before_the_shuffle(spark, sf001):
     p = formatted(text.run_word_count(spark, sf001))
     assert p.count("HashAggregate") >= 2 and "partial_count" in p
+
+
+def test_cogroup_counts_runs_before_the_shuffle(spark, sf001):
+    p = formatted(landing.run_user_sales_visits_cogroup(spark, sf001))
+    tree = p.split("\n\n")[0]
+    # A partial aggregate sits directly under the first exchange above the scans.
+    assert tree.count("Exchange") == 2
+    assert "partial_count" in p
+
+
+def test_global_positions_stay_in_the_jvm(spark, sf001):
+    df = text.run_sorted_word_count(spark, sf001)
+    p = formatted(df)
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"):
+        assert python_node not in p
+    assert "BroadcastExchange" in p
