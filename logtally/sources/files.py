@@ -41,7 +41,8 @@ def scan_delimited(
     Lines are split the way Java's ``String.split`` does it (trailing empty
     fields dropped); there is no header and no quoting, and fields beyond
     the schema are ignored.  With ``strict`` a short line or a field that
-    does not cast fails the job; otherwise both give null.
+    does not cast fails the job (under ANSI mode, Spark's default); otherwise
+    both give null.
     """
     struct = _schema(spark, schema)
     fields = java_split(F.col("value"), sep)
