@@ -129,3 +129,27 @@ def test_job_matches_sql_odd(spark, odd, duck_odd, name):
 def test_scheduled_report_equals_daily_report(spark, odd, duck_odd):
     got = as_bag(search.run_scheduled_daily_top_keywords(spark, odd).collect())
     assert got == as_bag(duck_odd.sql(search.DAILY_TOP_KEYWORDS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_approximate_jobs_within_their_bounds(spark, sf001, odd, duck_sf001, duck_odd, which):
+    root, duck = (sf001, duck_sf001) if which == "sf001" else (odd, duck_odd)
+    exact_uv = dict(duck.sql(search.APPROX_DAILY_UV_SQL).fetchall())
+    got_uv = {r.log_date: r.approx_uv for r in search.run_approx_daily_uv(spark, root).collect()}
+    assert set(got_uv) == set(exact_uv)
+    assert all(abs(got_uv[d] - exact_uv[d]) <= 0.05 * exact_uv[d] for d in exact_uv)
+
+    counts = duck.sql("""
+        WITH c AS (SELECT log_date, keyword, count(*) AS n FROM search_log
+                   WHERE keyword IS NOT NULL GROUP BY 1, 2),
+             t AS (SELECT log_date, sum(n) AS total FROM c GROUP BY 1)
+        SELECT c.log_date, c.keyword, c.n, c.n / t.total FROM c JOIN t USING (log_date)
+    """).fetchall()
+    share = {(d, k): (n, s) for d, k, n, s in counts}
+    must = {(d, k) for d, k, _ in duck.sql(search.APPROX_KEYWORD_HEAVY_HITTERS_SQL).fetchall()}
+    got = {(r.log_date, r.keyword): r.approx_count
+           for r in search.run_approx_keyword_heavy_hitters(spark, root).collect()}
+    assert must <= set(got)
+    for key, estimate in got.items():
+        n, s = share[key]
+        assert s >= 0.005 and abs(estimate - n) <= 0.1 * n
