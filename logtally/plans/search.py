@@ -600,3 +600,43 @@ WITH f AS (SELECT user_id, min(log_date) AS log_date FROM search_log
            WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT log_date, count(*) AS new_users FROM f GROUP BY log_date
 """
+
+
+def weekly_keyword_trend(log: DataFrame) -> DataFrame:
+    """Distinct searching users per week (starting Monday) and keyword, with
+    the week before and the change; a keyword absent the week before counts
+    from zero.
+
+    The previous week comes from a join on (keyword, week - 7 days), not a
+    window, so no task holds every week of a keyword and gaps stay gaps.
+    """
+    week = F.date_trunc("week", F.to_date("log_date")).cast("date")
+    rows = log.where(F.col("keyword").isNotNull()).select(
+        week.alias("week_start"), "keyword", "user_id"
+    )
+    uv = distinct_count_by_key(rows, ["week_start", "keyword"], "user_id", "uv")
+    before = uv.select(
+        F.date_add("week_start", 7).alias("week_start"), "keyword", F.col("uv").alias("prev_uv")
+    )
+    joined = uv.join(before, ["week_start", "keyword"], "left")
+    prev = F.coalesce(F.col("prev_uv"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "week_start", "keyword", "uv", prev.alias("prev_uv"), (F.col("uv") - prev).alias("change")
+    )
+
+
+def run_weekly_keyword_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users per week and keyword, with the change from the week before."""
+    return weekly_keyword_trend(search_log(spark, root).select("log_date", "keyword", "user_id"))
+
+
+WEEKLY_KEYWORD_TREND_SQL = """
+WITH uv AS (
+  SELECT CAST(date_trunc('week', CAST(log_date AS DATE)) AS DATE) AS week_start, keyword,
+         count(DISTINCT user_id) AS uv
+  FROM search_log WHERE keyword IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.week_start, a.keyword, a.uv, coalesce(b.uv, 0) AS prev_uv,
+       a.uv - coalesce(b.uv, 0) AS change
+FROM uv a LEFT JOIN uv b ON b.keyword = a.keyword AND b.week_start = a.week_start - INTERVAL 7 DAY
+"""
