@@ -12,6 +12,7 @@ Subpackages:
 * ``plans`` - the end-to-end jobs, each a function of ``(spark, root)`` where
   ``root`` is the folder holding the input tables.
 * ``streaming`` - Structured Streaming versions of the daily reports.
+* ``cli`` - runs any batch job from the command line and writes its result.
 """
 
-__all__ = ["functions", "operators", "plans", "sinks", "sources", "streaming"]
+__all__ = ["cli", "functions", "operators", "plans", "sinks", "sources", "streaming"]
