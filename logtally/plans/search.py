@@ -514,33 +514,43 @@ SELECT log_date, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_searches,
 FROM s GROUP BY 1, 2
 """
 
-# Characters trimmed before keywords are compared: space, tab, ideographic space.
+# Characters trimmed before values are compared: space, tab, ideographic space.
 KEYWORD_TRIM = "[ \\t\\u3000]"
 
 
-def normalised_keyword(keyword):
-    """Keyword lower-cased with surrounding spaces (U+3000 included) removed."""
+def normalised_text(keyword):
+    """Text lower-cased with surrounding spaces (U+3000 included) removed."""
     return F.lower(F.regexp_replace(keyword, f"^{KEYWORD_TRIM}+|{KEYWORD_TRIM}+$", ""))
 
 
-def keyword_case_variants(log: DataFrame) -> DataFrame:
-    """Keywords written in more than one way (case, surrounding spaces).
+def written_variants(log: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` written in more than one way (case, surrounding spaces).
 
-    One row per normalised keyword with at least two distinct raw forms:
-    the sorted raw forms and the number of delivered rows using any of them.
+    One row per normalised value with at least two distinct raw forms: the
+    sorted raw forms and the number of delivered rows using any of them.
     Rows are first counted per raw form, so only distinct forms are gathered.
     """
-    forms = log.where(F.col("keyword").isNotNull()).groupBy(
-        normalised_keyword(F.col("keyword")).alias("normalised"), "keyword"
+    forms = log.where(F.col(column).isNotNull()).groupBy(
+        normalised_text(F.col(column)).alias("normalised"), column
     ).agg(F.count(F.lit(1)).alias("_n"))
     grouped = forms.groupBy("normalised").agg(
-        F.sort_array(F.collect_list("keyword")).alias("variants"),
+        F.sort_array(F.collect_list(column)).alias("variants"),
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("_forms"),
     )
     return grouped.where(F.col("_forms") > 1).drop("_forms")
 
 
+def keyword_case_variants(log: DataFrame) -> DataFrame:
+    """Keywords written in more than one way, with their forms and row count."""
+    return written_variants(log, "keyword")
+
+
+def run_city_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """City values written in more than one way, with their forms and row count."""
+    return written_variants(search_log(spark, root).select("city"), "city")
+
+
 def run_keyword_case_variants(spark: SparkSession, root: str) -> DataFrame:
     """Keywords written in more than one way, with their raw forms and row count."""
     return keyword_case_variants(search_log(spark, root))
@@ -640,3 +650,13 @@ SELECT a.week_start, a.keyword, a.uv, coalesce(b.uv, 0) AS prev_uv,
        a.uv - coalesce(b.uv, 0) AS change
 FROM uv a LEFT JOIN uv b ON b.keyword = a.keyword AND b.week_start = a.week_start - INTERVAL 7 DAY
 """
+
+CITY_NAME_VARIANTS_SQL = """
+WITH f AS (
+  SELECT lower(regexp_replace(city, '^[ \\t\\x{3000}]+|[ \\t\\x{3000}]+$', '', 'g'))
+           AS normalised, city, count(*) AS n
+  FROM search_log WHERE city IS NOT NULL GROUP BY 1, 2
+)
+SELECT normalised, list(city ORDER BY city) AS variants, CAST(sum(n) AS BIGINT) AS n_rows
+FROM f GROUP BY normalised HAVING count(*) > 1
+"""

@@ -31,6 +31,7 @@ JOBS = {
         search.run_search_log_daily_partitions, search.SEARCH_DEDUP_SQL),
     "hourly_search_volume": (search.run_hourly_search_volume, search.HOURLY_SEARCH_VOLUME_SQL),
     "keyword_case_variants": (search.run_keyword_case_variants, search.KEYWORD_CASE_VARIANTS_SQL),
+    "city_name_variants": (search.run_city_name_variants, search.CITY_NAME_VARIANTS_SQL),
     "searches_per_platform_version": (
         search.run_searches_per_platform_version, search.SEARCHES_PER_PLATFORM_VERSION_SQL),
     "daily_new_searchers": (search.run_daily_new_searchers, search.DAILY_NEW_SEARCHERS_SQL),
