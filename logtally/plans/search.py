@@ -518,9 +518,9 @@ FROM s GROUP BY 1, 2
 KEYWORD_TRIM = "[ \\t\\u3000]"
 
 
-def normalised_text(keyword):
+def normalised_text(value):
     """Text lower-cased with surrounding spaces (U+3000 included) removed."""
-    return F.lower(F.regexp_replace(keyword, f"^{KEYWORD_TRIM}+|{KEYWORD_TRIM}+$", ""))
+    return F.lower(F.regexp_replace(value, f"^{KEYWORD_TRIM}+|{KEYWORD_TRIM}+$", ""))
 
 
 def written_variants(log: DataFrame, column: str) -> DataFrame:
