@@ -515,12 +515,12 @@ FROM s GROUP BY 1, 2
 """
 
 # Characters trimmed before values are compared: space, tab, ideographic space.
-KEYWORD_TRIM = "[ \\t\\u3000]"
+TRIM_CHARS = "[ \\t\\u3000]"
 
 
 def normalised_text(value):
     """Text lower-cased with surrounding spaces (U+3000 included) removed."""
-    return F.lower(F.regexp_replace(value, f"^{KEYWORD_TRIM}+|{KEYWORD_TRIM}+$", ""))
+    return F.lower(F.regexp_replace(value, f"^{TRIM_CHARS}+|{TRIM_CHARS}+$", ""))
 
 
 def written_variants(log: DataFrame, column: str) -> DataFrame:
