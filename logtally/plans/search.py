@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.dates import report_day
@@ -660,3 +660,32 @@ WITH f AS (
 SELECT normalised, list(city ORDER BY city) AS variants, CAST(sum(n) AS BIGINT) AS n_rows
 FROM f GROUP BY normalised HAVING count(*) > 1
 """
+
+
+def keyword_first_seen(log: DataFrame) -> DataFrame:
+    """Per keyword, the first day it was searched and its distinct users that day.
+
+    Built on the per-day keyword counts, which hold at most one row per day
+    for a keyword, so the window over a keyword's days stays small however
+    often the keyword is searched.
+    """
+    uv = keyword_uv(log)
+    first = F.min("log_date").over(Window.partitionBy("keyword"))
+    return uv.withColumn("_first", first).where(F.col("log_date") == F.col("_first")).select(
+        "keyword", F.col("log_date").alias("first_day"), F.col("uv").alias("first_day_uv")
+    )
+
+
+def run_keyword_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """First day each keyword was searched, with its distinct users that day."""
+    return keyword_first_seen(search_log(spark, root).select("log_date", "keyword", "user_id"))
+
+
+KEYWORD_FIRST_SEEN_SQL = """
+WITH uv AS (
+  SELECT log_date, keyword, count(DISTINCT user_id) AS uv
+  FROM search_log WHERE keyword IS NOT NULL GROUP BY log_date, keyword
+)
+SELECT keyword, log_date AS first_day, uv AS first_day_uv FROM uv
+WHERE log_date = (SELECT min(u.log_date) FROM uv u WHERE u.keyword = uv.keyword)
+"""
