@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from logtally.functions.dates import report_day
 from logtally.operators.aggregates import count_by_key, distinct_count_by_key
 from logtally.operators.filters import filter_by_allow_lists, filter_in
-from logtally.operators.joins import semi_join_distinct
+from logtally.operators.joins import join_on, semi_join_distinct
 from logtally.operators.ranking import (
     rank_groups_by_total,
     top_rows_per_group,
@@ -689,3 +689,39 @@ WITH uv AS (
 SELECT keyword, log_date AS first_day, uv AS first_day_uv FROM uv
 WHERE log_date = (SELECT min(u.log_date) FROM uv u WHERE u.keyword = uv.keyword)
 """
+
+
+def version_adoption(log: DataFrame) -> DataFrame:
+    """Per day, platform and client version (as written, null included): the
+    distinct searching users on that version and their share of the
+    platform's distinct users that day.  A user on two versions counts for
+    both, so shares of a platform can add up to more than one."""
+    rows = log.select("log_date", "platform", "version", "user_id")
+    per_version = distinct_count_by_key(
+        rows, ["log_date", "platform", "version"], "user_id", "n_users"
+    )
+    per_platform = distinct_count_by_key(
+        rows, ["log_date", "platform"], "user_id", "_platform_users"
+    )
+    joined = join_on(per_version, per_platform, ["log_date", "platform"], null_safe=True)
+    share = F.when(F.col("_platform_users") > 0, F.col("n_users") / F.col("_platform_users"))
+    return joined.select("log_date", "platform", "version", "n_users", share.alias("share"))
+
+
+def run_version_adoption(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each client version among a platform's searching users, per day."""
+    return version_adoption(search_log(spark, root))
+
+
+VERSION_ADOPTION_SQL = """
+WITH v AS (
+  SELECT log_date, platform, version, count(DISTINCT user_id) AS n_users
+  FROM search_log GROUP BY 1, 2, 3
+), p AS (
+  SELECT log_date, platform, count(DISTINCT user_id) AS platform_users
+  FROM search_log GROUP BY 1, 2
+)
+SELECT v.log_date, v.platform, v.version, v.n_users,
+       CASE WHEN p.platform_users > 0 THEN v.n_users / p.platform_users END AS share
+FROM v JOIN p ON v.log_date = p.log_date AND v.platform IS NOT DISTINCT FROM p.platform
+"""

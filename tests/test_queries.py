@@ -37,6 +37,7 @@ JOBS = {
     "daily_new_searchers": (search.run_daily_new_searchers, search.DAILY_NEW_SEARCHERS_SQL),
     "weekly_keyword_trend": (search.run_weekly_keyword_trend, search.WEEKLY_KEYWORD_TREND_SQL),
     "keyword_first_seen": (search.run_keyword_first_seen, search.KEYWORD_FIRST_SEEN_SQL),
+    "version_adoption": (search.run_version_adoption, search.VERSION_ADOPTION_SQL),
     "category_revenue_ranking": (
         landing.run_category_revenue_ranking, landing.CATEGORY_REVENUE_RANKING_SQL),
     "word_count": (text.run_word_count, text.WORD_COUNT_SQL),
