@@ -14,7 +14,7 @@ state the same results in plain SQL over the tables (used as test oracles).
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -219,13 +219,14 @@ FROM search_log GROUP BY search_id
 LATE_AFTER_MICROS = 3_600_000_000  # a search is late when it arrives over an hour after it happened
 
 
-def late_arrival_report(log: DataFrame) -> DataFrame:
-    """Per day: searches, late searches and the longest delay in whole seconds."""
+def late_arrival_report(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per day (and the ``by`` columns): searches, late searches and the
+    longest delay in whole seconds, one search per ``search_id``."""
     delay = F.timestamp_diff("MICROSECOND", F.col("logged_at"), F.col("received_at"))
     searches = dedup_searches(
-        log.select("search_id", "log_date", delay.alias("delay"))
+        log.select("search_id", "log_date", *by, delay.alias("delay"))
     )
-    return searches.groupBy("log_date").agg(
+    return searches.groupBy("log_date", *by).agg(
         F.count(F.lit(1)).alias("n_searches"),
         F.count(F.when(F.col("delay") > LATE_AFTER_MICROS, 1)).alias("n_late"),
         # Truncating integer division drops the fraction of a second.
@@ -238,6 +239,23 @@ def run_late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return late_arrival_report(search_log(spark, root))
 
 
+def run_late_arrival_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Per log day and platform: searches, late searches and longest delay."""
+    return late_arrival_report(search_log(spark, root), by=["platform"])
+
+
+LATE_ARRIVAL_BY_PLATFORM_SQL = """
+WITH s AS (
+  SELECT search_id, any_value(log_date) AS log_date, any_value(platform) AS platform,
+         any_value(epoch_us(received_at) - epoch_us(logged_at)) AS delay
+  FROM search_log GROUP BY search_id
+)
+SELECT log_date, platform, count(*) AS n_searches,
+       count(*) FILTER (WHERE delay > 3600000000) AS n_late,
+       CAST(trunc(max(delay) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM s GROUP BY log_date, platform
+"""
+
 LATE_ARRIVAL_REPORT_SQL = """
 WITH s AS (
   SELECT search_id, any_value(log_date) AS log_date,

@@ -38,6 +38,8 @@ JOBS = {
     "weekly_keyword_trend": (search.run_weekly_keyword_trend, search.WEEKLY_KEYWORD_TREND_SQL),
     "keyword_first_seen": (search.run_keyword_first_seen, search.KEYWORD_FIRST_SEEN_SQL),
     "version_adoption": (search.run_version_adoption, search.VERSION_ADOPTION_SQL),
+    "late_arrival_by_platform": (
+        search.run_late_arrival_by_platform, search.LATE_ARRIVAL_BY_PLATFORM_SQL),
     "category_revenue_ranking": (
         landing.run_category_revenue_ranking, landing.CATEGORY_REVENUE_RANKING_SQL),
     "word_count": (text.run_word_count, text.WORD_COUNT_SQL),
