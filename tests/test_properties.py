@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logtally.functions.text import java_split, utf16_length
+from logtally.operators.joins import cogroup
 from logtally.plans import landing, text
 from logtally.sources.landing import parse_visits, valid_rows
 
@@ -68,3 +69,26 @@ def test_visitors_obey_uv_at_most_pv(spark, visits):
             expected[d] = (pv + 1, users | {int(u)})
     assert got == {d: (pv, len(users)) for d, (pv, users) in expected.items()}
     assert all(1 <= uv <= pv for pv, uv in got.values())
+
+
+KEYS = st.sampled_from([None, 1, 2, 3])
+VALS = st.sampled_from([None, -1, 0, 5, 5, 9])
+
+
+def _sorted_nulls_first(values):
+    return sorted(values, key=lambda v: (v is not None, v if v is not None else 0))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(KEYS, VALS), max_size=40), st.lists(st.tuples(KEYS, VALS), max_size=40))
+def test_cogroup_matches_the_model(spark, left_rows, right_rows):
+    left = spark.createDataFrame(left_rows, "k INT, a INT")
+    right = spark.createDataFrame(right_rows, "k INT, b INT")
+    got = {r.k: (r.la, r.lb) for r in cogroup(left, right, "k", "a", "b", "la", "lb").collect()}
+    keys = {k for k, _ in left_rows} | {k for k, _ in right_rows}
+    expected = {
+        k: (_sorted_nulls_first([v for kk, v in left_rows if kk == k]),
+            _sorted_nulls_first([v for kk, v in right_rows if kk == k]))
+        for k in keys
+    }
+    assert got == expected
