@@ -122,3 +122,19 @@ def test_search_dedup_with_allowed_lateness(spark):
     jobs.start_search_dedup(spark, f"{src}/arrival-*", out, ck,
                             allowed_lateness="1 day").awaitTermination()
     assert sorted(r.search_id for r in jobs.read_searches(spark, out).collect()) == [1, 2, 3]
+
+
+def test_sales_stream_with_allowed_lateness(spark):
+    src, out, ck = fresh_dir(spark, "t-src"), fresh_dir(spark, "t-out"), fresh_dir(spark, "t-ck")
+    ddl = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
+    arrivals = [["2025-10-01,1.50,7", "2025-10-01,2.50,8"], ["2025-10-05,4.00,7"],
+                ["2025-10-01,9.99,9", "2025-10-05,1.00,8", "bad"]]
+    for i, texts in enumerate(arrivals):
+        rows = [(i * 100 + j, f"sales/p/b-{i}.csv", j + 1, t) for j, t in enumerate(texts)]
+        spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(f"{src}/arrival-{i:03d}")
+        for q in jobs.start_daily_sales(spark, f"{src}/arrival-*", out, ck,
+                                        allowed_lateness="2 days"):
+            q.awaitTermination()
+    got = sorted(tuple(r) for r in jobs.read_daily_sales(spark, out).collect())
+    # The last 2025-10-01 sale arrives after the watermark passed that day.
+    assert got == [("2025-10-01", 4.0, 2.0), ("2025-10-05", 5.0, 2.5)]
