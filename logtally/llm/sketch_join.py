@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.bounds import small_or_shuffled
@@ -34,10 +34,10 @@ from logtally.llm.words import (
     split_words,
     text_bytes,
 )
-from logtally.runtime import ensure_checkpoint_dir, fresh_dir
+from logtally.runtime import ensure_checkpoint_dir
 from logtally.sources.tables import read_table
 
-BAND_RATIO = 1.25
+BAND_RATIO = 1.5
 SAMPLE_DOCS = 5_000
 BLOCK_DOCS = 1_500
 BLOCK_SHINGLES = 2_000_000
@@ -126,30 +126,43 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(found.column("shingle").to_numpy().view(np.uint64))
 
 
-def sketches(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each document the size of its set, a checksum of the set and its cell keys."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
+def checksums(docs: DataFrame, size: int) -> DataFrame:
+    """For each document the size of its set and a checksum of the set."""
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), size))
-            tops = band_tops(max(map(len, sets)) * 100 // percent + 1)
-            keys = [cell_keys(s, common.value, tops, percent) if len(s) else s.view(np.int64) for s in sets]
-            sums = [(int(s.sum()), int(mixed(s).sum())) for s in sets]
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"),
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
-                "same": pa.array((f"{a:x}-{b:x}" for a, b in sums), pa.string()),
-                "cells": pa.ListArray.from_arrays(
-                    pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), np.concatenate(keys)
-                ),
+                "same": pa.array((f"{s.sum():x}-{mixed(s).sum():x}" for s in sets), pa.string()),
             })
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id bigint, n_shingles bigint, same string, cells array<bigint>"
+        read, "doc_id bigint, n_shingles bigint, same string"
     )
 
 
+def sketch_cells(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The cell keys of each document's sketch, a row each."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            sets = list(shingle_sets(batch.column("text"), size))
+            tops = band_tops(max(map(len, sets)) * 100 // percent + 1)
+            keys = [cell_keys(s, common.value, tops, percent) for s in sets if len(s)]
+            sizes = iter(map(len, keys))
+            counts = [next(sizes) if len(s) else 0 for s in sets]
+            ids = batch.column("doc_id").to_numpy()
+            yield pa.record_batch({
+                "doc_id": np.repeat(ids, counts),
+                "cell": np.concatenate([np.empty(0, np.int64), *keys]),
+            })
+
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, cell bigint")
+
+
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The smallest id that each set reaches by links of at least ``percent`` similarity.
 
@@ -225,18 +238,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    path = fresh_dir(spark, "sketches")
-    sketches(docs.where("doc_id IS NOT NULL"), size, percent).write.parquet(path)
-    all_docs = spark.read.parquet(path)
+    docs = docs.where("doc_id IS NOT NULL")
+    all_docs = checksums(docs, size).checkpoint()
     some = all_docs.where("n_shingles > 0")
-    classes = some.groupBy("n_shingles", "same").agg(F.min("doc_id").alias("leader"))
+    classes = some.groupBy("n_shingles", "same").agg(F.min("doc_id").alias("leader")).checkpoint()
+    copies = some.join(classes, ["n_shingles", "same"]).where("doc_id > leader").select("doc_id")
+    distinct = docs.select("doc_id", "text").join(small_or_shuffled(copies), "doc_id", "left_anti")
 
-    leaders = some.join(classes.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
-    cells = leaders.select("doc_id", F.explode("cells").alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = shared.where("low < high").select("cell", "low")
-    near = cells.join(shared, "cell").where("doc_id > low")
-    clusters = components(near.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
+    # A document has dozens of cells, so even the cells of a huge group spread over many tasks.
+    lowest = F.min("doc_id").over(Window.partitionBy("cell"))
+    near = sketch_cells(distinct, size, percent).select(F.col("doc_id").alias("a"), lowest.alias("b"))
+    clusters = components(near)
 
     members = read_sets(docs, clusters, size)
     totals = members.groupBy("cluster").agg(
@@ -249,7 +261,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     lowest = classes.join(links, F.col("leader") == F.col("node"), "left").select(
         "n_shingles", "same", F.coalesce("component", "leader").alias("component_id")
     )
-    found = all_docs.drop("cells").join(lowest, ["n_shingles", "same"], "left")
+    found = all_docs.join(lowest, ["n_shingles", "same"], "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
