@@ -20,9 +20,22 @@ def _micros(t: dt.time) -> int:
     return ((t.hour * 60 + t.minute) * 60 + t.second) * 1_000_000 + t.microsecond
 
 
+def _to_micros(time: Column, hours: Column) -> Column:
+    minutes = hours * 60 + F.date_part(F.lit("MINUTE"), time)
+    seconds = F.date_part(F.lit("SECOND"), time)
+    return minutes.cast("bigint") * 60_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
 def time_of_day_micros(ts: Column) -> Column:
     """Microseconds since midnight of a timestamp."""
-    return F.timestamp_diff("MICROSECOND", F.date_trunc("DAY", ts), ts)
+    return _to_micros(ts, F.date_part(F.lit("HOUR"), ts))
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end``, as the zone-less times say."""
+    passed = end - start
+    days = F.date_part(F.lit("DAY"), passed)
+    return _to_micros(passed, days * 24 + F.date_part(F.lit("HOUR"), passed))
 
 
 def report_day(

@@ -12,10 +12,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Follows the line in an array; it is only found there if the line is one whole value.
+END_MARK = "end-of-line-7f3a9c"
+
+
 def json_object(line: Column) -> Column:
-    """The parsed line when it is a JSON object, else null."""
-    v = F.try_parse_json(line)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """The parsed line when it is one JSON object and nothing else, else null.
+
+    The parser stops after a complete value, so the line is parsed inside an
+    array that must go on with a mark right after it.
+    """
+    both = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{END_MARK}"]')))
+    value = F.try_variant_get(both, "$[0]", "variant")
+    whole = F.try_variant_get(both, "$[1]", "string") == END_MARK
+    return F.when(whole & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def _field(obj: Column, key: str) -> Column:
@@ -31,8 +41,11 @@ def json_int(obj: Column, key: str) -> Column:
 
 
 def json_string(obj: Column, key: str) -> Column:
-    """A field as text; null when absent or JSON null."""
-    return F.try_variant_get(obj, f"$.{key}", "string")
+    """A JSON string field; null when absent, null or of another type."""
+    field = _field(obj, key)
+    return F.when(
+        F.schema_of_variant(field) == "STRING", F.try_variant_get(obj, f"$.{key}", "string")
+    )
 
 
 def json_string_array(obj: Column, key: str) -> Column:

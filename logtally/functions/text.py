@@ -26,11 +26,12 @@ def _pattern(sep: str) -> str:
 
 
 def java_split(c: Column | str, sep: str) -> Column:
-    """Split on the literal ``sep`` and drop trailing empty fields."""
+    """Split on the character ``sep`` and drop trailing empty fields."""
+    if len(sep) != 1:
+        raise ValueError("the separator must be one character")
     c = _col(c)
     pat = _pattern(sep)
-    # \z is the absolute end of input; $ would also match before a final newline.
-    trimmed = F.regexp_replace(c, f"(?:{pat})+\\z", "")
+    trimmed = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

@@ -98,3 +98,36 @@ def test_report_day_cut_minute(spark):
         dt.date(2025, 10, 5), dt.date(2025, 10, 4), dt.date(2025, 10, 4),
         dt.date(2025, 10, 5), dt.date(2025, 9, 30),
     ]
+
+
+def test_split_stays_fast_on_long_inner_gaps(spark):
+    import time
+
+    line = "a" + " " * 60_000 + "b"
+    df = spark.createDataFrame([(line,)], "line STRING")
+    start = time.monotonic()
+    assert df.select(F.size(java_split("line", " "))).first()[0] == 60_001
+    assert time.monotonic() - start < 10
+
+
+def test_only_one_whole_object_is_a_record(spark):
+    from logtally.functions.jsonfields import json_object, json_string
+
+    lines = ['{"name":"a"} xyz', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}] x', "[1]", "", "{}", ' {"name":5} ', '{"name":"a"}']
+    df = spark.createDataFrame([(line,) for line in lines], "line STRING")
+    objects = df.select(json_object(F.col("line")).alias("o"))
+    got = objects.select(F.col("o").isNotNull(), json_string(F.col("o"), "name")).collect()
+    assert [tuple(r) for r in got] == [(False, None)] * 6 + [(True, None), (True, None), (True, "a")]
+
+
+def test_distances_ignore_the_session_time_zone(spark):
+    from logtally.functions.dates import micros_between, time_of_day_micros
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+    try:
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2025-10-05 01:30:00' AS a, TIMESTAMP_NTZ'2025-10-06 03:40:00.5' AS b")
+        got = row.select(micros_between(F.col("a"), F.col("b")), time_of_day_micros(F.col("b"))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(got) == (94_200_500_000, 13_200_500_000)
