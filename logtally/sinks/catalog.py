@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.runtime import fresh_dir
+from logtally.sinks.files import write_new
+
 
 def recreate_table(spark: SparkSession, table: str, ddl: str, partitioned_by: str = "") -> None:
     """Drop ``table`` if present, then create it empty with columns ``ddl``."""
@@ -65,16 +68,17 @@ def upsert_table(
 ) -> None:
     """Insert ``updates`` into ``table``, replacing rows with the same key.
 
-    Keys are checked first (no nulls, no repeats).  The new rows are staged
-    in table ``staging``; the merged content (target rows with other keys
-    plus the staged rows) is staged too, and one ``INSERT OVERWRITE``
-    statement then replaces the target, so a failed run leaves the target as
-    it was and a rerun with the same rows changes nothing.
+    The new rows are staged in table ``staging`` and their keys checked there
+    (no nulls, no repeats).  The merged content goes to a new folder, and one
+    change of the table's location puts it in force, so a run that fails leaves
+    the target as it was and a rerun with the same rows changes nothing.
     """
-    check_keys(updates, keys)
     save_as_table(updates, staging)
     staged = spark.table(staging)
-    kept = spark.table(table).join(staged.select(*keys), keys, "left_anti")
-    merged = kept.unionByName(staged.select(*spark.table(table).columns))
-    save_as_table(merged, f"{staging}_merged")
-    spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT * FROM {staging}_merged")
+    check_keys(staged, keys)
+    target = spark.table(table)
+    kept = target.join(staged.select(*keys), keys, "left_anti").select(*target.columns)
+    path = fresh_dir(spark, "merged")
+    write_new(kept.unionByName(staged.select(*target.columns)), path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)

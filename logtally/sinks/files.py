@@ -39,7 +39,8 @@ def replace_partitions(
     present in ``df``; other partitions stay as they are, so reruns over the
     same input never duplicate rows."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)  # else every task writes a file into every partition
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .format(fmt)

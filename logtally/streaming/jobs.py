@@ -12,8 +12,7 @@ resumes where it stopped, without losing or double counting input:
   (``logtally.streaming.merge``), an idempotent write.
 
 Late rows are counted for their own day however late they arrive, and
-redelivered rows are dropped, so by default state is kept for every key
-seen; ``allowed_lateness`` trades that for state bounded to recent days.  The
+redelivered rows are dropped, so state is kept for every key seen.  The
 state store should be RocksDB at scale, which keeps it on local disk with
 changelog checkpoints instead of in executor memory; ``use_rocksdb`` sets it
 when the session names no provider.
@@ -34,10 +33,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators.filters import filter_by_allow_lists
 from logtally.plans.search import DEFAULT_ALLOWED, SEARCH_COLUMNS, top_keywords
-from logtally.sinks.files import replace_partitions
 from logtally.sources.landing import invalid_lines, kind_of, parse_sales, parse_visits, valid_rows
 from logtally.sources.tables import SCHEMAS
-from logtally.streaming.merge import read_if_exists, upsert_partitions
+from logtally.streaming.merge import read_if_exists, swap_days, upsert_partitions
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = (
@@ -49,6 +47,7 @@ def use_rocksdb(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session chose a provider."""
     if not spark.conf.get(STATE_PROVIDER_CONF, None):
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def read_stream(
@@ -62,28 +61,6 @@ def read_stream(
     )
 
 
-DAY_TIME = "_day_start"  # event time of a day column, for watermarks
-
-
-def bounded_by_day(stream: DataFrame, day: str, allowed_lateness: str | None) -> DataFrame:
-    """With ``allowed_lateness`` (such as ``"3 days"``), add the start of
-    ``day`` as event time and a watermark on it.
-
-    Keyed state of days older than the watermark is then dropped, which
-    bounds the state by the number of recent days; rows arriving later than
-    that are ignored.  Without it (the default) every row counts however
-    late, and state is kept for every key seen.
-    """
-    if allowed_lateness is None:
-        return stream
-    start = F.try_to_timestamp(F.col(day), F.lit("yyyy-MM-dd")).cast("timestamp")
-    return stream.withColumn(DAY_TIME, start).withWatermark(DAY_TIME, allowed_lateness)
-
-
-def _day_keys(allowed_lateness: str | None) -> list[str]:
-    return [] if allowed_lateness is None else [DAY_TIME]
-
-
 @contextmanager
 def retained(batch: DataFrame):
     """Keep a micro-batch's rows while a sink reads them several times, so the
@@ -108,24 +85,15 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def start_search_dedup(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_batch: int = 1, available_now: bool = True,
-    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
     """Store each search once; a redelivered search is dropped however late.
 
     The ids seen are kept in checkpointed state; the Parquet file sink
-    commits every micro-batch exactly once.  With ``allowed_lateness`` an id
-    is remembered only that long after its first arrival (redeliveries
-    within that time are dropped), which bounds the state.
+    commits every micro-batch exactly once.
     """
     use_rocksdb(spark)
     stream = read_stream(spark, source, "search_log", files_per_batch)
-    if allowed_lateness is None:
-        stream = stream.dropDuplicates(["search_id"])
-    else:
-        # Watermarks need TIMESTAMP; only distances between arrivals matter here.
-        arrival = F.col("received_at").cast("timestamp")
-        stream = stream.withColumn("_arrival", arrival).withWatermark("_arrival", allowed_lateness)
-        stream = stream.dropDuplicatesWithinWatermark(["search_id"])
+    stream = stream.dropDuplicates(["search_id"])
     writer = stream.select(*SEARCH_COLUMNS).writeStream.format("parquet").outputMode("append")
     return _start(writer.option("path", output), checkpoint, available_now)
 
@@ -133,7 +101,6 @@ def start_search_dedup(
 def keyword_uv_stream(
     stream: DataFrame,
     allowed: Mapping[str, Iterable[str]] | None = None,
-    allowed_lateness: str | None = None,
 ) -> DataFrame:
     """Running distinct users per (log_date, keyword).
 
@@ -143,14 +110,12 @@ def keyword_uv_stream(
     """
     if allowed:
         stream = filter_by_allow_lists(stream, allowed)
-    stream = bounded_by_day(stream, "log_date", allowed_lateness)
-    keys = _day_keys(allowed_lateness)
     triples = stream.where(F.col("keyword").isNotNull()).select(
-        *keys, "log_date", "keyword", "user_id"
+        "log_date", "keyword", "user_id"
     )
     return (
-        triples.dropDuplicates([*keys, "log_date", "keyword", "user_id"])
-        .groupBy(*keys, "log_date", "keyword")
+        triples.dropDuplicates(["log_date", "keyword", "user_id"])
+        .groupBy("log_date", "keyword")
         .agg(F.count("user_id").alias("uv"))
     )
 
@@ -166,14 +131,11 @@ def read_keyword_uv(spark: SparkSession, output: str) -> DataFrame:
 def start_daily_keyword_uv(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_batch: int = 1, available_now: bool = True,
-    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``output`` (partitioned by log_date) equal to the distinct users
+    """Keep ``output`` (partitioned by day) equal to the distinct users
     per day and keyword of everything consumed so far."""
     use_rocksdb(spark)
-    uv = keyword_uv_stream(
-        read_stream(spark, source, "search_log", files_per_batch), None, allowed_lateness
-    )
+    uv = keyword_uv_stream(read_stream(spark, source, "search_log", files_per_batch))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with retained(batch) as changed:
@@ -203,7 +165,6 @@ def start_daily_top_keywords(
     n: int = 3,
     files_per_batch: int = 1,
     available_now: bool = True,
-    allowed_lateness: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily top-``n`` keyword report current.
 
@@ -216,29 +177,23 @@ def start_daily_top_keywords(
     rows re-rank their own, earlier day.
     """
     use_rocksdb(spark)
-    uv = keyword_uv_stream(
-        read_stream(spark, source, "search_log", files_per_batch), allowed, allowed_lateness
-    )
+    uv = keyword_uv_stream(read_stream(spark, source, "search_log", files_per_batch), allowed)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with retained(batch) as changed:
             rows = changed.select("log_date", "keyword", "uv")
             session = changed.sparkSession
-            previous = read_if_exists(session, output, REPORT_TABLE_SCHEMA)
-            if previous is None:
+
+            def report() -> DataFrame:
                 candidates = rows
-            else:
-                kept = previous.join(rows.select("log_date").distinct(), "log_date", "left_semi")
-                kept = kept.join(rows.select("log_date", "keyword"), ["log_date", "keyword"],
-                                 "left_anti")
-                candidates = rows.unionByName(kept.select("log_date", "keyword", "uv"))
-            report = top_keywords(candidates, n).select("keyword", "uv", "total_uv", "log_date")
-            # Staged first: the new rows are computed from the table they replace.
-            staging = f"{checkpoint}/staging/batch={batch_id}"
-            report.write.mode("overwrite").parquet(staging)
-            replace_partitions(
-                session.read.schema(REPORT_TABLE_SCHEMA).parquet(staging), output, ["log_date"]
-            )
+                previous = read_if_exists(session, output, REPORT_TABLE_SCHEMA)
+                if previous is not None:
+                    kept = previous.join(rows.select("log_date").distinct(), "log_date", "left_semi")
+                    kept = kept.join(rows, ["log_date", "keyword"], "left_anti")
+                    candidates = rows.unionByName(kept.select("log_date", "keyword", "uv"))
+                return top_keywords(candidates, n).select("keyword", "uv", "total_uv", "log_date")
+
+            swap_days(session, report, output, "log_date", f"{checkpoint}/staging/batch={batch_id}")
 
     writer = uv.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, f"{checkpoint}/state", available_now)
@@ -286,7 +241,6 @@ SALES_REPORT_SCHEMA = "total_amount DOUBLE, avg_amount DOUBLE, sale_day STRING"
 def start_daily_sales(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_batch: int = 1, available_now: bool = True,
-    allowed_lateness: str | None = None,
 ) -> list[StreamingQuery]:
     """Running daily sales sum and mean, plus a quarantine of invalid lines.
 
@@ -299,8 +253,8 @@ def start_daily_sales(
     quarantine = start_quarantine(
         spark, parsed, f"{output}/quarantine", f"{checkpoint}/quarantine", available_now
     )
-    sales = bounded_by_day(valid_rows(parsed), "sale_day", allowed_lateness)
-    per_day = sales.groupBy(*_day_keys(allowed_lateness), "sale_day").agg(
+    sales = valid_rows(parsed)
+    per_day = sales.groupBy("sale_day").agg(
         F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
     report_path = f"{output}/report"
@@ -333,7 +287,6 @@ VISITS_UV_SCHEMA = "uv BIGINT, visit_day STRING"
 def start_daily_visitors(
     spark: SparkSession, source: str, output: str, checkpoint: str,
     files_per_batch: int = 1, available_now: bool = True,
-    allowed_lateness: str | None = None,
 ) -> list[StreamingQuery]:
     """Running daily page views and exact unique visitors, plus a quarantine.
 
@@ -349,12 +302,11 @@ def start_daily_visitors(
     quarantine = start_quarantine(
         spark, parsed, f"{output}/quarantine", f"{checkpoint}/quarantine", available_now
     )
-    visits = bounded_by_day(valid_rows(parsed), "visit_day", allowed_lateness)
-    keys = _day_keys(allowed_lateness)
-    pv = visits.groupBy(*keys, "visit_day").agg(F.count(F.lit(1)).alias("pv"))
+    visits = valid_rows(parsed)
+    pv = visits.groupBy("visit_day").agg(F.count(F.lit(1)).alias("pv"))
     uv = (
-        visits.dropDuplicates([*keys, "visit_day", "user_id"])
-        .groupBy(*keys, "visit_day")
+        visits.dropDuplicates(["visit_day", "user_id"])
+        .groupBy("visit_day")
         .agg(F.count(F.lit(1)).alias("uv"))
     )
 

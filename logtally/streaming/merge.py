@@ -8,29 +8,55 @@ updated are replaced, all other rows and partitions stay as they are.
 The merged partitions are first written to a staging folder named after the
 micro-batch and then swapped in with a dynamic partition overwrite, so the
 table is never read and overwritten by the same job.  Replaying a batch
-after a failure rewrites the same staging folder and the same partitions
-with the same values: the sink is idempotent, which makes the
-``foreachBatch`` at-least-once guarantee exactly-once in effect.
+after a failure swaps in the rows it had staged: the sink is idempotent,
+which makes the ``foreachBatch`` at-least-once guarantee exactly-once in effect.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtally.sinks.files import replace_partitions
 
 
+PART = "part"  # partition column: a day with a prefix, so that the empty day has a folder too
+
+
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The Parquet table at ``path`` with ``schema``, or None before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has been committed."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def swap_days(
+    spark: SparkSession, merged: Callable[[], DataFrame], target: str, day: str, staging: str
+) -> None:
+    """Replace the days of ``target`` that occur in the rows of ``merged``.
+
+    The rows are staged first.  A batch that is run again after a failure finds
+    its staged rows finished and only repeats the swap, since the table may have
+    lost the days which the failed swap was replacing.
+    """
+    if not is_finished(spark, staging):
+        merged().write.mode("overwrite").parquet(staging)
+    rows = spark.read.parquet(staging).withColumn(PART, F.concat(F.lit("d"), F.col(day)))
+    replace_partitions(rows, target, [PART])
+
+
 def upsert_partitions(
     updates: DataFrame,
     target: str,
@@ -44,14 +70,15 @@ def upsert_partitions(
     column; only partitions that occur in ``updates`` are rewritten.
     """
     spark = updates.sparkSession
-    existing = read_if_exists(spark, target, updates.schema)
-    if existing is None:
-        merged = updates
-    else:
+
+    def merged() -> DataFrame:
+        existing = read_if_exists(spark, target, updates.schema)
+        if existing is None:
+            return updates
         touched = updates.select(partition_by).distinct()
-        kept = existing.join(touched, partition_by, "left_semi").join(
+        kept = existing.select(*updates.columns).join(touched, partition_by, "left_semi").join(
             updates.select(*keys), list(keys), "left_anti"
         )
-        merged = kept.unionByName(updates)
-    merged.write.mode("overwrite").parquet(staging)
-    replace_partitions(spark.read.schema(updates.schema).parquet(staging), target, [partition_by])
+        return kept.unionByName(updates)
+
+    swap_days(spark, merged, target, partition_by, staging)

@@ -67,7 +67,8 @@ def test_upsert_replaces_keys_and_is_idempotent(spark):
     second = spark.createDataFrame([("a", 5, "d1"), ("z", 2, "d2")], ddl)
     for _ in range(2):
         upsert_partitions(second, path, ["day", "k"], "day", fresh_dir(spark, "stage"))
-    got = sorted(tuple(r) for r in spark.read.schema(ddl).parquet(path).collect())
+    back = spark.read.schema(ddl).parquet(path).select("k", "v", "day")
+    got = sorted(tuple(r) for r in back.collect())
     assert got == [("a", 5, "d1"), ("b", 1, "d1"), ("c", 1, "d2"), ("z", 2, "d2")]
 
 

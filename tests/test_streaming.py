@@ -9,6 +9,7 @@ from logtally.plans.search import daily_top_keywords
 from logtally.runtime import fresh_dir
 from logtally.sources.tables import SCHEMAS
 from logtally.streaming import jobs
+from logtally.streaming.merge import upsert_partitions
 
 
 def search_rows(specs):
@@ -62,25 +63,6 @@ def test_top_keywords_stream_reranks_an_earlier_day(spark):
                    ("2025-10-01", "d", 3, 6)]
 
 
-def test_allowed_lateness_bounds_state_and_ignores_older_rows(spark):
-    src, out, ck = fresh_dir(spark, "t-src"), fresh_dir(spark, "t-out"), fresh_dir(spark, "t-ck")
-
-    def run():
-        jobs.start_daily_keyword_uv(
-            spark, f"{src}/arrival-*", out, ck, allowed_lateness="2 days"
-        ).awaitTermination()
-
-    land(spark, src, 0, [(1, "2025-10-01", 7, "a", 0), (2, "2025-10-01", 8, "a", 0)])
-    run()
-    land(spark, src, 1, [(3, "2025-10-05", 7, "a", 0)])
-    run()
-    # Four days after the watermark passed 2025-10-01: this row is ignored.
-    land(spark, src, 2, [(4, "2025-10-01", 9, "a", 100), (5, "2025-10-05", 8, "a", 0)])
-    run()
-    got = sorted(tuple(r) for r in jobs.read_keyword_uv(spark, out).collect())
-    assert got == [("2025-10-01", "a", 2), ("2025-10-05", "a", 2)]
-
-
 def test_top_keywords_stream_equals_batch_report_for_shuffled_arrivals(spark):
     rnd = random.Random(11)
     specs = [(i, f"2025-10-0{rnd.randint(1, 3)}", rnd.choice([None, 1, 2, 3, 4, 5, 6]),
@@ -112,29 +94,28 @@ def test_visitors_stream_counts_repeat_visitors_once_across_restarts(spark):
     assert quarantined == 3
 
 
-def test_search_dedup_with_allowed_lateness(spark):
-    src, out, ck = fresh_dir(spark, "t-src"), fresh_dir(spark, "t-out"), fresh_dir(spark, "t-ck")
-    land(spark, src, 0, [(1, "2025-10-01", 7, "a", 0), (1, "2025-10-01", 7, "a", 0),
-                         (2, "2025-10-01", 8, "b", 1)])
-    jobs.start_search_dedup(spark, f"{src}/arrival-*", out, ck,
-                            allowed_lateness="1 day").awaitTermination()
-    land(spark, src, 1, [(2, "2025-10-01", 8, "b", 1), (3, "2025-10-02", 8, "b", 0)])
-    jobs.start_search_dedup(spark, f"{src}/arrival-*", out, ck,
-                            allowed_lateness="1 day").awaitTermination()
-    assert sorted(r.search_id for r in jobs.read_searches(spark, out).collect()) == [1, 2, 3]
-
-
-def test_sales_stream_with_allowed_lateness(spark):
+def test_visitors_stream_keeps_the_empty_day(spark):
     src, out, ck = fresh_dir(spark, "t-src"), fresh_dir(spark, "t-out"), fresh_dir(spark, "t-ck")
+    rows = [(i, "visits/p/b.csv", i, t) for i, t in enumerate([",7", ",7", ",8", "d1,7"])]
     ddl = "line_id BIGINT, file_name STRING, line_no INT, line STRING"
-    arrivals = [["2025-10-01,1.50,7", "2025-10-01,2.50,8"], ["2025-10-05,4.00,7"],
-                ["2025-10-01,9.99,9", "2025-10-05,1.00,8", "bad"]]
-    for i, texts in enumerate(arrivals):
-        rows = [(i * 100 + j, f"sales/p/b-{i}.csv", j + 1, t) for j, t in enumerate(texts)]
-        spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(f"{src}/arrival-{i:03d}")
-        for q in jobs.start_daily_sales(spark, f"{src}/arrival-*", out, ck,
-                                        allowed_lateness="2 days"):
-            q.awaitTermination()
-    got = sorted(tuple(r) for r in jobs.read_daily_sales(spark, out).collect())
-    # The last 2025-10-01 sale arrives after the watermark passed that day.
-    assert got == [("2025-10-01", 4.0, 2.0), ("2025-10-05", 5.0, 2.5)]
+    spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(f"{src}/arrival-000")
+    for q in jobs.start_daily_visitors(spark, f"{src}/arrival-*", out, ck):
+        q.awaitTermination()
+    got = sorted(tuple(r) for r in jobs.read_daily_visitors(spark, out).collect())
+    assert got == [("", 3, 2), ("d1", 1, 1)]
+
+
+def test_replayed_batch_restores_a_day_that_a_failed_swap_removed(spark):
+    out, staging = fresh_dir(spark, "t-out"), fresh_dir(spark, "t-staging")
+    ddl = "keyword STRING, uv BIGINT, log_date STRING"
+    keys = ["log_date", "keyword"]
+    first = spark.createDataFrame([("a", 1, "d1"), ("b", 2, "d1"), ("c", 3, "d2")], ddl)
+    upsert_partitions(first, out, keys, "log_date", f"{staging}/0")
+    change = spark.createDataFrame([("a", 5, "d1")], ddl)
+    upsert_partitions(change, out, keys, "log_date", f"{staging}/1")
+    # As if the swap had stopped after it removed the day.
+    lost = fresh_dir(spark, "t-lost")
+    spark.read.parquet(out).where("log_date = 'd2'").write.partitionBy("part").parquet(lost)
+    upsert_partitions(change, lost, keys, "log_date", f"{staging}/1")
+    got = sorted(tuple(r) for r in spark.read.parquet(lost).select("log_date", "keyword", "uv").collect())
+    assert got == [("d1", "a", 5), ("d1", "b", 2), ("d2", "c", 3)]
