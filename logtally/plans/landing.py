@@ -252,8 +252,8 @@ def run_daily_visitors_by_country(spark: SparkSession, root: str) -> DataFrame:
 def user_sales_visits(sales: DataFrame, visits: DataFrame) -> DataFrame:
     """Per user id seen on either side: sorted sale amounts and visit days."""
     amounts = sales.where(F.col("user_id").isNotNull()).select(
-        "user_id", F.col("amount").cast(SALE_AMOUNT_TYPE).alias("amount")
-    )
+        "user_id", F.col("amount").try_cast(SALE_AMOUNT_TYPE).alias("amount")
+    ).where(F.col("amount").isNotNull())  # as in the typed sales table
     return cogroup(
         amounts, visits.select("user_id", "visit_day"), "user_id",
         "amount", "visit_day", "amounts", "visit_days",
@@ -400,8 +400,9 @@ def run_numbers_to_text_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 def run_secondary_sort_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Integer pair lines numbered by first then second number descending."""
-    rows = valid_rows(parse_pairs(landing_lines(spark, root))).select("first", "second", "line")
-    order = [F.col("first").desc(), F.col("second").desc(), F.col("line").asc()]
+    rows = valid_rows(parse_pairs(landing_lines(spark, root))).select("first", "second", "line", "line_id")
+    # The line id spreads equal lines over the sorted partitions.
+    order = [F.col("first").desc(), F.col("second").desc(), F.col("line"), F.col("line_id")]
     return with_position(rows, order).select("position", "line")
 
 

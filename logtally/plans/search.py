@@ -19,7 +19,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.functions.dates import report_day
+from logtally.functions.dates import micros_between, report_day
 from logtally.operators.aggregates import count_by_key, distinct_count_by_key
 from logtally.operators.filters import filter_by_allow_lists, filter_in
 from logtally.operators.joins import join_on, semi_join_distinct
@@ -200,7 +200,7 @@ def dedup_searches(log: DataFrame) -> DataFrame:
     Planned as an aggregation on ``search_id`` with map-side combining, so
     copies inside one task collapse before the shuffle.
     """
-    return log.dropDuplicates(["search_id"])
+    return log.distinct()
 
 
 def run_search_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +222,7 @@ LATE_AFTER_MICROS = 3_600_000_000  # a search is late when it arrives over an ho
 def late_arrival_report(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per day (and the ``by`` columns): searches, late searches and the
     longest delay in whole seconds, one search per ``search_id``."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("logged_at"), F.col("received_at"))
+    delay = micros_between(F.col("logged_at"), F.col("received_at"))
     searches = dedup_searches(
         log.select("search_id", "log_date", *by, delay.alias("delay"))
     )
