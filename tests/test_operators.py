@@ -56,16 +56,15 @@ def test_with_position_matches_a_sort(spark):
 
 
 def test_cogroup_keeps_nulls_and_missing_sides(spark):
-    left = spark.createDataFrame([(1, "leo"), (2, "jack"), (4, "marry"), (None, "n")],
+    left = spark.createDataFrame([(3, "ann"), (8, "bo"), (8, "al"), (None, "n")],
                                  "id INT, name STRING")
-    right = spark.createDataFrame([(1, 100), (1, 70), (2, None), (5, 9), (None, 1)],
+    right = spark.createDataFrame([(3, None), (9, 4), (9, 2), (None, 1)],
                                   "id INT, score INT")
     got = {r.id: (r.names, r.scores) for r in
            cogroup(left, right, "id", "name", "score", "names", "scores").collect()}
-    assert got[1] == (["leo"], [70, 100])
-    assert got[2] == (["jack"], [None])
-    assert got[4] == (["marry"], [])
-    assert got[5] == ([], [9])
+    assert got[3] == (["ann"], [None])
+    assert got[8] == (["al", "bo"], [])
+    assert got[9] == ([], [2, 4])
     assert got[None] == (["n"], [1])
 
 
@@ -110,7 +109,7 @@ def test_quantiles_are_members_within_rank_error(spark):
 
 
 def test_grouped_lists_survive_repartitioning(spark):
-    rows = [("class1", 80), ("class2", 75), ("class1", 90), ("class2", 65)]
+    rows = [("p", 3), ("q", -1), ("p", 3), ("p", 0)]
     df = spark.createDataFrame(rows, "cls STRING, score INT")
     sums = defaultdict(int)
     for c, s in rows:
@@ -120,7 +119,7 @@ def test_grouped_lists_survive_repartitioning(spark):
             F.sum("score").alias("t"), sorted_values("score").alias("l")
         )
         got = {r.cls: (r.t, r.l) for r in out.collect()}
-        assert got == {"class1": (170, [80, 90]), "class2": (140, [65, 75])}
+        assert got == {"p": (6, [0, 3, 3]), "q": (-1, [-1])}
 
 
 def test_null_safe_join_matches_null_keys_only_when_asked(spark):

@@ -73,11 +73,11 @@ def test_partition_base_and_leaf_read(spark):
 
 def test_merged_schema_and_conversion(spark):
     root = fresh_dir(spark, "test-merge")
-    spark.createDataFrame([("leo", 23)], "name STRING, age INT").write.parquet(root)
-    spark.createDataFrame([("tom", "B")], "name STRING, grade STRING").write.mode(
+    spark.createDataFrame([("ann", 31)], "name STRING, age INT").write.parquet(root)
+    spark.createDataFrame([("bo", "C")], "name STRING, grade STRING").write.mode(
         "append").parquet(root)
     got = sorted(tuple(r) for r in scan_merged(spark, root).select("name", "age", "grade").collect())
-    assert got == [("leo", 23, None), ("tom", None, "B")]
+    assert got == [("ann", 31, None), ("bo", None, "C")]
     src = fresh_dir(spark, "test-json")
     spark.createDataFrame([("a", 1), ("b", None)], "name STRING, age BIGINT").write.json(src)
     dst = fresh_dir(spark, "test-conv")
