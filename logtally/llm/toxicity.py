@@ -34,6 +34,7 @@ from logtally.sources.tables import read_table
 
 BUCKET_BITS = 22
 STEMS = (4, 5)
+DOCS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -75,11 +76,12 @@ class Machine:
     def margins(self, rows: np.ndarray, doc: np.ndarray, n_docs: int):
         """Log odds of each document, given the rows of its terms, and the sums of their vectors."""
         total = self.bias + np.bincount(doc, self.weights[rows], n_docs)
-        sums = np.stack(
-            [np.bincount(doc, v, n_docs) for v in self.vectors[rows].T], axis=1
-        )
-        squares = np.bincount(doc, (self.vectors[rows] ** 2).sum(1), n_docs)
-        return total + 0.5 * ((sums**2).sum(1) - squares), sums
+        sums = np.empty((n_docs, self.vectors.shape[1]))
+        for k, values in enumerate(self.vectors.T):
+            own = values[rows]
+            sums[:, k] = np.bincount(doc, own, n_docs)
+            total += 0.5 * (sums[:, k] ** 2 - np.bincount(doc, own**2, n_docs))
+        return total, sums
 
 
 def distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,12 +105,22 @@ def distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & ((1 << BUCKET_BITS) - 1), keys >> BUCKET_BITS
 
 
-def telling_terms(terms: np.ndarray, doc: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
+def unpacked(packed: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Terms and document numbers of packed documents, a few hundred documents at a time."""
+    for start in range(0, len(packed), DOCS_AT_ONCE):
+        part = packed.slice(start, DOCS_AT_ONCE).to_pylist()
+        terms = np.frombuffer(b"".join(part), "<u4").astype(np.int64)
+        yield terms, np.repeat(np.arange(start, start + len(part)), [len(p) // 4 for p in part])
+
+
+def telling_terms(packed: pa.ChunkedArray, toxic: np.ndarray, most: int) -> np.ndarray:
     """The terms whose presence says most about the label, by the G statistic of both."""
     n_toxic, n_clean = toxic.sum(), len(toxic) - toxic.sum()
-    found, row = np.unique(terms, return_inverse=True)
-    a = np.bincount(row, toxic[doc], len(found))
-    b = np.bincount(row, minlength=len(found)) - a
+    seen = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    for terms, doc in unpacked(packed):
+        np.add.at(seen.ravel(), terms + ((toxic[doc] > 0) << BUCKET_BITS), 1)
+    found = np.flatnonzero(seen.sum(0) >= 3)
+    b, a = seen[:, found].astype(float)
     share = (a + b) / max(1, len(toxic))
 
     def part(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
@@ -116,17 +128,20 @@ def telling_terms(terms: np.ndarray, doc: np.ndarray, toxic: np.ndarray, most: i
 
     gain = part(a, n_toxic * share) + part(b, n_clean * share)
     gain += part(n_toxic - a, n_toxic * (1 - share)) + part(n_clean - b, n_clean * (1 - share))
-    good = np.flatnonzero((a + b >= 3) & (gain > 8))
+    good = np.flatnonzero(gain > 8)
     return found[good[np.argsort(-gain[good], kind="stable")][:most]]
 
 
-def fitted(terms: np.ndarray, doc: np.ndarray, toxic: np.ndarray, fit: Fit) -> Machine:
+def fitted(packed: pa.ChunkedArray, toxic: np.ndarray, fit: Fit) -> Machine:
     """Fit a machine by Adam steps on the log loss over all given documents."""
-    chosen = telling_terms(terms, doc, toxic, fit.terms)
+    chosen = telling_terms(packed, toxic, fit.terms)
     row_of_term = np.zeros(1 << BUCKET_BITS, np.int16)
     row_of_term[chosen] = np.arange(1, len(chosen) + 1)
-    rows = row_of_term[terms].astype(np.int64)
-    rows, doc = rows[rows > 0], doc[rows > 0]
+    kept = [np.empty((2, 0), np.int64)]
+    for terms, doc in unpacked(packed):
+        known = np.stack([row_of_term[terms], doc])
+        kept.append(known[:, known[0] > 0])
+    rows, doc = np.concatenate(kept, axis=1)
     n_docs, size = len(toxic), len(chosen) + 1
     rate = (toxic.sum() + 0.5) / (n_docs + 1)
     random = np.random.default_rng(fit.seed)
@@ -185,11 +200,7 @@ def learn(docs: DataFrame, labels: DataFrame, fit: Fit = Fit()) -> Machine:
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = rows.mapInArrow(read, f"doc_id {kind}, toxic int, terms binary").toArrow()
     found = found.sort_by("doc_id")
-    packed = found.column("terms").to_pylist()
-    terms = np.frombuffer(b"".join(packed), "<u4").astype(np.int64)
-    doc = np.repeat(np.arange(len(packed)), [len(p) // 4 for p in packed])
-    toxic = found.column("toxic").to_numpy().astype(float)
-    return fitted(terms, doc, toxic, fit)
+    return fitted(found.column("terms"), found.column("toxic").to_numpy().astype(float), fit)
 
 
 def toxicity_scores(docs: DataFrame, machine: Machine) -> DataFrame:
