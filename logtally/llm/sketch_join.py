@@ -250,13 +250,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     near = sketch_cells(distinct, size, percent).select(F.col("doc_id").alias("a"), lowest.alias("b"))
     clusters = components(near)
 
-    members = read_sets(docs, clusters, size)
-    totals = members.groupBy("cluster").agg(
-        F.greatest(
-            F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES)
-        ).alias("blocks")
-    )
-    links = components(compared(members.join(totals, "cluster"), percent))
+    members = read_sets(docs, in_blocks(clusters, all_docs), size)
+    links = components(compared(members, percent))
 
     lowest = classes.join(links, F.col("leader") == F.col("node"), "left").select(
         "n_shingles", "same", F.coalesce("component", "leader").alias("component_id")
@@ -265,15 +260,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def read_sets(docs: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
-    """The shingle sets of the documents in ``clusters``, written once."""
-    wanted = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+def in_blocks(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The documents in ``clusters``, with the number of blocks that a cluster is compared in."""
+    sized = clusters.join(sizes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    totals = sized.groupBy("component").agg(
+        F.greatest(
+            F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
+        ).alias("blocks")
+    )
+    return clusters.join(totals, "component").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks"
+    )
+
+
+def read_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The shingle sets of the documents in ``wanted``, next to its other columns."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), size))
             yield pa.record_batch({
                 "cluster": batch.column("cluster"),
+                "blocks": batch.column("blocks"),
                 "doc_id": batch.column("doc_id"),
                 "shingles": pa.ListArray.from_arrays(
                     pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()),
@@ -281,8 +289,10 @@ def read_sets(docs: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
                 ),
             })
 
-    rows = docs.select("doc_id", "text").join(small_or_shuffled(wanted), "doc_id").select("cluster", "doc_id", "text")
-    return rows.mapInArrow(read, "cluster bigint, doc_id bigint, shingles array<bigint>").checkpoint()
+    rows = docs.select("doc_id", "text").join(small_or_shuffled(wanted), "doc_id")
+    return rows.select("cluster", "blocks", "doc_id", "text").mapInArrow(
+        read, "cluster bigint, blocks bigint, doc_id bigint, shingles array<bigint>"
+    )
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
