@@ -7,8 +7,8 @@ of the symmetric difference.  Sets of a size band that are similar enough differ
 at most d shingles; with d + 1 cells they agree in one at least.  Joining the
 cells therefore misses no pair.
 
-Sets that share a cell form clusters, and only within these are the sets
-themselves compared.  Equal sets are joined beforehand, so thousands of copies cost no
+Sets that share a cell of a band form clusters of that band, and only within these
+are the sets themselves compared.  Equal sets are joined beforehand, so thousands of copies cost no
 more than one, and a cluster too large for one task is compared block by block.
 """
 
@@ -81,8 +81,8 @@ def band_cells(found: np.ndarray, band: int, top: int, percent: int) -> tuple[np
 
 def cell_keys(
     found: np.ndarray, common: np.ndarray, tops: np.ndarray, percent: int
-) -> np.ndarray:
-    """Keys of the sketch cells of a set in all bands where a similar set may be.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the sketch cells of a set in all bands where a similar set may be, and their bands.
 
     A pair meets in the band of its larger set, so a set has cells in its own
     band and in those that reach up to its size divided by the similarity.
@@ -94,16 +94,18 @@ def cell_keys(
     at = np.minimum(np.searchsorted(common, found), max(len(common) - 1, 0))
     rare = found[common[at] != found] if len(common) else found
     first, last = np.searchsorted(tops, [len(found), len(found) * 100 // percent])
-    keys = []
+    keys, bands = [], []
     for band in range(first, last + 1):
         own, enough = band_cells(rare, band, int(tops[band]), percent)
-        keys.append(own)
+        cells = [own]
         if not enough:
             own, enough = band_cells(found, band + (1 << 10), int(tops[band]), percent)
-            keys.append(own)
+            cells.append(own)
         if not enough:
-            keys.append(mixed(np.array([band], np.uint64)))
-    return np.concatenate(keys).view(np.int64)
+            cells.append(mixed(np.array([band], np.uint64)))
+        keys += cells
+        bands.append(np.full(sum(map(len, cells)), band, np.int32))
+    return np.concatenate(keys).view(np.int64), np.concatenate(bands)
 
 
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -144,23 +146,23 @@ def checksums(docs: DataFrame, size: int) -> DataFrame:
 
 
 def sketch_cells(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The cell keys of each document's sketch, a row each."""
+    """The cell keys of each document's sketch, a row each, with their bands."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), size))
             tops = band_tops(max(map(len, sets)) * 100 // percent + 1)
-            keys = [cell_keys(s, common.value, tops, percent) for s in sets if len(s)]
-            sizes = iter(map(len, keys))
-            counts = [next(sizes) if len(s) else 0 for s in sets]
-            ids = batch.column("doc_id").to_numpy()
+            none = np.empty(0, np.int64), np.empty(0, np.int32)
+            cells = [cell_keys(s, common.value, tops, percent) if len(s) else none for s in sets]
+            keys, bands = zip(*cells)
             yield pa.record_batch({
-                "doc_id": np.repeat(ids, counts),
-                "cell": np.concatenate([np.empty(0, np.int64), *keys]),
+                "doc_id": np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys]),
+                "band": np.concatenate(bands),
+                "cell": np.concatenate(keys),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, cell bigint")
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, band int, cell bigint")
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -247,7 +249,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     # A document has dozens of cells, so even the cells of a huge group spread over many tasks.
     lowest = F.min("doc_id").over(Window.partitionBy("cell"))
-    near = sketch_cells(distinct, size, percent).select(F.col("doc_id").alias("a"), lowest.alias("b"))
+    # A document is a node of its own in each band, so it doesn't tie the bands' clusters together.
+    near = sketch_cells(distinct, size, percent).select(
+        F.struct("band", "doc_id").alias("a"), F.struct("band", lowest.alias("doc_id")).alias("b")
+    )
     clusters = components(near)
 
     members = read_sets(docs, in_blocks(clusters, all_docs), size)
@@ -262,15 +267,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def in_blocks(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
     """The documents in ``clusters``, with the number of blocks that a cluster is compared in."""
-    sized = clusters.join(sizes.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    totals = sized.groupBy("component").agg(
+    members = clusters.select("node.doc_id", F.xxhash64("component").alias("cluster"))
+    totals = members.join(sizes.select("doc_id", "n_shingles"), "doc_id").groupBy("cluster").agg(
         F.greatest(
             F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
         ).alias("blocks")
     )
-    return clusters.join(totals, "component").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks"
-    )
+    return members.join(totals, "cluster")
 
 
 def read_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
