@@ -7,7 +7,7 @@ inlines it and it runs inside generated code like any built-in.
 pandas UDF, fed by Arrow batches).  It starts at 0 and adds 1 per row
 whatever the value, nulls included; partial results merge by addition.
 Such an aggregate has no map-side partial phase of its own, so callers
-apply it per (key, salt) and add the partial counts per key, which keeps a
+apply it per (key, block of rows) and add the partial counts per key, which keeps a
 hot key from landing in a single task.
 """
 
@@ -39,17 +39,16 @@ def register_str_count(spark: SparkSession) -> None:
     spark.udf.register("strCount", _str_count)
 
 
-def salted_count_sql(view: str, key: str, salts: int = 16, seed: int = 7) -> str:
+def blockwise_count_sql(view: str, key: str, rows: int = 100_000) -> str:
     """SQL counting rows per ``key`` through ``strCount``.
 
-    Rows are spread over ``salts`` sub-groups per key by a random salt; each
-    sub-group is counted by the aggregate and the partial counts are merged
-    by addition.
+    The aggregate counts each key within blocks of at most ``rows`` rows, so its
+    memory is bounded however often a key occurs; the partial counts are added.
     """
     return f"""
     SELECT {key}, CAST(sum(partial) AS INT) AS count FROM (
       SELECT {key}, strCount({key}) AS partial
-      FROM (SELECT {key}, CAST(floor(rand({seed}) * {salts}) AS INT) AS salt FROM {view})
-      GROUP BY {key}, salt
+      FROM (SELECT {key}, monotonically_increasing_id() DIV {rows} AS block FROM {view})
+      GROUP BY {key}, block
     ) GROUP BY {key}
     """

@@ -493,7 +493,9 @@ def refresh_report_day(
 
 def run_scheduled_daily_top_keywords(spark: SparkSession, root: str) -> DataFrame:
     """One scheduled run per log day, then a rerun of every day."""
-    log = search_log(spark, root)
+    path = fresh_dir(spark, "search-log-by-day")
+    store_daily_partitions(search_log(spark, root), path)
+    log = read_daily_partitions(spark, path)  # so that a run reads its day only
     table = f"{fresh_database(spark, 'reports')}.daily_top_keywords"
     create_report_table(spark, table)
     # The schedule: every calendar day present in the log (one row per day).

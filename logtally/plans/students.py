@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.records import row_to_map
-from logtally.functions.udfs import register_str_count, register_str_len, salted_count_sql
+from logtally.functions.udfs import blockwise_count_sql, register_str_count, register_str_len
 from logtally.operators.aggregates import count_by_key
 from logtally.operators.joins import cogroup
 from logtally.runtime import fresh_database, fresh_dir
-from logtally.operators.ranking import top_rows_per_group
 from logtally.sinks.catalog import (
     append_into,
     create_table,
@@ -156,7 +155,7 @@ def run_student_name_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows per student name through the custom SQL aggregate strCount."""
     register_str_count(spark)
     student_infos(spark, root).createOrReplaceTempView("student_infos")
-    return spark.sql(salted_count_sql("student_infos", "name"))
+    return spark.sql(blockwise_count_sql("student_infos", "name"))
 
 
 # ------------------------------------------------------------ catalog tables
@@ -201,14 +200,11 @@ UPSERT_TARGET_DDL = "name STRING, age INT, score INT"
 def best_qualified_per_name(
     infos: DataFrame, scores: DataFrame, threshold: int = PASS_MARK
 ) -> DataFrame:
-    """Detail and score pairs with a score above ``threshold`` (exclusive),
-    one per name: the highest score, then the smallest age, null age last."""
-    passing = scores.where(F.col("score") > threshold).select("name", "score")
-    pairs = infos.select("name", "age").join(passing, "name")
-    best = top_rows_per_group(
-        pairs, ["name"], [F.col("score").desc(), F.col("age").asc_nulls_last()], 1
-    )
-    return best.select("name", "age", "score")
+    """One row for each name with details and a score above ``threshold`` (exclusive):
+    its highest score and its smallest age, null only if no age is known."""
+    best = scores.where(F.col("score") > threshold).groupBy("name").agg(F.max("score").alias("score"))
+    ages = infos.groupBy("name").agg(F.min("age").alias("age"))
+    return ages.join(best, "name").select("name", "age", "score")
 
 
 def qualify_students_upsert(

@@ -41,6 +41,8 @@ STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 )
+#: Size of the files that one micro-batch takes.
+BATCH_BYTES = 8 << 30
 
 
 def use_rocksdb(spark: SparkSession) -> None:
@@ -51,12 +53,15 @@ def use_rocksdb(spark: SparkSession) -> None:
 
 
 def read_stream(
-    spark: SparkSession, source: str, table: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """New Parquet files of ``table``'s layout under ``source``, oldest first."""
+    """New Parquet files of ``table``'s layout under ``source``, oldest first.
+
+    A micro-batch takes files up to ``batch_bytes`` together, one at least.
+    """
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(source)
     )
 
@@ -84,7 +89,7 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def start_search_dedup(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES, available_now: bool = True,
 ) -> StreamingQuery:
     """Store each search once; a redelivered search is dropped however late.
 
@@ -92,7 +97,7 @@ def start_search_dedup(
     commits every micro-batch exactly once.
     """
     use_rocksdb(spark)
-    stream = read_stream(spark, source, "search_log", files_per_batch)
+    stream = read_stream(spark, source, "search_log", batch_bytes)
     stream = stream.dropDuplicates(["search_id"])
     writer = stream.select(*SEARCH_COLUMNS).writeStream.format("parquet").outputMode("append")
     return _start(writer.option("path", output), checkpoint, available_now)
@@ -130,12 +135,12 @@ def read_keyword_uv(spark: SparkSession, output: str) -> DataFrame:
 
 def start_daily_keyword_uv(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES, available_now: bool = True,
 ) -> StreamingQuery:
     """Keep ``output`` (partitioned by day) equal to the distinct users
     per day and keyword of everything consumed so far."""
     use_rocksdb(spark)
-    uv = keyword_uv_stream(read_stream(spark, source, "search_log", files_per_batch))
+    uv = keyword_uv_stream(read_stream(spark, source, "search_log", batch_bytes))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with retained(batch) as changed:
@@ -163,7 +168,7 @@ def start_daily_top_keywords(
     checkpoint: str,
     allowed: Mapping[str, Iterable[str]] = DEFAULT_ALLOWED,
     n: int = 3,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the daily top-``n`` keyword report current.
@@ -177,7 +182,7 @@ def start_daily_top_keywords(
     rows re-rank their own, earlier day.
     """
     use_rocksdb(spark)
-    uv = keyword_uv_stream(read_stream(spark, source, "search_log", files_per_batch), allowed)
+    uv = keyword_uv_stream(read_stream(spark, source, "search_log", batch_bytes), allowed)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with retained(batch) as changed:
@@ -204,10 +209,10 @@ def start_daily_top_keywords(
 
 def start_landing_ingest(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES, available_now: bool = True,
 ) -> StreamingQuery:
     """Store every landed line once, tagged and partitioned by record kind."""
-    lines = read_stream(spark, source, "landing_lines", files_per_batch)
+    lines = read_stream(spark, source, "landing_lines", batch_bytes)
     tagged = lines.select(
         "line_id", kind_of(F.col("file_name")).alias("kind"), "file_name", "line_no", "line"
     )
@@ -240,7 +245,7 @@ SALES_REPORT_SCHEMA = "total_amount DOUBLE, avg_amount DOUBLE, sale_day STRING"
 
 def start_daily_sales(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES, available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Running daily sales sum and mean, plus a quarantine of invalid lines.
 
@@ -249,7 +254,7 @@ def start_daily_sales(
     per day in state and upserts changed days into ``output/report``.
     """
     use_rocksdb(spark)
-    parsed = parse_sales(read_stream(spark, source, "landing_lines", files_per_batch))
+    parsed = parse_sales(read_stream(spark, source, "landing_lines", batch_bytes))
     quarantine = start_quarantine(
         spark, parsed, f"{output}/quarantine", f"{checkpoint}/quarantine", available_now
     )
@@ -286,7 +291,7 @@ VISITS_UV_SCHEMA = "uv BIGINT, visit_day STRING"
 
 def start_daily_visitors(
     spark: SparkSession, source: str, output: str, checkpoint: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    batch_bytes: int = BATCH_BYTES, available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Running daily page views and exact unique visitors, plus a quarantine.
 
@@ -298,7 +303,7 @@ def start_daily_visitors(
     many visitors those days have.
     """
     use_rocksdb(spark)
-    parsed = parse_visits(read_stream(spark, source, "landing_lines", files_per_batch))
+    parsed = parse_visits(read_stream(spark, source, "landing_lines", batch_bytes))
     quarantine = start_quarantine(
         spark, parsed, f"{output}/quarantine", f"{checkpoint}/quarantine", available_now
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from logtally.functions.udfs import register_str_count, register_str_len, salted_count_sql
+from logtally.functions.udfs import blockwise_count_sql, register_str_count, register_str_len
 from logtally.operators.ranking import with_position
 from logtally.plans import landing, search, text
 from logtally.plans.students import best_qualified_per_name, qualify_json
@@ -93,7 +93,7 @@ def test_sql_functions_on_names(spark):
     spark.createDataFrame([(n,) for n in names], "name STRING").createOrReplaceTempView("names_t")
     lengths = dict(spark.sql("SELECT DISTINCT name, strLen(name) FROM names_t").collect())
     assert lengths == {"Ada": 3, None: None, "": 0, "b\U0001F600": 3}
-    counts = dict(spark.sql(salted_count_sql("names_t", "name")).collect())
+    counts = dict(spark.sql(blockwise_count_sql("names_t", "name")).collect())
     assert counts == {"Ada": 2, None: 1, "": 1, "b\U0001F600": 1}
 
 

@@ -6,6 +6,7 @@ import contextlib
 import io
 
 from logtally.plans import landing, search, text
+from logtally.runtime import fresh_dir
 
 
 def formatted(df) -> str:
@@ -56,3 +57,11 @@ def test_global_positions_stay_in_the_jvm(spark, sf001):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"):
         assert python_node not in p
     assert "BroadcastExchange" in p
+
+
+def test_a_scheduled_day_reads_only_its_partition(spark, sf001):
+    path = fresh_dir(spark, "t-log-by-day")
+    search.store_daily_partitions(search.search_log(spark, sf001), path)
+    day = search.read_daily_partitions(spark, path).where("log_date = '2025-10-01'")
+    filters = formatted(day).split("PartitionFilters: ")[1].split("\n")[0]
+    assert "log_date" in filters and "2025-10-01" in filters
