@@ -48,13 +48,12 @@ def heavy_hitters_by_key(
     item: str,
     min_share: float,
     name: str = "approx_count",
-    max_tracked: int = 10_000,
 ) -> DataFrame:
     """Items making up at least ``min_share`` of their group's non-null rows.
 
     Each task builds one frequent-items sketch per group (``approx_top_k``,
-    tracking at most ``max_tracked`` items), and sketches merge after the
-    shuffle: the shuffle carries one bounded sketch per task and group, not a
+    tracking a hundred times as many items as can reach the share), and sketches
+    merge after the shuffle: the shuffle carries one bounded sketch per task and group, not a
     row per distinct item, however long the tail of rare items.  Group sizes
     are counted exactly in the same aggregation.
 
@@ -63,7 +62,7 @@ def heavy_hitters_by_key(
     share is reported, and none below half of it.
     """
     k = 2 * int(round(1.0 / min_share))
-    top = F.call_function("approx_top_k", F.col(item), F.lit(k), F.lit(max_tracked))
+    top = F.call_function("approx_top_k", F.col(item), F.lit(k), F.lit(int(round(100 / min_share))))
     agg = df.where(F.col(item).isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_total"), top.alias("_top")
     )

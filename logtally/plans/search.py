@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from logtally.functions.dates import micros_between, report_day
 from logtally.operators.aggregates import count_by_key, distinct_count_by_key
 from logtally.operators.filters import filter_by_allow_lists, filter_in
-from logtally.operators.joins import join_on, semi_join_distinct
+from logtally.operators.joins import semi_join_distinct
 from logtally.operators.ranking import (
     rank_groups_by_total,
     top_rows_per_group,
@@ -197,7 +197,7 @@ SEARCHES_PER_CITY_SQL = "SELECT city, count(*) AS n_rows FROM search_log GROUP B
 def dedup_searches(log: DataFrame) -> DataFrame:
     """One row per ``search_id``; copies are identical, so any one is kept.
 
-    Planned as an aggregation on ``search_id`` with map-side combining, so
+    Planned as a hash aggregation over all columns with map-side combining, so
     copies inside one task collapse before the shuffle.
     """
     return log.distinct()
@@ -637,20 +637,26 @@ def weekly_keyword_trend(log: DataFrame) -> DataFrame:
     the week before and the change; a keyword absent the week before counts
     from zero.
 
-    The previous week comes from a join on (keyword, week - 7 days), not a
-    window, so no task holds every week of a keyword and gaps stay gaps.
+    Each weekly count goes to its own week and to the next, where it is the one
+    before, so the log is counted once and no task holds every week of a keyword.
     """
     week = F.date_trunc("week", F.to_date("log_date")).cast("date")
     rows = log.where(F.col("keyword").isNotNull()).select(
         week.alias("week_start"), "keyword", "user_id"
     )
     uv = distinct_count_by_key(rows, ["week_start", "keyword"], "user_id", "uv")
-    before = uv.select(
-        F.date_add("week_start", 7).alias("week_start"), "keyword", F.col("uv").alias("prev_uv")
+    own = F.struct("week_start", "uv", F.lit(None).cast("bigint").alias("prev_uv"))
+    following = F.struct(
+        F.date_add("week_start", 7).alias("week_start"),
+        F.lit(None).cast("bigint").alias("uv"),
+        F.col("uv").alias("prev_uv"),
     )
-    joined = uv.join(before, ["week_start", "keyword"], "left")
-    prev = F.coalesce(F.col("prev_uv"), F.lit(0)).cast("bigint")
-    return joined.select(
+    each = uv.select("keyword", F.explode(F.array(own, following)).alias("w")).select("keyword", "w.*")
+    weeks = each.groupBy("week_start", "keyword").agg(
+        F.max("uv").alias("uv"), F.max("prev_uv").alias("prev_uv")
+    )
+    prev = F.coalesce(F.col("prev_uv"), F.lit(0))
+    return weeks.where(F.col("uv").isNotNull()).select(
         "week_start", "keyword", "uv", prev.alias("prev_uv"), (F.col("uv") - prev).alias("change")
     )
 
@@ -715,17 +721,17 @@ def version_adoption(log: DataFrame) -> DataFrame:
     """Per day, platform and client version (as written, null included): the
     distinct searching users on that version and their share of the
     platform's distinct users that day.  A user on two versions counts for
-    both, so shares of a platform can add up to more than one."""
-    rows = log.select("log_date", "platform", "version", "user_id")
-    per_version = distinct_count_by_key(
-        rows, ["log_date", "platform", "version"], "user_id", "n_users"
-    )
-    per_platform = distinct_count_by_key(
-        rows, ["log_date", "platform"], "user_id", "_platform_users"
+    both, so shares of a platform can add up to more than one.
+
+    Versions and whole platforms are counted in one pass over the log."""
+    platform = ["log_date", "platform"]
+    counts = log.groupingSets([[*platform, "version"], platform], *platform, "version").agg(
+        F.count_distinct("user_id").alias("n_users"), F.grouping("version").alias("_whole")
     )
-    joined = join_on(per_version, per_platform, ["log_date", "platform"], null_safe=True)
+    whole = F.max(F.when(F.col("_whole") == 1, F.col("n_users"))).over(Window.partitionBy(*platform))
+    versions = counts.withColumn("_platform_users", whole).where("_whole = 0")
     share = F.when(F.col("_platform_users") > 0, F.col("n_users") / F.col("_platform_users"))
-    return joined.select("log_date", "platform", "version", "n_users", share.alias("share"))
+    return versions.select("log_date", "platform", "version", "n_users", share.alias("share"))
 
 
 def run_version_adoption(spark: SparkSession, root: str) -> DataFrame:

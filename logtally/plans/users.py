@@ -80,7 +80,9 @@ def run_users_partition_discovery(spark: SparkSession, root: str) -> DataFrame:
     try:
         leaf = read_leaf(spark, path, {"gender": "male", "country": "US"}, USERS_PARTITIONED_SCHEMA)
         leaf.schema  # resolves the path now
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No profile falls in that leaf, so it was never written.
         return spark.createDataFrame([], USERS_PARTITIONED_SCHEMA)
     return leaf.select("user_id", "name", "favorite_color", "gender", "country")
