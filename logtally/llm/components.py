@@ -7,6 +7,25 @@ from pyspark.sql import functions as F
 
 from logtally.runtime import ensure_checkpoint_dir
 
+HOT_PART = 1_000
+
+
+def with_lowest(edges: DataFrame, total: int) -> DataFrame:
+    """The edges ``a``, ``b`` with ``low``, the smallest ``b`` that their ``a`` has.
+
+    A node is hot if it has more than a thousandth of ``total`` edges, so there are
+    few thousand at most.  Every task gets their smallest neighbours, and the edges
+    of a hot node stay where they are instead of meeting in one task.
+    """
+    lowest = edges.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("n"))
+    is_hot = F.col("n") > total / HOT_PART
+    hot = F.broadcast(lowest.where(is_hot).select("a", F.col("low").alias("hot_low")))
+    marked = edges.join(hot, "a", "left")
+    others = marked.where("hot_low IS NULL").join(lowest.where(~is_hot).select("a", "low"), "a")
+    return marked.where("hot_low IS NOT NULL").select("a", "b", F.col("hot_low").alias("low")).unionByName(
+        others.select("a", "b", "low")
+    )
+
 
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``a``, ``b`` reaches, as ``node`` and ``component``.
@@ -19,14 +38,13 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).distinct().checkpoint()
-    before = None
+    before = (edges.count(), None)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        above = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        above = above.distinct()
-        lowest = above.groupBy("a").agg(F.min("b").alias("low"))
-        below = above.join(lowest, "a").select(
+        above = with_lowest(both, before[0]).where("b > a").select(
+            F.col("b").alias("a"), F.least("a", "low").alias("b")
+        ).distinct()
+        below = with_lowest(above, before[0]).select(
             F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
             F.col("low").alias("b"),
         )
