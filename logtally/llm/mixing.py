@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logtally.llm.bounds import small_or_shuffled
 from logtally.operators.ranking import with_position
 from logtally.runtime import ensure_checkpoint_dir
 from logtally.sources.tables import read_table
@@ -146,7 +147,9 @@ def mixed(sized: DataFrame, weights: Sequence[float], share: float) -> DataFrame
     sized = sized.select("doc_id", "source", "size").checkpoint()
     histogram = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     sizes = histogram.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("docs")
+        F.sum(F.col("size") * F.col("n")).alias("source_size"),
+        F.sum("n").alias("docs"),
+        F.sum(F.when(F.col("size") > 0, F.col("n")).otherwise(0)).alias("filled"),
     )
     targets = source_targets(sizes.select("source", "source_size"), weights, share)
     means = sizes.select(
@@ -154,20 +157,25 @@ def mixed(sized: DataFrame, weights: Sequence[float], share: float) -> DataFrame
         F.greatest(F.lit(1.0), F.col("source_size") / F.col("docs")).alias("mean_size"),
     )
     targets = targets.join(means, F.col("source").eqNullSafe(F.col("of"))).drop("of").checkpoint()
+    # Rounding evens out over many documents only, so each source has groups by its own number.
+    groups = sizes.select(
+        F.col("source").alias("in"),
+        F.greatest(F.lit(1), F.floor(F.col("filled") / ROWS_PER_GROUP)).alias("groups"),
+    )
     tilts = balanced(histogram.where("size > 0"), targets)
+    tilts = tilts.join(groups, F.col("source").eqNullSafe(F.col("in")))
     # A rate for each source and size; documents find theirs by both.
     full = F.col("target") >= F.col("source_size") * MOST_COPIES
     tilts = tilts.select(
-        F.col("source").alias("of"), "source_size", "target", "tilt", "mean_size", full.alias("full")
+        F.col("source").alias("of"), "source_size", "target", "tilt", "mean_size", "groups", full.alias("full")
     )
-    groups = max(1, sized.count() // ROWS_PER_GROUP)
-    placed = sized.join(tilts, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "source", "size", "source_size", "target",
+    placed = sized.join(small_or_shuffled(tilts), F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "source", "size", "source_size", "target", "groups",
         F.when(F.col("full"), float(MOST_COPIES))
         .otherwise(rate(F.col("tilt"), F.col("size"), F.col("mean_size"))).alias("rate"),
         F.xxhash64("doc_id").alias("order"),
     )
-    some = placed.where("size > 0").withColumn("group", F.pmod("order", F.lit(groups)))
+    some = placed.where("size > 0").withColumn("group", F.pmod("order", "groups"))
     lists = some.groupBy("source", "source_size", "target", "group").agg(
         F.sort_array(F.collect_list(F.struct("size", "order", "doc_id", "rate")), asc=False).alias("docs")
     )
