@@ -3,8 +3,10 @@
 Ordinary prose of a script has a typical number of characters per token, few tokens
 that stand for single bytes, and a typical entropy of its tokens.  Encoded data,
 symbol noise and endless repetition fall outside.  The bands come from the quartiles
-of all documents of the same language, script and order of length, since longer texts
-repeat more tokens.  Words are encoded one by one, so white space has no tokens.
+of all texts of the same language, script and order of length, since longer texts
+repeat more tokens.  Copies and near copies count once, or a text with many of them
+would set the band.  Where few texts remain, wider bands of the whole language hold.
+Words are encoded one by one, so white space has no tokens.
 """
 
 from __future__ import annotations
@@ -17,18 +19,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.llm.bounds import small_or_shuffled
 from logtally.llm.vocabularies import piece_cache, piece_model, vocabulary
 from logtally.llm.words import (
     WHITE_SPACE,
     Texts,
     Words,
+    mixed,
     run_hashes,
     slices,
     split_words,
     strings,
     text_bytes,
 )
-from logtally.runtime import fresh_dir
+from logtally.runtime import ensure_checkpoint_dir, fresh_dir
 from logtally.sources.tables import read_table
 
 SYMBOLS = np.zeros(256, bool)
@@ -55,13 +59,19 @@ class Bands:
     """Limits of ordinary texts.
 
     spreads: distance from the median, in distances between the quartiles.
-    least_spread: the least that counts as such a distance, as a share of the median.
+    language_spreads: the same for the bands of a whole language.
+    least_texts: with fewer unlike texts of a kind the bands of its language hold.
+    least_chars_spread, least_entropy_spread: the least that counts as a distance between
+    the quartiles, as a share of the median; ordinary prose of some hundred words has these.
     byte_share: share of single-byte tokens above the upper quartile.
     least_words: shorter texts fail.
     """
 
     spreads: float = 3.0
-    least_spread: float = 0.02
+    language_spreads: float = 5.0
+    least_texts: int = 30
+    least_chars_spread: float = 0.02
+    least_entropy_spread: float = 0.035
     byte_share: float = 0.1
     least_words: int = 50
 
@@ -114,6 +124,16 @@ def entropies(ids: np.ndarray, text: np.ndarray, counts: np.ndarray) -> np.ndarr
     return (np.log2(np.maximum(counts, 1)) - part / np.maximum(counts, 1)) / most
 
 
+def lowest_runs(words: Words, size: int = 3) -> np.ndarray:
+    """For each text the lowest hash of its runs of ``size`` words, mostly the same for near copies."""
+    runs, text = run_hashes(words, size)
+    lowest = np.zeros(len(words.first) - 1, np.uint64)
+    starts = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else text
+    if len(starts):
+        lowest[text[starts]] = np.minimum.reduceat(mixed(runs), starts)
+    return lowest.view(np.int64)
+
+
 def text_measures(docs: DataFrame, model: bytes) -> DataFrame:
     """Counts and tokenizer measures of every text; a null text has no words."""
 
@@ -139,6 +159,7 @@ def text_measures(docs: DataFrame, model: bytes) -> DataFrame:
                 "n_symbols": sums(SYMBOLS[texts.data], texts.offsets),
                 "n_dup_lines": repeated_lines(texts),
                 "n_repeat_words": repeated_words(words),
+                "lowest_run": lowest_runs(words),
                 "script": pa.array(SCRIPTS).take(
                     pa.array(by_script.reshape(n, kinds)[:, :-1].argmax(1))
                 ),
@@ -151,15 +172,54 @@ def text_measures(docs: DataFrame, model: bytes) -> DataFrame:
     return docs.select("doc_id", "lang", "text").mapInArrow(
         measure,
         f"doc_id {kind}, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-        "n_repeat_words bigint, script string, chars_per_token double, byte_share double, entropy double",
+        "n_repeat_words bigint, lowest_run bigint, script string, chars_per_token double, byte_share double, entropy double",
     )
 
 
-def outside(measure: str, bands: Bands) -> Column:
-    """Whether a measure lies outside its band, given its quartiles."""
-    low, middle, high = (F.col(f"{measure}_quartiles")[i] for i in range(3))
-    spread = F.greatest(high - low, F.lit(bands.least_spread) * middle)
-    return F.abs(F.col(measure) - middle) > bands.spreads * spread
+def limits(quartiles: Column, spreads: float, least: float) -> Column:
+    """The band around the median, ``low`` to ``high``."""
+    low, middle, high = (quartiles[i] for i in range(3))
+    reach = spreads * F.greatest(high - low, least * middle)
+    return F.struct((middle - reach).alias("low"), (middle + reach).alias("high"))
+
+
+def typical_bands(measured: DataFrame, bands: Bands) -> DataFrame:
+    """For each ``kind`` of text the bands ``chars`` and ``entropies`` and the limit ``most_bytes``.
+
+    Entropy falls with ``length``, so for the band of a language the part that goes by
+    length, ``slope`` times it, is taken off; within a kind the slope is 0.
+    """
+    ensure_checkpoint_dir(measured.sparkSession)
+    names = ("chars_per_token", "byte_share", "entropy", "length")
+    # Of near copies any one will do, but a rerun has to take the same.
+    one = F.min(F.struct(F.xxhash64(*names), *names)).alias("one")
+    unlike = measured.groupBy("kind", "lowest_run").agg(one).select("kind", "one.*").checkpoint()
+    slope = unlike.agg(F.regr_slope("entropy", "length")).first()[0]
+    slope = F.lit(round(slope or 0.0, 6))
+
+    def quartiles(value: Column) -> Column:
+        return F.percentile_approx(value, [0.25, 0.5, 0.75], 10_000)
+
+    def banded(groups, level: Column, spreads: float) -> DataFrame:
+        return groups.agg(
+            F.count(F.lit(1)).alias("texts"),
+            limits(quartiles(F.col("chars_per_token")), spreads, bands.least_chars_spread).alias("chars"),
+            limits(quartiles(level), spreads, bands.least_entropy_spread).alias("entropies"),
+            (quartiles(F.col("byte_share"))[2] + bands.byte_share).alias("most_bytes"),
+        )
+
+    own = banded(unlike.groupBy("kind"), F.col("entropy"), bands.spreads).alias("own")
+    level = F.col("entropy") - slope * F.col("length")
+    whole = banded(unlike.groupBy(F.col("kind.lang").alias("lang")), level, bands.language_spreads).alias("whole")
+    few = F.col("own.texts") < bands.least_texts
+    return own.join(whole, F.col("own.kind.lang").eqNullSafe(F.col("whole.lang"))).select(
+        "own.kind",
+        F.when(few, slope).otherwise(0.0).alias("slope"),
+        *[
+            F.when(few, F.col(f"whole.{name}")).otherwise(F.col(f"own.{name}")).alias(name)
+            for name in ("chars", "entropies", "most_bytes")
+        ],
+    )
 
 
 def text_quality(docs: DataFrame, model: bytes, bands: Bands = Bands()) -> DataFrame:
@@ -168,7 +228,8 @@ def text_quality(docs: DataFrame, model: bytes, bands: Bands = Bands()) -> DataF
     ``base_failed`` is true for short texts and for those that mostly repeat
     themselves.  ``kept`` is false for these and for texts outside a band of their
     language, script and length.  Null and empty texts fail for being short; a null
-    language is one of its own.
+    language is one of its own.  A text that is alone in its language has nothing to
+    be compared with and stays.
     """
     path = fresh_dir(docs.sparkSession, "text-measures")
     text_measures(docs, model).write.parquet(path)
@@ -178,19 +239,20 @@ def text_quality(docs: DataFrame, model: bytes, bands: Bands = Bands()) -> DataF
     measured = measured.select(
         "*",
         failed.alias("base_failed"),
-        F.struct("lang", "script", F.floor(F.log2(words + 1)).alias("length")).alias("kind"),
+        F.struct("lang", "script", F.floor(F.log2(words + 1)).alias("size")).alias("kind"),
+        # 0 at 255 words; the entropy of prose falls nearly in proportion to this.
+        F.log(F.greatest(F.lit(1.0), F.log2(words + 1)) / 8).alias("length"),
     )
-    names = ("chars_per_token", "byte_share", "entropy")
-    typical = measured.where(~F.col("base_failed")).groupBy("kind").agg(*[
-        F.percentile_approx(name, [0.25, 0.5, 0.75], 10_000).alias(f"{name}_quartiles") for name in names
-    ])
-    strange = outside("chars_per_token", bands) | outside("entropy", bands)
-    strange |= F.col("byte_share") > F.col("byte_share_quartiles")[2] + bands.byte_share
+    typical = small_or_shuffled(typical_bands(measured.where(~F.col("base_failed")), bands))
+    level = F.col("entropy") - F.col("slope") * F.col("length")
+    strange = ~F.col("chars_per_token").between(F.col("chars.low"), F.col("chars.high"))
+    strange |= ~level.between(F.col("entropies.low"), F.col("entropies.high"))
+    strange |= F.col("byte_share") > F.col("most_bytes")
     judged = measured.join(typical, measured["kind"].eqNullSafe(typical["kind"]), "left")
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~F.coalesce(strange, F.lit(False))).alias("kept"),
-        "script", *names,
+        "script", "chars_per_token", "byte_share", "entropy",
     )
 
 
