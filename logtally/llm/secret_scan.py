@@ -30,16 +30,18 @@ class Rule:
     """Matches of ``pattern`` whose ``group`` has ``least`` characters or more.
 
     Matches are sought from the left without overlap; short ones are dropped afterwards.
+    The secret is the group ``secret`` of a match, 0 for all of it.
     """
 
     kind: str
     pattern: str
     least: int = 1
     group: int = 0
+    secret: int = 0
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         found = re.finditer(self.pattern, text, re.ASCII)
-        return [m.span() for m in found if m.end(self.group) - m.start(self.group) >= self.least]
+        return [m.span(self.secret) for m in found if m.end(self.group) - m.start(self.group) >= self.least]
 
 
 BASE_RULES = (
@@ -58,7 +60,14 @@ SERVICE_RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    # Read from the beginning of a run of its characters, and only if the other two parts follow;
+    # trying each "eyJ" of a long run would take time with the square of its length.
+    Rule(
+        "web_token",
+        r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]{13,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,})"
+        r"[A-Za-z0-9_-]*?(eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,})",
+        secret=1,
+    ),
 )
 
 #: A query is a set of alternatives, each a set of trigrams that must all be there.
