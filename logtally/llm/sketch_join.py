@@ -236,12 +236,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     hundredths of the union.  Returns ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest id reachable by links.  A text with fewer words
     is one shingle as a whole; an empty or null text links with nothing.  ``doc_id``
-    is a whole number; rows that share one are joined by it.
+    is a whole number; rows that share one are joined by it.  Rows with a null id
+    link with nothing, and their component is null.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    docs = docs.where("doc_id IS NOT NULL")
-    all_docs = checksums(docs, size).checkpoint()
+    counted = checksums(docs, size).checkpoint()
+    docs, all_docs = docs.where("doc_id IS NOT NULL"), counted.where("doc_id IS NOT NULL")
     some = all_docs.where("n_shingles > 0")
     classes = some.groupBy("n_shingles", "same").agg(F.min("doc_id").alias("leader")).checkpoint()
     copies = some.join(classes, ["n_shingles", "same"]).where("doc_id > leader").select("doc_id")
@@ -262,7 +263,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         "n_shingles", "same", F.coalesce("component", "leader").alias("component_id")
     )
     found = all_docs.join(lowest, ["n_shingles", "same"], "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    nameless = counted.where("doc_id IS NULL").withColumn("component_id", F.lit(None).cast("bigint"))
+    return found.unionByName(nameless.select(found.columns))
 
 
 def in_blocks(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -301,11 +304,23 @@ def read_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The documents, all columns kept, less those near to one with a smaller id.
 
-    One document of each group stays, the one with the smallest id.
+    One document of each group stays, the one with the smallest id.  Of rows that
+    share both id and text one stays, the lowest by its other columns; so it is for
+    null ids, which are not compared otherwise.
     """
     groups = near_duplicates(docs, size, percent)
     later = groups.where("component_id < doc_id").select(F.col("doc_id").alias("_later"))
-    return docs.join(small_or_shuffled(later), F.col("doc_id") == F.col("_later"), "left_anti")
+    kept = docs.join(small_or_shuffled(later), F.col("doc_id") == F.col("_later"), "left_anti")
+    # Ids are mostly unique; only the texts of those that aren't are shuffled.
+    shared = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_shared"))
+    shared = small_or_shuffled(shared)
+    if shared.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("_shared"))
+    once = kept.join(shared, same, "left_semi").groupBy("doc_id", "text").agg(
+        F.min(F.struct(*docs.columns)).alias("_row")
+    )
+    return kept.join(shared, same, "left_anti").unionByName(once.select("_row.*"))
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
