@@ -40,11 +40,15 @@ class Texts:
 
 @dataclass
 class Words:
-    """Words of several texts: those of text i are ``first[i]`` up to ``first[i + 1]``."""
+    """Words of several texts: those of text i are ``first[i]`` up to ``first[i + 1]``.
+
+    ``starts`` has the byte where each word begins.
+    """
 
     codes: np.ndarray
     distinct: pa.Array
     first: np.ndarray
+    starts: np.ndarray
 
     def text_of_each(self) -> np.ndarray:
         """The text number of every word."""
@@ -96,7 +100,7 @@ def split_words(texts: Texts, separators: np.ndarray) -> Words:
     values = strings(texts.data[inside], np.append(kept[starts], kept[-1]))
     encoded = values.dictionary_encode()
     codes = encoded.indices.to_numpy(zero_copy_only=False)
-    return Words(codes, encoded.dictionary, np.searchsorted(starts, texts.offsets))
+    return Words(codes, encoded.dictionary, np.searchsorted(starts, texts.offsets), starts)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
