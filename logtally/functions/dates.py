@@ -38,6 +38,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return _to_micros(passed, days * 24 + F.date_part(F.lit("HOUR"), passed))
 
 
+def hour_number(ts: Column) -> Column:
+    """Hours since the start of 1970, as the zone-less time says."""
+    return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
+
+
 def report_day(
     ts: Column, start: dt.time = REPORT_CUT_START, end: dt.time = REPORT_CUT_END
 ) -> Column:
@@ -54,8 +59,8 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def day_of(ts: Column) -> Column:
-    """Midnight of the day of ``ts``."""
-    return F.date_trunc("DAY", ts)
+    """Midnight of the day of ``ts``, without a zone."""
+    return F.to_date(ts).cast("timestamp_ntz")
 
 
 def day_text(ts: Column) -> Column:

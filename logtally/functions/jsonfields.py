@@ -55,3 +55,21 @@ def json_string_array(obj: Column, key: str) -> Column:
         F.schema_of_variant(field).startswith("ARRAY"),
         F.try_variant_get(obj, f"$.{key}", "array<string>"),
     )
+
+
+def json_type(value: Column, line: Column, key: Column) -> Column:
+    """Type of a field's parsed ``value``: string, integer, fraction, boolean, null, object or array.
+
+    A number is an integer if it is written without fraction and exponent.  The parser
+    drops that for very large ones, so these are looked up in the ``line``.
+    """
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    written = F.get(F.map_values(F.map_filter(
+        F.from_json(line, "map<string,string>"), lambda name, _: name == key
+    )), 0)
+    named = {"STRING": "string", "BIGINT": "integer", "BOOLEAN": "boolean", "VOID": "null",
+             "OBJECT": "object", "ARRAY": "array"}
+    out = F.when(written.rlike(r"\A-?[0-9]+\z"), "integer").otherwise("fraction")
+    for name, shown in named.items():
+        out = F.when(kind == name, shown).otherwise(out)
+    return out

@@ -497,16 +497,16 @@ def _split_sql(sep: str, sep_re: str) -> str:
     )
 
 
-_COMMA = _split_sql("','", ",")
+COMMA_FIELDS = _split_sql("','", ",")
 _SPACE = _split_sql("' '", " ")
 _SOH = _split_sql("chr(1)", "\\x01")
-_INT = "CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END"
+INT_FIELD = "CASE WHEN regexp_full_match({x}, '-?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END"
 _DIGITS = "CASE WHEN regexp_full_match({x}, '[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
 _DEC = "regexp_full_match({x}, '-?[0-9]+(\\.[0-9]+)?')"
 
 VALID_SALES_CTE = f"""
 sales_f AS (
-  SELECT line_id, {_COMMA} AS f FROM landing_lines WHERE starts_with(file_name, 'sales/')
+  SELECT line_id, {COMMA_FIELDS} AS f FROM landing_lines WHERE starts_with(file_name, 'sales/')
 ), valid_sales AS (
   SELECT line_id, f[1] AS sale_day, CAST(f[2] AS DECIMAL(38,10)) AS amount,
          {_DIGITS.format(x='f[3]')} AS user_id,
@@ -517,7 +517,7 @@ sales_f AS (
 
 VALID_VISITS_CTE = f"""
 visits_f AS (
-  SELECT line_id, {_COMMA} AS f FROM landing_lines WHERE starts_with(file_name, 'visits/')
+  SELECT line_id, {COMMA_FIELDS} AS f FROM landing_lines WHERE starts_with(file_name, 'visits/')
 ), valid_visits AS (
   SELECT line_id, f[1] AS visit_day, {_DIGITS.format(x='f[2]')} AS user_id
   FROM visits_f WHERE len(f) = 2 AND {_DIGITS.format(x='f[2]')} IS NOT NULL
@@ -527,14 +527,14 @@ VALID_SCORES_CTE = f"""
 scores_f AS (
   SELECT line_id, {_SPACE} AS f FROM landing_lines WHERE starts_with(file_name, 'scores/')
 ), valid_scores AS (
-  SELECT line_id, f[1] AS class, {_INT.format(x='f[2]')} AS score
-  FROM scores_f WHERE len(f) = 2 AND {_INT.format(x='f[2]')} IS NOT NULL
+  SELECT line_id, f[1] AS class, {INT_FIELD.format(x='f[2]')} AS score
+  FROM scores_f WHERE len(f) = 2 AND {INT_FIELD.format(x='f[2]')} IS NOT NULL
 )"""
 
 VALID_NUMBERS_CTE = f"""
 valid_numbers AS (
-  SELECT line_id, file_name, line_no, {_INT.format(x='line')} AS n FROM landing_lines
-  WHERE starts_with(file_name, 'numbers/') AND {_INT.format(x='line')} IS NOT NULL
+  SELECT line_id, file_name, line_no, {INT_FIELD.format(x='line')} AS n FROM landing_lines
+  WHERE starts_with(file_name, 'numbers/') AND {INT_FIELD.format(x='line')} IS NOT NULL
 )"""
 
 DAILY_SALES_REPORT_SQL = f"""
@@ -658,7 +658,7 @@ SECONDARY_SORT_PAIRS_SQL = f"""
 WITH pairs_f AS (
   SELECT line, {_SPACE} AS f FROM landing_lines WHERE starts_with(file_name, 'pairs/')
 ), v AS (
-  SELECT line, {_INT.format(x='f[1]')} AS a, {_INT.format(x='f[2]')} AS b FROM pairs_f
+  SELECT line, {INT_FIELD.format(x='f[1]')} AS a, {INT_FIELD.format(x='f[2]')} AS b FROM pairs_f
   WHERE len(f) = 2
 )
 SELECT row_number() OVER (ORDER BY a DESC, b DESC, line) AS position, line
@@ -669,7 +669,7 @@ TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
 WITH prod_f AS (
   SELECT {_SOH} AS f FROM landing_lines WHERE starts_with(file_name, 'products/')
 ), v AS (
-  SELECT f[1] AS product, f[2] AS category, {_INT.format(x='f[3]')} AS revenue
+  SELECT f[1] AS product, f[2] AS category, {INT_FIELD.format(x='f[3]')} AS revenue
   FROM prod_f WHERE len(f) >= 3
 ), r AS (
   SELECT *, row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product) AS rn
@@ -680,9 +680,9 @@ SELECT product, category, revenue FROM r WHERE rn <= 3
 
 TEENAGE_STUDENTS_SQL = f"""
 WITH st_f AS (
-  SELECT {_COMMA} AS f FROM landing_lines WHERE starts_with(file_name, 'students/')
+  SELECT {COMMA_FIELDS} AS f FROM landing_lines WHERE starts_with(file_name, 'students/')
 ), v AS (
-  SELECT {_INT.format(x='f[1]')} AS id, f[2] AS name, {_INT.format(x='f[3]')} AS age
+  SELECT {INT_FIELD.format(x='f[1]')} AS id, f[2] AS name, {INT_FIELD.format(x='f[3]')} AS age
   FROM st_f WHERE len(f) >= 3
 )
 SELECT id, name, age FROM v WHERE id IS NOT NULL AND age IS NOT NULL AND age <= 18
@@ -698,25 +698,25 @@ WITH st_f AS (
          CASE WHEN len(f) >= 3 AND f[3] <> '\\N' THEN f[3] END AS c
   FROM st_f
 )
-SELECT {_INT.format(x='a')} AS id, name, {_INT.format(x='c')} AS age FROM g
+SELECT {INT_FIELD.format(x='a')} AS id, name, {INT_FIELD.format(x='c')} AS age FROM g
 """
 
 LANDING_LINE_VALIDATION_SQL = f"""
 WITH k AS (
   SELECT line_id, split_part(file_name, '/', 1) AS kind, file_name, line_no, line,
-         {_COMMA} AS c, {_SPACE} AS s, {_SOH} AS p
+         {COMMA_FIELDS} AS c, {_SPACE} AS s, {_SOH} AS p
   FROM landing_lines
 ), v AS (
   SELECT *, CASE kind
     WHEN 'sales' THEN len(c) = 3 AND {_DEC.format(x='c[2]')}
     WHEN 'visits' THEN len(c) = 2 AND {_DIGITS.format(x='c[2]')} IS NOT NULL
-    WHEN 'scores' THEN len(s) = 2 AND {_INT.format(x='s[2]')} IS NOT NULL
-    WHEN 'pairs' THEN len(s) = 2 AND {_INT.format(x='s[1]')} IS NOT NULL
-                      AND {_INT.format(x='s[2]')} IS NOT NULL
-    WHEN 'numbers' THEN {_INT.format(x='line')} IS NOT NULL
-    WHEN 'products' THEN len(p) >= 3 AND {_INT.format(x='p[3]')} IS NOT NULL
-    WHEN 'students' THEN len(c) >= 3 AND {_INT.format(x='c[1]')} IS NOT NULL
-                         AND {_INT.format(x='c[3]')} IS NOT NULL
+    WHEN 'scores' THEN len(s) = 2 AND {INT_FIELD.format(x='s[2]')} IS NOT NULL
+    WHEN 'pairs' THEN len(s) = 2 AND {INT_FIELD.format(x='s[1]')} IS NOT NULL
+                      AND {INT_FIELD.format(x='s[2]')} IS NOT NULL
+    WHEN 'numbers' THEN {INT_FIELD.format(x='line')} IS NOT NULL
+    WHEN 'products' THEN len(p) >= 3 AND {INT_FIELD.format(x='p[3]')} IS NOT NULL
+    WHEN 'students' THEN len(c) >= 3 AND {INT_FIELD.format(x='c[1]')} IS NOT NULL
+                         AND {INT_FIELD.format(x='c[3]')} IS NOT NULL
     ELSE false END AS ok
   FROM k
 )
@@ -732,7 +732,7 @@ CATEGORY_REVENUE_RANKING_SQL = f"""
 WITH prod_f AS (
   SELECT {_SOH} AS f FROM landing_lines WHERE starts_with(file_name, 'products/')
 ), v AS (
-  SELECT f[1] AS product, f[2] AS category, {_INT.format(x='f[3]')} AS revenue
+  SELECT f[1] AS product, f[2] AS category, {INT_FIELD.format(x='f[3]')} AS revenue
   FROM prod_f WHERE len(f) >= 3
 ), t AS (
   SELECT category, CAST(sum(revenue) AS BIGINT) AS category_total FROM v

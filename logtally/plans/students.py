@@ -11,13 +11,14 @@ rules: a null name never matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.records import row_to_map
 from logtally.functions.udfs import blockwise_count_sql, register_str_count, register_str_len
 from logtally.operators.aggregates import count_by_key
 from logtally.operators.joins import cogroup
+from logtally.operators.ranking import top_rows_per_group
 from logtally.runtime import fresh_database, fresh_dir
 from logtally.sinks.catalog import (
     append_into,
@@ -27,7 +28,8 @@ from logtally.sinks.catalog import (
     upsert_table,
 )
 from logtally.sinks.files import write_append, write_new, write_overwrite, write_quarantine
-from logtally.sources.jsonlines import corrupt_lines, name_age, name_score, people
+from logtally.sources.jsonlines import corrupt_lines, fields, name_age, name_score, people
+from logtally.sources.landing import kind_of
 from logtally.sources.tables import SCHEMAS, read_table
 
 PASS_MARK = 80  # qualifying score
@@ -48,6 +50,19 @@ def run_json_corrupt_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def json_field_inventory(lines: DataFrame) -> DataFrame:
+    """Which fields and value types the object lines of each record kind hold, and how often."""
+    kinds = fields(lines.select("file_name", "line")).select(
+        kind_of(F.col("file_name")).alias("kind"), "field", "value_type"
+    )
+    return count_by_key(kinds, ["kind", "field", "value_type"], "n_lines")
+
+
+def run_json_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and value types of all JSON-lines files, to be read before a schema is relied on."""
+    return json_field_inventory(json_lines(spark, root))
+
+
 def run_student_infos_from_json_strings(spark: SparkSession, root: str) -> DataFrame:
     """Student name and integer age from the student-info JSON lines."""
     return name_age(json_lines(spark, root), "student_infos")
@@ -121,6 +136,58 @@ def student_scores(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "student_scores")
 
 
+def unmatched_names(scores: DataFrame, infos: DataFrame) -> DataFrame:
+    """Score names without details of exactly that name, and the names they probably mean.
+
+    Those are the names of details that are equal but for case and spaces around them.
+    """
+    known = infos.select("name").distinct()
+    lost = count_by_key(scores, ["name"], "n_scores").join(known, "name", "left_anti")
+    plain = F.lower(F.trim("name")).alias("plain")
+    likely = known.groupBy(plain).agg(F.sort_array(F.collect_list("name")).alias("candidates"))
+    found = lost.select("*", plain).join(likely, "plain", "left")
+    none = F.array().cast("array<string>")
+    return found.select("name", "n_scores", F.coalesce("candidates", none).alias("candidates"))
+
+
+def run_unmatched_score_names(spark: SparkSession, root: str) -> DataFrame:
+    """Score names that joins by exact name lose, with the details they probably belong to."""
+    return unmatched_names(student_scores(spark, root), student_infos(spark, root))
+
+
+def report_cards(scores: DataFrame) -> DataFrame:
+    """Latest score of each student and subject, its change, and the student's place.
+
+    Places come from the number of students at each score, at most 101 a subject, so
+    no subject is sorted as a whole.
+    """
+    valid = scores.where(F.col("score").between(0, 100))
+    order = [F.desc("taken_at"), F.desc("score_id")]
+    last_two = top_rows_per_group(valid, ["name", "subject"], order, 2, "nth")
+
+    def nth(n: int):
+        return F.max(F.when(F.col("nth") == n, F.col("score")))
+
+    latest = last_two.groupBy("name", "subject").agg(
+        nth(1).alias("score"), (nth(1) - nth(2)).alias("change")
+    )
+    reached = count_by_key(latest, ["subject", "score"], "n")
+    better = Window.partitionBy("subject").orderBy(F.desc("score"))
+    places = reached.select(
+        "subject", "score",
+        (F.sum("n").over(better) - F.col("n") + 1).alias("place"),
+        F.sum("n").over(Window.partitionBy("subject")).alias("n_students"),
+    )
+    return latest.join(places, ["subject", "score"]).select(
+        "name", "subject", "score", "change", "place", "n_students"
+    )
+
+
+def run_student_report_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Report card of every student in every subject."""
+    return report_cards(student_scores(spark, root))
+
+
 def run_best_score_per_student(spark: SparkSession, root: str) -> DataFrame:
     """Highest score and number of exam rows per student name."""
     return student_scores(spark, root).groupBy("name").agg(
@@ -245,6 +312,32 @@ SELECT line_id, file_name, line_no, line FROM json_lines
 WHERE NOT coalesce({_OBJ}, false)
 """
 
+JSON_FIELD_INVENTORY_SQL = f"""
+WITH o AS (SELECT split_part(file_name, '/', 1) AS kind, line FROM json_lines WHERE {_OBJ})
+SELECT kind, key AS field,
+       CASE WHEN type IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN 'integer' WHEN type = 'DOUBLE' THEN 'fraction'
+            WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END AS value_type,
+       count(*) AS n_lines
+FROM o, json_each(o.line) GROUP BY ALL
+"""
+
+UNMATCHED_SCORE_NAMES_SQL = """
+SELECT s.name, count(*) AS n_scores,
+       coalesce((SELECT list(DISTINCT i.name ORDER BY i.name) FROM student_infos i
+                 WHERE lower(trim(i.name, ' ')) = lower(trim(s.name, ' '))), []) AS candidates
+FROM student_scores s WHERE s.name NOT IN (SELECT name FROM student_infos) GROUP BY s.name
+"""
+
+STUDENT_REPORT_CARDS_SQL = """
+WITH v AS (
+  SELECT *, lag(score) OVER w AS before, row_number() OVER (PARTITION BY name, subject ORDER BY taken_at DESC, score_id DESC) AS nth
+  FROM student_scores WHERE score BETWEEN 0 AND 100 WINDOW w AS (PARTITION BY name, subject ORDER BY taken_at, score_id)
+)
+SELECT name, subject, score, score - before AS change,
+       rank() OVER (PARTITION BY subject ORDER BY score DESC) AS place, count(*) OVER (PARTITION BY subject) AS n_students
+FROM v WHERE nth = 1
+"""
+
 STUDENT_INFOS_FROM_JSON_STRINGS_SQL = _objects_sql(
     "student_infos", f"{_STR_FIELD.format(k='name')} AS name, {_INT_FIELD.format(k='age')} AS age"
 )

@@ -11,7 +11,9 @@ from __future__ import annotations
 import dataclasses
 import re
 import typing
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,6 +78,29 @@ def scan_records(
     return scan_delimited(spark, path, sep, record_schema(record_type), strict)
 
 
+def change_records(
+    df: DataFrame, record_type: type, change: Callable[[typing.Any], typing.Any | None]
+) -> DataFrame:
+    """Rows turned into records of a dataclass, and what ``change`` makes of them turned into rows.
+
+    Fields are matched by name, whatever the order of the columns; other columns are
+    left out.  ``change`` takes a record and returns one, or None to drop it.  It runs inside the
+    tasks, so it suits rules that are easier to write on a record than on columns.
+    """
+    names = [f.name for f in dataclasses.fields(record_type)]
+    schema = record_schema(record_type)
+    selected = df.select(*[df[f.name].cast(f.dataType) for f in schema])
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = (change(record_type(**row)) for row in batch.to_pylist())
+            rows = [dataclasses.asdict(record) for record in records if record is not None]
+            columns = [pa.array([row[n] for row in rows], batch.schema.field(n).type) for n in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return selected.mapInArrow(turn, schema)
+
+
 _PARTITION_SEGMENT = re.compile(r"^[^/=]+=[^/]*$")
 
 

@@ -23,6 +23,7 @@ so ``2025-10-03,15.20,`` (a sale without user) has only two fields.
 
 from __future__ import annotations
 
+import typing
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -55,6 +56,22 @@ def _get(arr: Column, i: int) -> Column:
     return F.get(arr, i)
 
 
+@dataclass(frozen=True)
+class Student:
+    """A record of the student files; its fields stand in the order of the file's columns."""
+
+    id: int
+    name: str
+    age: int
+
+
+def record_columns(fields: Column, record_type: type) -> dict[str, Column]:
+    """The split fields as columns of a record type, by position, null where one is not of its type."""
+    parsers = {int: parse_int32, str: lambda text: text}
+    hints = typing.get_type_hints(record_type)
+    return {name: parsers[kind](_get(fields, i)) for i, (name, kind) in enumerate(hints.items())}
+
+
 @dataclass(frozen=True)
 class Layout:
     """How the lines of one record kind are split, typed and checked.
@@ -123,11 +140,7 @@ LAYOUTS = {
         ),
         Layout(
             "students", ",",
-            lambda f: {
-                "id": parse_int32(_get(f, 0)),
-                "name": _get(f, 1),
-                "age": parse_int32(_get(f, 2)),
-            },
+            lambda f: record_columns(f, Student),
             lambda f, c: (F.size(f) >= 3) & c["id"].isNotNull() & c["age"].isNotNull(),
         ),
     )

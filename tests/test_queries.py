@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from logtally.plans import landing, search, students, text, users
+from logtally.plans import history, journeys, landing, search, students, text, users
 from tests.conftest import as_bag, duck_views
 
 JOBS = {
@@ -40,6 +40,16 @@ JOBS = {
     "version_adoption": (search.run_version_adoption, search.VERSION_ADOPTION_SQL),
     "late_arrival_by_platform": (
         search.run_late_arrival_by_platform, search.LATE_ARRIVAL_BY_PLATFORM_SQL),
+    "user_search_history": (history.run_user_search_history, history.USER_SEARCH_HISTORY_SQL),
+    "nightly_run_changes": (history.run_nightly_run_changes, history.NIGHTLY_RUN_CHANGES_SQL),
+    "search_sessions": (journeys.run_search_sessions, journeys.SEARCH_SESSIONS_SQL),
+    "next_keyword_suggestions": (
+        journeys.run_next_keyword_suggestions, journeys.NEXT_KEYWORD_SUGGESTIONS_SQL),
+    "keyword_sales_credit": (journeys.run_keyword_sales_credit, journeys.KEYWORD_SALES_CREDIT_SQL),
+    "student_register": (journeys.run_student_register, journeys.STUDENT_REGISTER_SQL),
+    "json_field_inventory": (students.run_json_field_inventory, students.JSON_FIELD_INVENTORY_SQL),
+    "unmatched_score_names": (students.run_unmatched_score_names, students.UNMATCHED_SCORE_NAMES_SQL),
+    "student_report_cards": (students.run_student_report_cards, students.STUDENT_REPORT_CARDS_SQL),
     "category_revenue_ranking": (
         landing.run_category_revenue_ranking, landing.CATEGORY_REVENUE_RANKING_SQL),
     "word_count": (text.run_word_count, text.WORD_COUNT_SQL),
