@@ -1,4 +1,4 @@
-"""Join hints that depend on a counted size."""
+"""Helpers for joins: hints that depend on a counted size, and names that don't clash."""
 
 from __future__ import annotations
 
@@ -18,3 +18,13 @@ def small_or_shuffled(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     stored = df.checkpoint()
     return F.broadcast(stored) if stored.count() <= most else stored
+
+
+def renamed(df: DataFrame, other: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``df`` with names that no column of ``other`` has, and these names in order."""
+    names = []
+    for name in df.columns:
+        while name.lower() in {c.lower() for c in (*other.columns, *names)}:
+            name += "_"
+        names.append(name)
+    return df.toDF(*names), names

@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.bounds import small_or_shuffled
+from logtally.llm.bounds import renamed, small_or_shuffled
 from logtally.sources.tables import read_table
 
 WINDOW = 10
@@ -130,11 +130,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents, all columns kept, that hold no benchmark window."""
-    hits = benchmark_hits(docs, benchmark, window)
-    hits = small_or_shuffled(hits.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(hits, same, "left_anti")
+    """The documents, all columns kept, that hold no benchmark window.
+
+    A null or empty text holds none and stays; repeated rows stay or go together.
+    """
+    hits, (id_, hash_) = renamed(benchmark_hits(docs, benchmark, window).select("doc_id", "text_hash"), docs)
+    same = F.col("doc_id").eqNullSafe(F.col(id_)) & (F.xxhash64("text") == F.col(hash_))
+    return docs.join(small_or_shuffled(hits), same, "left_anti")
 
 
 def run_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.bounds import small_or_shuffled
+from logtally.llm.bounds import renamed, small_or_shuffled
 from logtally.operators.ranking import with_position
 from logtally.runtime import ensure_checkpoint_dir
 from logtally.sources.tables import read_table
@@ -198,13 +198,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], share: float) ->
     Rows that share an id are taken equally often.
     """
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    copies = mixed(sized, weights, share).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("copies").alias("_copies")
-    )
-    repeated = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).where("_copies > 0")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
-        *[docs[c] for c in docs.columns]
-    )
+    copies = mixed(sized, weights, share).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    copies, (id_, times) = renamed(copies, docs)
+    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col(id_)))
+    each = F.explode(F.array_repeat(F.struct(*docs.columns), F.col(times)))
+    return taken.select(each.alias("row")).select("row.*")
 
 
 def run_mixing(spark: SparkSession, root: str) -> DataFrame:

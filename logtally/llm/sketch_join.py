@@ -7,8 +7,8 @@ of the symmetric difference.  Sets of a size band that are similar enough differ
 at most d shingles; with d + 1 cells they agree in one at least.  Joining the
 cells therefore misses no pair.
 
-Sets that share a cell of a band form clusters of that band, and only within these
-are the sets themselves compared.  Equal sets are joined beforehand, so thousands of copies cost no
+Documents that share a cell all join the cluster of the smallest id among them, and only
+within clusters are the sets themselves compared.  Equal sets are joined beforehand, so thousands of copies cost no
 more than one, and a cluster too large for one task is compared block by block.
 """
 
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.llm.bounds import small_or_shuffled
+from logtally.llm.bounds import renamed, small_or_shuffled
 from logtally.llm.components import components
 from logtally.llm.words import (
     LOWER,
@@ -79,10 +79,8 @@ def band_cells(found: np.ndarray, band: int, top: int, percent: int) -> tuple[np
     return mixed(values + mixed(place)), cells - len(filled) <= spare
 
 
-def cell_keys(
-    found: np.ndarray, common: np.ndarray, tops: np.ndarray, percent: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the sketch cells of a set in all bands where a similar set may be, and their bands.
+def cell_keys(found: np.ndarray, common: np.ndarray, tops: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of the sketch cells of a set in all bands where a similar set may be.
 
     A pair meets in the band of its larger set, so a set has cells in its own
     band and in those that reach up to its size divided by the similarity.
@@ -94,7 +92,7 @@ def cell_keys(
     at = np.minimum(np.searchsorted(common, found), max(len(common) - 1, 0))
     rare = found[common[at] != found] if len(common) else found
     first, last = np.searchsorted(tops, [len(found), len(found) * 100 // percent])
-    keys, bands = [], []
+    keys = []
     for band in range(first, last + 1):
         own, enough = band_cells(rare, band, int(tops[band]), percent)
         cells = [own]
@@ -104,8 +102,7 @@ def cell_keys(
         if not enough:
             cells.append(mixed(np.array([band], np.uint64)))
         keys += cells
-        bands.append(np.full(sum(map(len, cells)), band, np.int32))
-    return np.concatenate(keys).view(np.int64), np.concatenate(bands)
+    return np.concatenate(keys).view(np.int64)
 
 
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -146,23 +143,21 @@ def checksums(docs: DataFrame, size: int) -> DataFrame:
 
 
 def sketch_cells(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The cell keys of each document's sketch, a row each, with their bands."""
+    """The cell keys of each document's sketch, a row each."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), size))
             tops = band_tops(max(map(len, sets)) * 100 // percent + 1)
-            none = np.empty(0, np.int64), np.empty(0, np.int32)
-            cells = [cell_keys(s, common.value, tops, percent) if len(s) else none for s in sets]
-            keys, bands = zip(*cells)
+            none = np.empty(0, np.int64)
+            keys = [cell_keys(s, common.value, tops, percent) if len(s) else none for s in sets]
             yield pa.record_batch({
                 "doc_id": np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys]),
-                "band": np.concatenate(bands),
                 "cell": np.concatenate(keys),
             })
 
-    return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, band int, cell bigint")
+    return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, cell bigint")
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -250,11 +245,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     # A document has dozens of cells, so even the cells of a huge group spread over many tasks.
     lowest = F.min("doc_id").over(Window.partitionBy("cell"))
-    # A document is a node of its own in each band, so it doesn't tie the bands' clusters together.
-    near = sketch_cells(distinct, size, percent).select(
-        F.struct("band", "doc_id").alias("a"), F.struct("band", lowest.alias("doc_id")).alias("b")
-    )
-    clusters = components(near)
+    near = sketch_cells(distinct, size, percent).select("doc_id", lowest.alias("cluster"))
+    near = near.where("doc_id > cluster").distinct().checkpoint()
+    clusters = near.unionByName(near.select("cluster", F.col("cluster").alias("doc_id")).distinct())
 
     members = read_sets(docs, in_blocks(clusters, all_docs), size)
     links = components(compared(members, percent))
@@ -270,13 +263,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def in_blocks(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
     """The documents in ``clusters``, with the number of blocks that a cluster is compared in."""
-    members = clusters.select("node.doc_id", F.xxhash64("component").alias("cluster"))
-    totals = members.join(sizes.select("doc_id", "n_shingles"), "doc_id").groupBy("cluster").agg(
+    totals = clusters.join(sizes.select("doc_id", "n_shingles"), "doc_id").groupBy("cluster").agg(
         F.greatest(
             F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
         ).alias("blocks")
     )
-    return members.join(totals, "cluster")
+    return clusters.join(totals, "cluster")
 
 
 def read_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -309,18 +301,19 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -
     null ids, which are not compared otherwise.
     """
     groups = near_duplicates(docs, size, percent)
-    later = groups.where("component_id < doc_id").select(F.col("doc_id").alias("_later"))
-    kept = docs.join(small_or_shuffled(later), F.col("doc_id") == F.col("_later"), "left_anti")
+    later = small_or_shuffled(groups.where("component_id < doc_id").select("doc_id"))
+    kept = docs.join(later, "doc_id", "left_anti")
     # Ids are mostly unique; only the texts of those that aren't are shuffled.
-    shared = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_shared"))
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared, (id_,) = renamed(shared.select("doc_id"), docs)
     shared = small_or_shuffled(shared)
     if shared.isEmpty():
         return kept
-    same = F.col("doc_id").eqNullSafe(F.col("_shared"))
-    once = kept.join(shared, same, "left_semi").groupBy("doc_id", "text").agg(
-        F.min(F.struct(*docs.columns)).alias("_row")
-    )
-    return kept.join(shared, same, "left_anti").unionByName(once.select("_row.*"))
+    same = F.col("doc_id").eqNullSafe(F.col(id_))
+    once = kept.join(shared, same, "left_semi").select(
+        F.struct("doc_id", "text").alias("key"), F.struct(*docs.columns).alias("row")
+    ).groupBy("key").agg(F.min("row").alias("row"))
+    return kept.join(shared, same, "left_anti").unionByName(once.select("row.*"))
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

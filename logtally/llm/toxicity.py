@@ -11,6 +11,7 @@ and then scores every document inside the tasks that read it.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -67,6 +68,19 @@ class Machine:
     weights: np.ndarray
     vectors: np.ndarray
 
+    @staticmethod
+    def opened(bias: float, terms: np.ndarray, weights: np.ndarray, vectors: np.ndarray) -> Machine:
+        """A machine from the terms with weights, and the weights and vectors in their order."""
+        row_of_term = np.zeros(1 << BUCKET_BITS, np.int16)
+        row_of_term[terms] = np.arange(1, len(terms) + 1)
+        return Machine(bias, row_of_term, np.insert(weights, 0, 0.0), np.insert(vectors, 0, 0.0, axis=0))
+
+    def compact(self) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+        """What ``opened`` takes: a few numbers for each term that has weights."""
+        terms = np.flatnonzero(self.row_of_term)
+        rows = self.row_of_term[terms]
+        return self.bias, terms, self.weights[rows], self.vectors[rows]
+
     def text_scores(self, texts: pa.Array) -> np.ndarray:
         """Probability of label 1 for each text."""
         terms, doc = distinct_terms(texts)
@@ -197,10 +211,18 @@ def learn(docs: DataFrame, labels: DataFrame, fit: Fit = Fit()) -> Machine:
                 ),
             })
 
+    def solve(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("doc_id")
+        machine = fitted(sample.column("terms"), sample.column("toxic").to_numpy().astype(float), fit)
+        return pa.table({"machine": [pickle.dumps(machine.compact())]})
+
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = rows.mapInArrow(read, f"doc_id {kind}, toxic int, terms binary").toArrow()
-    found = found.sort_by("doc_id")
-    return fitted(found.column("terms"), found.column("toxic").to_numpy().astype(float), fit)
+    sample = rows.mapInArrow(read, f"doc_id {kind}, toxic int, terms binary")
+    # The sample is bounded, so one task fits it; the driver only gets the few weights.
+    found = sample.groupBy().applyInArrow(solve, "machine binary").first()
+    if found is None:
+        return Machine.opened(0.0, np.empty(0, np.int64), np.empty(0), np.empty((0, fit.factors)))
+    return Machine.opened(*pickle.loads(found["machine"]))
 
 
 def toxicity_scores(docs: DataFrame, machine: Machine) -> DataFrame:
@@ -227,7 +249,10 @@ def toxicity_scores(docs: DataFrame, machine: Machine) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, machine: Machine) -> DataFrame:
-    """The documents, all columns kept, that aren't predicted toxic."""
+    """The documents, all columns kept, that aren't predicted toxic.
+
+    Null and empty texts are judged as texts without terms; repeated rows stay or go together.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
