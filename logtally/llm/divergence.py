@@ -28,7 +28,7 @@ from logtally.sources.tables import read_table
 SCALE = 10**9
 LEAST_DOCS = 3
 TOP_TERMS = 200
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 24 << 20
 
 #: Separator bytes of terms made of ASCII letters and all of non-ASCII.
 NO_LETTER = np.ones(256, bool)
@@ -114,13 +114,18 @@ def kept_terms(
 
 
 def share(count: Column, total: Column) -> Column:
-    """One plus the billionths that ``count`` and one more are of ``total``, rounded down."""
-    exact = (count + 1).cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(10,0)")
-    return 1 + F.call_function("div", exact, total.cast("decimal(20,0)"))
+    """One plus the billionths that ``count`` and one more are of ``total``, rounded down.
+
+    A long division, three digits at a time, stays exact in 64 bits for any real total.
+    """
+    done, left = F.lit(0), count + 1
+    for _ in range(3):
+        done, left = done * 1000 + F.call_function("div", left * 1000, total), left * 1000 % total
+    return 1 + done
 
 
 def shares(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """As ``share``, by long division, three digits at a time."""
+    """As ``share``, for arrays."""
     left, done = counts + 1, np.zeros(counts.shape, np.int64)
     for _ in range(3):
         whole, left = np.divmod(left * 1000, totals)
