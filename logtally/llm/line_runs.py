@@ -4,9 +4,11 @@ A run counts from ``least`` words on, in whole lines.  From each line two window
 open, the shortest runs of enough words that begin or end there.  A window's
 lowest line hash is its fingerprint, so equal windows have equal fingerprints
 wherever they stand (winnowing).  Windows whose fingerprint is found at one place
-only are dropped at once; the others are joined by their whole content.  Windows that
-open forwards and backwards reach every line of a repeated run, so matches are
-extended to both ends.
+only are dropped at once; the others are joined to the first place that has both
+their fingerprint and their content.
+
+Every line of a repeated run lies in a window that begins or ends inside the run, so
+together the windows cover the run to both ends.
 """
 
 from __future__ import annotations
@@ -67,8 +69,8 @@ def windows(
     pairs = np.unique(a * np.int64(len(counts) + 1) + b)
     a, b = pairs // (len(counts) + 1), pairs % (len(counts) + 1)
     if not len(a):
-        return a, a, a, a, a
-    place = (line - first[:-1][text]).astype(np.uint64)
+        return a, a, a, a.astype(np.uint64), a.astype(np.uint64)
+    place = (line - first[:-1][text]).astype(np.uint64) % np.uint64(2**PLACE_BITS)
     ranked = np.append((of_line >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)) | place, np.uint64(0))
     lowest = np.minimum.reduceat(ranked, np.stack([a, b + 1], 1).ravel())[::2]
     # A polynomial over the lines, shifted so that it doesn't depend on where the window stands.
@@ -80,9 +82,10 @@ def windows(
 
 
 def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """Runs of lines that stand earlier: ``doc_id``, first and last line from 0.
+    """Runs of lines that stand earlier: ``doc_id``, ``text_hash``, first and last line from 0.
 
-    Earlier is a smaller id, or the same id and a line before.
+    Earlier is a smaller id, the same id and a smaller hash of the text, or a line
+    before in the same text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
@@ -91,6 +94,7 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
             text, first, last, lowest, content = windows(*line_table(text_bytes(batch.column("text"))), least)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(text)),
+                "text_hash": batch.column("text_hash").take(pa.array(text)),
                 "first": pa.array(first, pa.int64()),
                 "last": pa.array(last, pa.int64()),
                 "fingerprint": pa.array((lowest >> np.uint64(PLACE_BITS)).astype(np.int64)),
@@ -99,26 +103,28 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
-        winnow, f"doc_id {kind}, first bigint, last bigint, fingerprint bigint, place bigint, content bigint"
+    found = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        winnow,
+        f"doc_id {kind}, text_hash bigint, first bigint, last bigint, fingerprint bigint, place bigint, content bigint",
     ).checkpoint()
-    here = F.struct("doc_id", "place")
+    # Places repeat after 2 ** PLACE_BITS lines; the first line tells these apart.
+    here = F.struct("doc_id", "text_hash", F.shiftright("first", PLACE_BITS), "place")
     twice = found.groupBy("fingerprint").agg(F.min(here).alias("low"), F.max(here).alias("high"))
     likely = found.join(twice.where("low <> high").select("fingerprint"), "fingerprint", "left_semi")
-    start = F.struct("doc_id", "first")
-    origin = likely.groupBy("content").agg(F.min(start).alias("low"), F.max(start).alias("high"))
-    later = likely.join(origin.where("low <> high").select("content", "low"), "content")
-    return later.where(start > F.col("low")).select("doc_id", "first", "last")
+    start, window = F.struct("doc_id", "text_hash", "first"), ["fingerprint", "content"]
+    origin = likely.groupBy(*window).agg(F.min(start).alias("low"), F.max(start).alias("high"))
+    later = likely.join(origin.where("low <> high").select(*window, "low"), window)
+    return later.where(start > F.col("low")).select("doc_id", "text_hash", "first", "last")
 
 
 def without_repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """Texts without the lines of runs of ``least`` words or more that stand earlier.
 
     Returns ``doc_id``, ``text``, ``n_lines`` of the given text and ``n_removed``.
-    The first copy of a run stays.  Null texts stay null; rows that share an id count as
-    one document, and rows with a null id are left as they are.
+    The first copy of a run stays.  Null texts stay null; rows that share both id and text
+    count as one document, and rows with a null id are left as they are.
     """
-    spans = repeated_runs(docs, least).groupBy("doc_id").agg(
+    spans = repeated_runs(docs, least).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("first", "last")).alias("runs")
     )
 
@@ -145,7 +151,8 @@ def without_repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFram
             })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").join(small_or_shuffled(spans), "doc_id", "left").mapInArrow(
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return rows.join(small_or_shuffled(spans), ["doc_id", "text_hash"], "left").mapInArrow(
         remove, f"doc_id {kind}, text string, n_lines bigint, n_removed bigint"
     )
 

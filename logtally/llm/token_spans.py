@@ -60,17 +60,14 @@ def part_token_counts(
     gap = len(separator.encode())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sizes = byte_ranks(ranks)
+        encode, sizes = byte_ranks(ranks)
         for batch in slices(batches, "whole"):
             lists = batch.column("bytes")
             per_doc = np.diff(lists.offsets.to_numpy())
             lengths = lists.flatten().to_numpy(zero_copy_only=False) + gap
             lengths[np.cumsum(per_doc) - 1] -= gap
             bounds = np.concatenate([[0], np.cumsum(lengths)])
-            ids = [
-                encoding.encode_to_numpy(text, disallowed_special=())
-                for text in batch.column("whole").to_pylist()
-            ]
+            ids = [encode(text) for text in batch.column("whole").to_pylist()]
             spans = np.concatenate([[0], np.cumsum(sizes[np.concatenate(ids)])])
             assert spans[-1] == text_bytes(batch.column("whole")).offsets[-1]
             # Empty parts repeat a bound; a token then goes to the last of them.

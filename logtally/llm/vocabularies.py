@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
@@ -14,6 +15,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
+#: Runs of white space that are too long for the pattern below, which looks back from their end.
+LONG_SPACE = re.compile(
+    "[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{20000,}"
+)
+
 #: How byte-level BPE vocabularies cut a text before merging.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -27,7 +33,7 @@ def vocabulary(name: str, folder: str | None = None) -> bytes:
 
 @lru_cache(maxsize=2)
 def byte_ranks(content: bytes):
-    """A tiktoken encoding of a rank file, and the number of bytes of each token."""
+    """A function from a text to its ids by a rank file, and the number of bytes of each token."""
     import tiktoken
 
     ranks = {
@@ -37,10 +43,24 @@ def byte_ranks(content: bytes):
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, rank in ranks.items():
         sizes[rank] = len(token)
-    encoding = tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    cut, uncut = (
+        partial(
+            tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy,
+            disallowed_special=(),
+        )
+        for pattern in (SPLIT_PATTERN, r"[\s\S]+")
     )
-    return encoding, sizes
+
+    def encode(text: str) -> np.ndarray:
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # White space is one piece, but the last of it goes with what follows.
+            end = run.end() - (run.end() < len(text))
+            ids += [cut(text[at : run.start()]), uncut(text[run.start() : end])]
+            at = end
+        return np.concatenate([*ids, cut(text[at:])])
+
+    return encode, sizes
 
 
 @lru_cache(maxsize=2)
