@@ -15,8 +15,9 @@ INT_TEXT = r"\A-?[0-9]+\z"  # optional minus sign, then decimal digits
 DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"  # as INT_TEXT, plus optional .digits
 DIGITS_TEXT = r"\A[0-9]+\z"  # digits only: no sign, no spaces
 
-# Exact type for summing money amounts written with a few decimals.
+# Exact type for summing money amounts, and the texts whose decimals it holds.
 AMOUNT_SUM_TYPE = "decimal(38,10)"
+AMOUNT_TEXT = r"\A-?[0-9]+(\.[0-9]{1,10}0*)?\z"
 
 
 def parse_int32(c: Column) -> Column:
@@ -34,6 +35,14 @@ def parse_digits_id(c: Column) -> Column:
     return F.when(c.rlike(DIGITS_TEXT), c.try_cast("bigint"))
 
 
+def digits_only(c: Column) -> Column:
+    """A number of any length written as digits only, without leading zeros, or null.
+
+    Equal numbers have equal texts, so ids beyond 64 bits can be counted and compared.
+    """
+    return F.when(c.rlike(DIGITS_TEXT), F.regexp_replace(c, r"\A0+(?=[0-9])", ""))
+
+
 def parse_decimal(c: Column, decimal_type: str = AMOUNT_SUM_TYPE) -> Column:
-    """Exact decimal value of a plain decimal text, or null."""
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast(decimal_type))
+    """Exact decimal value of a plain decimal text, or null if there is none or it would be rounded."""
+    return F.when(c.rlike(AMOUNT_TEXT), c.try_cast(decimal_type))

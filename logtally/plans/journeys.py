@@ -143,7 +143,7 @@ def visit_funnel(visits: DataFrame, log: DataFrame, sales: DataFrame) -> DataFra
 
     def active(df: DataFrame, day: str, step: str) -> DataFrame:
         known = df.where("user_id IS NOT NULL")
-        return known.select(F.col(day).alias("visit_day"), F.col("user_id").cast("decimal(38,0)"), F.lit(step).alias("step"))
+        return known.select(F.col(day).alias("visit_day"), F.col("user_id").cast("string"), F.lit(step).alias("step"))
 
     steps = active(visits, "visit_day", "visit").unionByName(active(log, "log_date", "search"))
     steps = steps.unionByName(active(sales, "sale_day", "sale"))
@@ -162,7 +162,10 @@ def run_daily_visit_funnel(spark: SparkSession, root: str) -> DataFrame:
     visits, sales = parse_visits(lines), parse_sales(lines)
     quarantine(visits, fresh_dir(spark, "quarantine-visits"))
     quarantine(sales, fresh_dir(spark, "quarantine-sales"))
-    return visit_funnel(valid_rows(visits), search_log(spark, root), valid_rows(sales))
+    users = {"user_id": F.col("user_digits")}  # ids of any length
+    return visit_funnel(
+        valid_rows(visits).withColumns(users), search_log(spark, root), valid_rows(sales).withColumns(users)
+    )
 
 
 def student_register(students: DataFrame) -> DataFrame:

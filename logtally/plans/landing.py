@@ -160,7 +160,8 @@ def typed_sales(parsed: DataFrame) -> DataFrame:
     and the user id digits only, on top of the sales layout."""
     day = F.when(F.col("sale_day").rlike(DAY_TEXT), F.try_to_date("sale_day", "yyyy-MM-dd"))
     amount = F.col("amount").try_cast(SALE_AMOUNT_TYPE)
-    ok = F.col("valid") & day.isNotNull() & F.col("user_id").isNotNull() & amount.isNotNull()
+    exact = amount == F.col("amount")  # an amount that would be rounded is set aside
+    ok = F.col("valid") & day.isNotNull() & F.col("user_id").isNotNull() & exact
     return parsed.select(
         "line_id", "file_name", "line_no", "line",
         day.alias("sale_day_date"), amount.alias("amount_stored"), "user_id",
@@ -218,7 +219,7 @@ def run_approx_sale_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def daily_visitors(visits: DataFrame) -> DataFrame:
     """Page views (valid lines) and distinct visitors per day."""
     return visits.groupBy("visit_day").agg(
-        F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv")
+        F.count(F.lit(1)).alias("pv"), F.count_distinct("user_digits").alias("uv")
     )
 
 
@@ -236,7 +237,7 @@ def daily_visitors_by_country(visits: DataFrame, profiles: DataFrame) -> DataFra
     user has one country, counting those rows per country counts distinct
     visitors and summing their visit counts gives page views.
     """
-    per_user = visits.groupBy("visit_day", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_user = visits.groupBy("visit_day", "user_digits", "user_id").agg(F.count(F.lit(1)).alias("_n"))
     joined = per_user.join(profiles.select("user_id", "country"), "user_id", "left")
     return joined.groupBy("visit_day", "country").agg(
         F.sum("_n").cast("bigint").alias("pv"), F.count(F.lit(1)).alias("uv")
@@ -254,6 +255,7 @@ def user_sales_visits(sales: DataFrame, visits: DataFrame) -> DataFrame:
     amounts = sales.where(F.col("user_id").isNotNull()).select(
         "user_id", F.col("amount").try_cast(SALE_AMOUNT_TYPE).alias("amount")
     ).where(F.col("amount").isNotNull())  # as in the typed sales table
+    visits = visits.where(F.col("user_id").isNotNull())
     return cogroup(
         amounts, visits.select("user_id", "visit_day"), "user_id",
         "amount", "visit_day", "amounts", "visit_days",

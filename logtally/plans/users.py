@@ -45,6 +45,7 @@ def run_names_and_colors_to_parquet(spark: SparkSession, root: str) -> DataFrame
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Lay rows out in ``key=value`` folders, one level per partition column."""
+    df = df.hint("rebalance", *partition_by)  # else every task writes a file into every folder
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 

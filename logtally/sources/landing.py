@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.numbers import (
+    digits_only,
     parse_decimal,
     parse_digits_id,
     parse_int32,
@@ -105,14 +106,19 @@ LAYOUTS = {
                 "sale_day": _get(f, 0),
                 "amount": parse_decimal(_get(f, 1)),
                 "user_id": parse_digits_id(_get(f, 2)),
+                "user_digits": digits_only(_get(f, 2)),
                 "signed_user_id": parse_int64(_get(f, 2)),
             },
             lambda f, c: (F.size(f) == 3) & c["amount"].isNotNull(),
         ),
         Layout(
             "visits", ",",
-            lambda f: {"visit_day": _get(f, 0), "user_id": parse_digits_id(_get(f, 1))},
-            lambda f, c: (F.size(f) == 2) & c["user_id"].isNotNull(),
+            lambda f: {
+                "visit_day": _get(f, 0),
+                "user_id": parse_digits_id(_get(f, 1)),
+                "user_digits": digits_only(_get(f, 1)),
+            },
+            lambda f, c: (F.size(f) == 2) & c["user_digits"].isNotNull(),
         ),
         Layout(
             "scores", " ",
@@ -168,7 +174,10 @@ def parse_sales(lines: DataFrame) -> DataFrame:
 
 
 def parse_visits(lines: DataFrame) -> DataFrame:
-    """Visit lines -> ``visit_day, user_id, valid``."""
+    """Visit lines -> ``visit_day, user_id, user_digits, valid``.
+
+    ``user_digits`` is the id as text, of any length; ``user_id`` is null beyond 64 bits.
+    """
     return parse(lines, "visits")
 
 

@@ -29,13 +29,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators.filters import filter_by_allow_lists
 from logtally.plans.search import DEFAULT_ALLOWED, SEARCH_COLUMNS, top_keywords
 from logtally.sources.landing import invalid_lines, kind_of, parse_sales, parse_visits, valid_rows
 from logtally.sources.tables import SCHEMAS
-from logtally.streaming.merge import read_if_exists, swap_days, upsert_partitions
+from logtally.streaming.merge import Staging, read_days, swap_days, upsert_partitions
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = (
@@ -142,11 +143,13 @@ def start_daily_keyword_uv(
     use_rocksdb(spark)
     uv = keyword_uv_stream(read_stream(spark, source, "search_log", batch_bytes))
 
+    staging = Staging(f"{checkpoint}/staging")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         with retained(batch) as changed:
             rows = changed.select("keyword", "uv", "log_date")
             upsert_partitions(rows, output, ["log_date", "keyword"], "log_date",
-                              f"{checkpoint}/staging/batch={batch_id}")
+                              staging.folder(batch.sparkSession, batch_id))
 
     writer = uv.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, f"{checkpoint}/state", available_now)
@@ -184,6 +187,8 @@ def start_daily_top_keywords(
     use_rocksdb(spark)
     uv = keyword_uv_stream(read_stream(spark, source, "search_log", batch_bytes), allowed)
 
+    staging = Staging(f"{checkpoint}/staging")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         with retained(batch) as changed:
             rows = changed.select("log_date", "keyword", "uv")
@@ -191,14 +196,14 @@ def start_daily_top_keywords(
 
             def report() -> DataFrame:
                 candidates = rows
-                previous = read_if_exists(session, output, REPORT_TABLE_SCHEMA)
+                schema = T.StructType.fromDDL(REPORT_TABLE_SCHEMA)
+                previous = read_days(session, output, schema, rows.select("log_date"))
                 if previous is not None:
-                    kept = previous.join(rows.select("log_date").distinct(), "log_date", "left_semi")
-                    kept = kept.join(rows, ["log_date", "keyword"], "left_anti")
+                    kept = previous.join(rows, ["log_date", "keyword"], "left_anti")
                     candidates = rows.unionByName(kept.select("log_date", "keyword", "uv"))
                 return top_keywords(candidates, n).select("keyword", "uv", "total_uv", "log_date")
 
-            swap_days(session, report, output, "log_date", f"{checkpoint}/staging/batch={batch_id}")
+            swap_days(session, report, output, "log_date", staging.folder(batch.sparkSession, batch_id))
 
     writer = uv.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, f"{checkpoint}/state", available_now)
@@ -264,6 +269,8 @@ def start_daily_sales(
     )
     report_path = f"{output}/report"
 
+    staging = Staging(f"{checkpoint}/staging")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         with retained(batch) as changed:
             rows = changed.select(
@@ -272,7 +279,7 @@ def start_daily_sales(
                 "sale_day",
             )
             upsert_partitions(rows, report_path, ["sale_day"], "sale_day",
-                              f"{checkpoint}/staging/batch={batch_id}")
+                              staging.folder(batch.sparkSession, batch_id))
 
     writer = per_day.writeStream.outputMode("update").foreachBatch(merge)
     report = _start(writer, f"{checkpoint}/state", available_now)
@@ -310,17 +317,19 @@ def start_daily_visitors(
     visits = valid_rows(parsed)
     pv = visits.groupBy("visit_day").agg(F.count(F.lit(1)).alias("pv"))
     uv = (
-        visits.dropDuplicates(["visit_day", "user_id"])
+        visits.dropDuplicates(["visit_day", "user_digits"])
         .groupBy("visit_day")
         .agg(F.count(F.lit(1)).alias("uv"))
     )
 
     def upserter(measure: str):
+        staging = Staging(f"{checkpoint}/staging-{measure}")
+
         def merge(batch: DataFrame, batch_id: int) -> None:
             with retained(batch) as changed:
                 upsert_partitions(
                     changed.select(measure, "visit_day"), f"{output}/{measure}", ["visit_day"],
-                    "visit_day", f"{checkpoint}/staging-{measure}/batch={batch_id}",
+                    "visit_day", staging.folder(batch.sparkSession, batch_id),
                 )
         return merge
 

@@ -19,6 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logtally.sinks.files import replace_partitions
 
@@ -36,10 +37,48 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
+def read_days(spark: SparkSession, path: str, schema: T.StructType, days: DataFrame) -> DataFrame | None:
+    """Rows of the table at ``path`` in the folders of ``days``, a column of day texts.
+
+    The days of a micro-batch are few and named in the filter, so other folders aren't read.
+    """
+    existing = read_if_exists(spark, path, T.StructType([*schema, T.StructField(PART, T.StringType())]))
+    if existing is None:
+        return None
+    parts = [f"d{day}" for (day,) in days.distinct().collect()]
+    return existing.where(F.col(PART).isin(parts)).drop(PART)
+
+
+def located(spark: SparkSession, path: str):
+    """A path and its file system, as Spark sees them."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` has been committed."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+    mark, files = located(spark, f"{path}/_SUCCESS")
+    return files.exists(mark)
+
+
+class Staging:
+    """Folders under ``root`` for the staged rows of a stream's micro-batches.
+
+    The last batch may run again after a failure, so the last two folders stay.  Older
+    ones are removed if this object made them.
+    """
+
+    def __init__(self, root: str):
+        self.root, self.made = root, []
+
+    def folder(self, spark: SparkSession, batch_id: int) -> str:
+        path = f"{self.root}/batch={batch_id}"
+        place, files = located(spark, path)
+        if path not in self.made and not files.exists(place):
+            self.made.append(path)
+        while len(self.made) > 2:
+            files.delete(located(spark, self.made.pop(0))[0], True)
+        return path
 
 
 def swap_days(
@@ -72,13 +111,10 @@ def upsert_partitions(
     spark = updates.sparkSession
 
     def merged() -> DataFrame:
-        existing = read_if_exists(spark, target, updates.schema)
+        existing = read_days(spark, target, updates.schema, updates.select(partition_by))
         if existing is None:
             return updates
-        touched = updates.select(partition_by).distinct()
-        kept = existing.select(*updates.columns).join(touched, partition_by, "left_semi").join(
-            updates.select(*keys), list(keys), "left_anti"
-        )
+        kept = existing.select(*updates.columns).join(updates.select(*keys), list(keys), "left_anti")
         return kept.unionByName(updates)
 
     swap_days(spark, merged, target, partition_by, staging)

@@ -64,15 +64,15 @@ def test_pairs_sort_numerically_at_the_extremes(spark):
 
 def test_students_strict_and_text_table_rules(spark):
     # Made-up student lines, including broken ones.
-    raw = lines(spark, "students", ["1,leo,17", "2,jack,x", "3,tom", "4,,18,extra", "",
-                                    "\\N,\\N,19", '5,"q,20'])
+    raw = lines(spark, "students", ["31,Mira Lund,17", "42,Oskar,x", "53,Ines", "64,,18,extra", "",
+                                    "\\N,\\N,19", '75,"q,20'])
     strict = sorted(tuple(r) for r in
                     valid_rows(parse_students(raw)).select("id", "name", "age").collect())
-    assert strict == [(1, "leo", 17), (4, "", 18), (5, "\"q", 20)]
+    assert strict == [(31, "Mira Lund", 17), (64, "", 18), (75, "\"q", 20)]
     lenient = sorted(parse_students_lenient(raw).collect(), key=str)
     assert sorted(map(tuple, lenient), key=str) == sorted([
-        (1, "leo", 17), (2, "jack", None), (3, "tom", None), (4, "", 18),
-        (None, None, None), (None, None, 19), (5, '"q', 20),
+        (31, "Mira Lund", 17), (42, "Oskar", None), (53, "Ines", None), (64, "", 18),
+        (None, None, None), (None, None, 19), (75, '"q', 20),
     ], key=str)
 
 
@@ -163,3 +163,18 @@ def test_best_qualified_pair_per_name(spark):
                                     ("bob", 81), ("bob", None)], "name STRING, score INT")
     got = sorted(tuple(r) for r in best_qualified_per_name(infos, scores).collect())
     assert got == [("bob", 30, 81), ("leo", 16, 95)]
+
+
+def test_ids_of_any_length_count_as_numbers(spark):
+    long = "9" * 20
+    raw = lines(spark, "visits", [f"d,{long}", f"d,00{long}", "d,7", "d,007", "d,-7", "d,0"])
+    report = landing.daily_visitors(valid_rows(parse_visits(raw)))
+    assert [tuple(r) for r in report.collect()] == [("d", 5, 3)]
+
+
+def test_amounts_are_never_rounded(spark):
+    raw = lines(spark, "sales", ["2025-10-01,1.005,7", "2025-10-01,1.0500,7", "2025-10-01,0.12345678901,7"])
+    parsed = parse_sales(raw)
+    assert sorted(str(r.amount) for r in valid_rows(parsed).collect()) == ["1.0050000000", "1.0500000000"]
+    stored = valid_rows(landing.typed_sales(parsed)).collect()
+    assert [str(r.amount_stored) for r in stored] == ["1.05"]

@@ -42,14 +42,14 @@ def test_record_schema_keeps_declaration_order():
 
 def test_scan_records_strict_and_lenient(spark):
     # Made-up student lines, one bad age and one short line.
-    path = write_text(spark, ["1,leo,17", "2,jack,x", "3,tom"])
+    path = write_text(spark, ["31,Mira Lund,17", "42,Oskar,x", "53,Ines"])
     lenient = sorted(tuple(r) for r in scan_records(spark, path, ",", Student, strict=False).collect())
-    assert lenient == [(1, "leo", 17), (2, "jack", None), (3, "tom", None)]
+    assert lenient == [(31, "Mira Lund", 17), (42, "Oskar", None), (53, "Ines", None)]
     with pytest.raises(PySparkException):
         scan_records(spark, path, ",", Student).collect()
-    good = write_text(spark, ["1,leo,17,extra", "2,,18"])
+    good = write_text(spark, ["31,Mira Lund,17,extra", "64,,18"])
     assert sorted(tuple(r) for r in scan_records(spark, good, ",", Student).collect()) == [
-        (1, "leo", 17), (2, "", 18)]
+        (31, "Mira Lund", 17), (64, "", 18)]
 
 
 def test_scan_delimited_with_control_separator(spark):

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import types as T
+
 from logtally.plans.search import daily_top_keywords
 from logtally.runtime import fresh_dir
 from logtally.sources.tables import SCHEMAS
 from logtally.streaming import jobs
-from logtally.streaming.merge import upsert_partitions
+from logtally.streaming.merge import Staging, read_days, upsert_partitions
 
 
 def search_rows(specs):
@@ -119,3 +121,25 @@ def test_replayed_batch_restores_a_day_that_a_failed_swap_removed(spark):
     upsert_partitions(change, lost, keys, "log_date", f"{staging}/1")
     got = sorted(tuple(r) for r in spark.read.parquet(lost).select("log_date", "keyword", "uv").collect())
     assert got == [("d1", "a", 5), ("d1", "b", 2), ("d2", "c", 3)]
+
+
+def test_a_merge_reads_only_the_days_it_changes(spark):
+    schema = T.StructType.fromDDL("keyword STRING, uv BIGINT, log_date STRING")
+    rows = spark.createDataFrame([("k", i, f"2025-10-0{i}") for i in range(1, 6)], schema)
+    out, keys = fresh_dir(spark, "days"), ["log_date", "keyword"]
+    upsert_partitions(rows, out, keys, "log_date", fresh_dir(spark, "stage"))
+    days = read_days(spark, out, schema, rows.where("uv = 3").select("log_date"))
+    assert [tuple(r) for r in days.collect()] == [("k", 3, "2025-10-03")]
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(part" in plan and "d2025-10-03" in plan
+
+
+def test_only_the_last_staged_batches_stay(spark):
+    root = fresh_dir(spark, "staged")
+    rows = spark.createDataFrame([("2025-10-01", 1)], "day STRING, n INT")
+    rows.write.parquet(f"{root}/batch=0")  # left by an earlier run
+    staging = Staging(root)
+    for batch in range(10):
+        rows.write.mode("overwrite").parquet(staging.folder(spark, batch))
+    kept = sorted(r[0] for r in spark.read.parquet(root).select("batch").distinct().collect())
+    assert kept == [0, 8, 9]
