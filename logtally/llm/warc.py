@@ -264,7 +264,9 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                     rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, columns)
 
-    return archives.where("path IS NOT NULL").select("path").repartition("path").mapInArrow(read, schema)
+    paths = archives.where("path IS NOT NULL").select("path")
+    # A task for each archive; dealt by number, as Spark would merge so few short rows into one task.
+    return paths.repartition(max(1, paths.count())).mapInArrow(read, schema)
 
 
 def run_page_archives(spark: SparkSession, root: str) -> DataFrame:
