@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from logtally.plans import history, journeys, landing, search, students, text, users
+from logtally.plans import activity, history, journeys, landing, search, students, text, users
 from tests.conftest import as_bag, duck_views
 
 JOBS = {
@@ -40,6 +40,9 @@ JOBS = {
     "version_adoption": (search.run_version_adoption, search.VERSION_ADOPTION_SQL),
     "late_arrival_by_platform": (
         search.run_late_arrival_by_platform, search.LATE_ARRIVAL_BY_PLATFORM_SQL),
+    "active_users": (activity.run_active_users, activity.ACTIVE_USERS_SQL),
+    "search_rate_peaks": (activity.run_search_rate_peaks, activity.SEARCH_RATE_PEAKS_SQL),
+    "user_overview": (activity.run_user_overview, activity.USER_OVERVIEW_SQL),
     "user_search_history": (history.run_user_search_history, history.USER_SEARCH_HISTORY_SQL),
     "nightly_run_changes": (history.run_nightly_run_changes, history.NIGHTLY_RUN_CHANGES_SQL),
     "search_sessions": (journeys.run_search_sessions, journeys.SEARCH_SESSIONS_SQL),
