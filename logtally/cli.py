@@ -19,9 +19,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.plans import journeys, landing, search, students, text, users
+from logtally.plans import activity, history, journeys, keywords, landing, privacy, search, students, text, users
 
-PLAN_MODULES = (search, journeys, text, landing, students, users)
+PLAN_MODULES = (search, keywords, journeys, activity, history, privacy, text, landing, students, users)
 
 
 def find_job(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -487,6 +487,35 @@ def run_landing_line_validation(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def landed_file_copies(lines: DataFrame) -> DataFrame:
+    """Every landed file with its lines, the line numbers it lacks, and the first file of the same content.
+
+    Files have the same content if their numbered lines are the same, each equally often, in
+    whatever order.  Each line becomes two 64-bit hashes whose sums stand for the file, so a file is
+    never gathered in one place; a chance match of both sums is out of reach.
+    """
+    sums = [
+        F.sum(F.xxhash64(F.lit(lane), "line_no", "line").cast("decimal(19,0)")).alias(f"sum{lane}") for lane in (1, 2)
+    ]
+    # Counted by file and number first, so a large file spreads over tasks.
+    numbers = lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("n"), *sums)
+    files = numbers.groupBy("file_name").agg(
+        F.sum("n").alias("n_lines"), F.greatest(F.max("line_no"), F.lit(0)).alias("last"),
+        F.count_if(F.col("line_no") > 0).alias("present"), F.sum("sum1").alias("sum1"), F.sum("sum2").alias("sum2"),
+    )
+    content = ["n_lines", "last", "present", "sum1", "sum2"]
+    first = files.groupBy(*content).agg(F.min("file_name").alias("first"))
+    return files.join(first, content).select(
+        "file_name", "n_lines", (F.col("last") - F.col("present")).alias("n_missing"),
+        F.when(F.col("first") != F.col("file_name"), F.col("first")).alias("copy_of"),
+    )
+
+
+def run_landed_file_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files that repeat another file or lack lines."""
+    return landed_file_copies(landing_lines(spark, root))
+
+
 # -------------------------------------------------------------- SQL oracles
 
 
@@ -748,3 +777,12 @@ WITH prod_f AS (
 SELECT v.product, v.category, v.revenue, r.category_total, r.category_rank
 FROM v JOIN r USING (category) WHERE v.revenue IS NOT NULL
 """
+
+LANDED_FILE_COPIES_SQL = """
+WITH f AS (
+  SELECT file_name, count(*) AS n_lines, list((line_no, line) ORDER BY line_no, line) AS content,
+         greatest(max(line_no), 0) - count(DISTINCT CASE WHEN line_no > 0 THEN line_no END) AS n_missing
+  FROM landing_lines GROUP BY file_name
+)
+SELECT file_name, n_lines, n_missing, nullif(min(file_name) OVER (PARTITION BY content), file_name) AS copy_of FROM f
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from logtally.plans import activity, history, journeys, landing, search, students, text, users
+from logtally.plans import activity, history, journeys, keywords, landing, privacy, search, students, text, users
 from tests.conftest import as_bag, duck_views
 
 JOBS = {
@@ -49,6 +49,11 @@ JOBS = {
     "next_keyword_suggestions": (
         journeys.run_next_keyword_suggestions, journeys.NEXT_KEYWORD_SUGGESTIONS_SQL),
     "keyword_sales_credit": (journeys.run_keyword_sales_credit, journeys.KEYWORD_SALES_CREDIT_SQL),
+    "keyword_spelling_corrections": (
+        keywords.run_keyword_spelling_corrections, keywords.KEYWORD_SPELLING_CORRECTIONS_SQL),
+    "keyword_text_lookup": (keywords.run_keyword_text_lookup, keywords.KEYWORD_TEXT_LOOKUP_SQL),
+    "erase_users": (privacy.run_erase_users, privacy.ERASE_USERS_SQL),
+    "landed_file_copies": (landing.run_landed_file_copies, landing.LANDED_FILE_COPIES_SQL),
     "student_register": (journeys.run_student_register, journeys.STUDENT_REGISTER_SQL),
     "json_field_inventory": (students.run_json_field_inventory, students.JSON_FIELD_INVENTORY_SQL),
     "unmatched_score_names": (students.run_unmatched_score_names, students.UNMATCHED_SCORE_NAMES_SQL),
