@@ -57,6 +57,28 @@ def slip_forms(keyword: Column) -> Column:
     )
 
 
+def with_neighbours(keywords: DataFrame) -> DataFrame:
+    """The keywords that may be one slip away from one with far more or far fewer users.
+
+    A slip leaves the first or the second half of a keyword as it was.  So a keyword needs to be
+    looked at only if its half stands in another one of nearly the same length.
+    """
+    def half(shorter: Column, side: str) -> Column:
+        size = F.floor((shorter - 1) / 2).cast("int")
+        text = F.left("keyword", size) if side == "first" else F.right("keyword", size)
+        return F.xxhash64(shorter, F.lit(side), text)
+
+    length = F.char_length("keyword")
+    halves = keywords.select("place", "n_users", F.explode(F.array(*[
+        half(shorter, side) for shorter in (length, length - 1) for side in ("first", "last")
+    ])).alias("half"))
+    spread = halves.groupBy("half").agg(F.max("n_users").alias("most"), F.min("n_users").alias("least")).where(
+        F.col("most") >= MORE_USERS * F.col("least")
+    )
+    far = (F.col("most") >= MORE_USERS * F.col("n_users")) | (F.col("n_users") >= MORE_USERS * F.col("least"))
+    return keywords.join(halves.join(spread, "half").where(far).select("place"), "place", "left_semi")
+
+
 def spelling_corrections(log: DataFrame) -> DataFrame:
     """Keywords one slip away from a far more popular one, with the most popular of these.
 
@@ -71,7 +93,7 @@ def spelling_corrections(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_users")
     )
     numbered = with_position(users, [F.desc("n_users"), F.asc("keyword")], "place")
-    forms = numbered.select("place", "n_users", F.explode(slip_forms(F.col("keyword"))).alias("f")).select(
+    forms = with_neighbours(numbered).select("place", "n_users", F.explode(slip_forms(F.col("keyword"))).alias("f")).select(
         "place", "n_users", "f.form", "f.side"
     )
     row, shared = F.struct("place", "n_users"), Window.partitionBy("form")
