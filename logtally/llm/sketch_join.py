@@ -8,8 +8,12 @@ at most d shingles; with d + 1 cells they agree in one at least.  Joining the
 cells therefore misses no pair.
 
 Documents that share a cell all join the cluster of the smallest id among them, and only
-within clusters are the sets themselves compared.  Equal sets are joined beforehand, so thousands of copies cost no
-more than one, and a cluster too large for one task is compared block by block.
+within clusters are the sets themselves compared.  Equal sets are joined beforehand, so
+thousands of copies cost no more than one.
+
+A cluster too large for one task is dealt to blocks, and a few of its documents go to all of
+them.  Near copies mostly link to one of these and thereby to each other.  Only documents that
+this leaves outside of the cluster's main group are then compared across blocks.
 """
 
 from __future__ import annotations
@@ -41,6 +45,7 @@ BAND_RATIO = 1.5
 SAMPLE_DOCS = 5_000
 BLOCK_DOCS = 1_500
 BLOCK_SHINGLES = 2_000_000
+SHARED_PART = 30  # of so many documents in a block, one is in all blocks of its cluster
 
 
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -160,13 +165,14 @@ def sketch_cells(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(read, "doc_id bigint, cell bigint")
 
 
-def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """The smallest id that each set reaches by links of at least ``percent`` similarity.
+def linked(ids: np.ndarray, sets: list[np.ndarray], shared: np.ndarray, percent: int) -> np.ndarray:
+    """An id that each set reaches by links of at least ``percent`` similarity.
 
+    It is the smallest among the ``shared`` ones, or the smallest of all if none of these is reached.
     Sets are visited from one to the next; each is compared with those not yet
     reached, so a large group costs few comparisons for each of its members.
     """
-    order = np.argsort(ids, kind="stable")
+    order = np.lexsort((ids, ~shared))
     flat, row = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     sizes = np.array([len(sets[i]) for i in order])
     ends = np.cumsum(sizes)
@@ -198,30 +204,25 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def compared(members: DataFrame, percent: int) -> DataFrame:
-    """Links within clusters, as edges from each document to the smallest it reaches.
+    """Links within clusters, as edges ``a``, ``b`` from each document to one that it reaches.
 
-    ``members`` has ``cluster``, ``blocks``, ``doc_id`` and ``shingles``.  Every two
-    blocks of a cluster meet in one group.
+    ``members`` has ``cluster``, ``doc_id``, ``shingles`` and ``places``.  Documents of a cluster
+    are compared in each place that they have in common.
     """
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    dealt = members.select("*", block.alias("block"), other).select(
-        "cluster",
-        F.least("block", "other").alias("i"),
-        F.greatest("block", "other").alias("j"),
-        "doc_id",
-        "shingles",
+    dealt = members.select(
+        "cluster", "doc_id", "shingles", (F.size("places") > 1).alias("shared"), F.explode("places").alias("place")
     )
 
     def compare(group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_numpy()
+        shared = group.column("shared").to_numpy()
         shingles = group.column("shingles").combine_chunks()
         bounds = shingles.offsets.to_numpy()
         values = shingles.values.to_numpy()
         sets = [values[a:b] for a, b in pairwise(bounds)]
-        return pa.table({"a": ids, "b": linked(ids, sets, percent)})
+        return pa.table({"cluster": group.column("cluster"), "a": ids, "b": linked(ids, sets, shared, percent)})
 
-    return dealt.groupBy("cluster", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+    return dealt.groupBy("cluster", "place").applyInArrow(compare, "cluster bigint, a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -249,8 +250,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     near = near.where("doc_id > cluster").distinct().checkpoint()
     clusters = near.unionByName(near.select("cluster", F.col("cluster").alias("doc_id")).distinct())
 
-    members = read_sets(docs, in_blocks(clusters, all_docs), size)
-    links = components(compared(members, percent))
+    wanted = small_or_shuffled(in_blocks(clusters, all_docs))
+    links = compared(read_sets(docs, wanted, size), percent)
+    if not wanted.where("blocks > 1").isEmpty():
+        links = links.checkpoint()
+        apart = small_or_shuffled(across_blocks(links, wanted))
+        links = links.unionByName(compared(read_sets(docs, apart, size), percent))
+    links = components(links)
 
     lowest = classes.join(links, F.col("leader") == F.col("node"), "left").select(
         "n_shingles", "same", F.coalesce("component", "leader").alias("component_id")
@@ -262,13 +268,46 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def in_blocks(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The documents in ``clusters``, with the number of blocks that a cluster is compared in."""
+    """The documents in ``clusters``, with the number of ``blocks`` of the cluster and their own as ``places``.
+
+    The smallest document and a few others have a place in every block.
+    """
     totals = clusters.join(sizes.select("doc_id", "n_shingles"), "doc_id").groupBy("cluster").agg(
         F.greatest(
             F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
         ).alias("blocks")
     )
-    return clusters.join(totals, "cluster")
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit("shared")), SHARED_PART * F.col("blocks")) == 0
+    places = F.when(
+        (F.col("doc_id") == F.col("cluster")) | chosen, F.sequence(F.lit(0), F.col("blocks") - 1)
+    ).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
+    return clusters.join(totals, "cluster").select("cluster", "blocks", "doc_id", places.alias("places"))
+
+
+def across_blocks(links: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``places`` where documents of clusters in several blocks still have to meet.
+
+    Documents of a cluster that reach the same one are a group.  All of the largest group are
+    linked already, so they meet only the others, while these meet all.  A cluster that is one group is done.
+    """
+    blocks = small_or_shuffled(wanted.where("blocks > 1").select("cluster", "blocks").distinct())
+    reached = links.join(blocks, "cluster").groupBy("cluster", "blocks", "a").agg(F.min("b").alias("b"))
+    groups = reached.groupBy("cluster", "b").agg(F.count(F.lit(1)).alias("n"))
+    largest = groups.groupBy("cluster").agg(
+        F.max_by("b", F.struct("n", "b")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("total")
+    ).where("most < total")
+    rows = reached.join(small_or_shuffled(largest), "cluster").select(
+        "cluster",
+        F.col("a").alias("doc_id"),
+        (F.col("b") == F.col("main")).alias("inside"),
+        F.ceil(F.col("blocks") * F.col("most") / F.col("total")).alias("inner"),
+        F.ceil(F.col("blocks") * (F.col("total") - F.col("most")) / F.col("total")).alias("outer"),
+    )
+    key, every = F.xxhash64("doc_id"), F.col("inner") + F.col("outer")
+    own = F.when(F.col("inside"), F.col("outer") + F.pmod(key, "inner")).otherwise(F.pmod(key, "outer"))
+    others = F.sequence(F.lit(0), F.when(F.col("inside"), F.col("outer")).otherwise(every) - 1)
+    places = F.transform(others, lambda other: F.least(own, other) * every + F.greatest(own, other))
+    return rows.select("cluster", "doc_id", places.alias("places"))
 
 
 def read_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -279,7 +318,7 @@ def read_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
             sets = list(shingle_sets(batch.column("text"), size))
             yield pa.record_batch({
                 "cluster": batch.column("cluster"),
-                "blocks": batch.column("blocks"),
+                "places": batch.column("places"),
                 "doc_id": batch.column("doc_id"),
                 "shingles": pa.ListArray.from_arrays(
                     pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()),
@@ -287,9 +326,9 @@ def read_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 ),
             })
 
-    rows = docs.select("doc_id", "text").join(small_or_shuffled(wanted), "doc_id")
-    return rows.select("cluster", "blocks", "doc_id", "text").mapInArrow(
-        read, "cluster bigint, blocks bigint, doc_id bigint, shingles array<bigint>"
+    rows = docs.select("doc_id", "text").join(wanted, "doc_id")
+    return rows.select("cluster", "places", "doc_id", "text").mapInArrow(
+        read, "cluster bigint, places array<bigint>, doc_id bigint, shingles array<bigint>"
     )
 
 
