@@ -250,11 +250,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     near = near.where("doc_id > cluster").distinct().checkpoint()
     clusters = near.unionByName(near.select("cluster", F.col("cluster").alias("doc_id")).distinct())
 
-    wanted = small_or_shuffled(in_blocks(clusters, all_docs))
+    large = small_or_shuffled(large_clusters(clusters, all_docs))
+    wanted = small_or_shuffled(in_blocks(clusters, large))
     links = compared(read_sets(docs, wanted, size), percent)
-    if not wanted.where("blocks > 1").isEmpty():
+    if not large.isEmpty():
         links = links.checkpoint()
-        apart = small_or_shuffled(across_blocks(links, wanted))
+        apart = small_or_shuffled(across_blocks(links, large))
         links = links.unionByName(compared(read_sets(docs, apart, size), percent))
     links = components(links)
 
@@ -267,31 +268,35 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return found.unionByName(nameless.select(found.columns))
 
 
-def in_blocks(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The documents in ``clusters``, with the number of ``blocks`` of the cluster and their own as ``places``.
-
-    The smallest document and a few others have a place in every block.
-    """
-    totals = clusters.join(sizes.select("doc_id", "n_shingles"), "doc_id").groupBy("cluster").agg(
+def large_clusters(clusters: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Clusters that one task can't compare, with the number of ``blocks`` that they need."""
+    return clusters.join(sizes.select("doc_id", "n_shingles"), "doc_id").groupBy("cluster").agg(
         F.greatest(
             F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
         ).alias("blocks")
-    )
+    ).where("blocks > 1")
+
+
+def in_blocks(clusters: DataFrame, large: DataFrame) -> DataFrame:
+    """The documents in ``clusters``, with the numbers of their blocks as ``places``.
+
+    The smallest document of a large cluster and a few others have a place in every block.
+    """
     chosen = F.pmod(F.xxhash64("doc_id", F.lit("shared")), SHARED_PART * F.col("blocks")) == 0
-    places = F.when(
-        (F.col("doc_id") == F.col("cluster")) | chosen, F.sequence(F.lit(0), F.col("blocks") - 1)
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    places = F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("bigint"))).when(
+        (F.col("doc_id") == F.col("cluster")) | chosen, every
     ).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
-    return clusters.join(totals, "cluster").select("cluster", "blocks", "doc_id", places.alias("places"))
+    return clusters.join(large, "cluster", "left").select("cluster", "doc_id", places.alias("places"))
 
 
-def across_blocks(links: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``places`` where documents of clusters in several blocks still have to meet.
+def across_blocks(links: DataFrame, large: DataFrame) -> DataFrame:
+    """The ``places`` where documents of ``large`` clusters still have to meet.
 
     Documents of a cluster that reach the same one are a group.  All of the largest group are
     linked already, so they meet only the others, while these meet all.  A cluster that is one group is done.
     """
-    blocks = small_or_shuffled(wanted.where("blocks > 1").select("cluster", "blocks").distinct())
-    reached = links.join(blocks, "cluster").groupBy("cluster", "blocks", "a").agg(F.min("b").alias("b"))
+    reached = links.join(large, "cluster").groupBy("cluster", "blocks", "a").agg(F.min("b").alias("b"))
     groups = reached.groupBy("cluster", "b").agg(F.count(F.lit(1)).alias("n"))
     largest = groups.groupBy("cluster").agg(
         F.max_by("b", F.struct("n", "b")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("total")

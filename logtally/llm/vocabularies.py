@@ -85,22 +85,24 @@ def piece_model(content: bytes):
 class PieceCache:
     """Token ids of short strings, remembered between batches of one Python worker.
 
-    ``encode`` turns a list of strings into lists of ids.  When more than
-    ``most`` strings are known they are forgotten and encoded anew as needed.
+    ``encode`` turns a list of strings into lists of ids.  When more than ``most`` strings
+    are known, or these hold more than ``size`` characters, they are forgotten and encoded
+    anew as needed.
     """
 
-    def __init__(self, encode, most: int = 700_000):
-        self.encode, self.most = encode, most
+    def __init__(self, encode, most: int = 700_000, size: int = 16 << 20):
+        self.encode, self.most, self.size = encode, most, size
         self.clear()
 
     def clear(self) -> None:
         self.rows: dict[str, int] = {}
+        self.held = 0
         self.flat = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
     def ids(self, distinct: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the strings ``distinct[codes]``, one after the other, and how many each has."""
-        if len(self.rows) > self.most:
+        if len(self.rows) > self.most or self.held > self.size:
             self.clear()
         names = distinct.to_pylist()
         new = [name for name in names if name not in self.rows]
@@ -109,6 +111,7 @@ class PieceCache:
             found = self.encode(new[at : at + 10_000])
             sizes += map(len, found)
             pieces.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        self.held += sum(map(len, new))
         self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
         self.flat = np.concatenate(pieces)
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes, dtype=np.int64)])

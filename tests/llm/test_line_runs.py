@@ -6,11 +6,12 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from logtally.llm.bounds import value_bytes
 from logtally.llm.line_runs import without_repeated_runs
-from logtally.llm.vocabularies import byte_ranks, json_tokenizer, vocabulary
+from logtally.llm.vocabularies import PieceCache, byte_ranks, json_tokenizer, vocabulary
 
 SCHEMA = "doc_id BIGINT, text STRING, first INT"
 
@@ -70,3 +71,11 @@ def test_bytes_of_rows_count_what_arrays_hold(spark):
     df = spark.createDataFrame([(["ab", None], 1), (None, 2)], "a ARRAY<STRING>, n INT")
     sizes = [r[0] for r in df.select(value_bytes(df["a"], df.schema["a"].dataType)).collect()]
     assert sizes == [16 + 10 + 8, 8]
+
+
+def test_a_cache_of_long_strings_forgets_them():
+    cache = PieceCache(lambda names: [list(name.encode()) for name in names], size=100)
+    for text in ("a" * 90, "b" * 90, "c" * 5):
+        ids, counts = cache.ids(pa.array([text, "x"]), np.array([0, 1, 0]))
+        assert bytes(ids.tolist()).decode() == f"{text}x{text}" and counts.tolist() == [len(text), 1, len(text)]
+    assert set(cache.rows) == {"c" * 5, "x"}
