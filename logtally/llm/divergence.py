@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.llm.bounds import small_or_shuffled
-from logtally.llm.words import LOWER, Texts, slices, split_words, text_bytes
+from logtally.llm.words import LOWER, Texts, looked_up, slices, split_words, text_bytes
 from logtally.runtime import fresh_dir
 from logtally.sources.tables import read_table
 
@@ -29,6 +29,7 @@ SCALE = 10**9
 LEAST_DOCS = 3
 TOP_TERMS = 200
 SLICE_BYTES = 24 << 20
+OUT_ROWS = 1 << 16
 
 #: Separator bytes of terms made of ASCII letters and all of non-ASCII.
 NO_LETTER = np.ones(256, bool)
@@ -37,6 +38,32 @@ NO_LETTER[ord("A") : ord("Z") + 1] = False
 NO_LETTER[ord("a") : ord("z") + 1] = False
 
 
+def slice_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of ``term_counts`` for one slice of documents."""
+    texts = text_bytes(batch.column("text"))
+    words = split_words(Texts(looked_up(LOWER, texts.data), texts.offsets), NO_LETTER)
+    langs, lang = np.unique(batch.column("lang").to_numpy(zero_copy_only=False), return_inverse=True)
+    sources, source = np.unique(batch.column("source").to_numpy(zero_copy_only=False), return_inverse=True)
+    groups, group = np.unique(lang * len(sources) + source, return_inverse=True)
+    size = max(1, len(words.distinct))
+    # Sorted by group, term and text, equal words lie together and need no hash table.
+    keys = np.repeat(group * size * len(group) + np.arange(len(group)), np.diff(words.first))
+    keys += words.codes * np.int64(len(group))
+    keys.sort()
+    pairs = np.flatnonzero(np.diff(keys, prepend=-1))
+    terms = keys[pairs] // len(group)
+    first = np.flatnonzero(np.diff(terms, prepend=-1))
+    group, term = np.divmod(terms[first], size)
+    return pa.record_batch({
+        "lang": pa.array(langs[groups[group] // len(sources)], pa.string()),
+        "source": pa.array(sources[groups[group] % len(sources)], pa.string()),
+        "term": words.distinct.take(pa.array(term)).cast(pa.string()),
+        "n": np.diff(pairs[first], append=len(keys)),
+        "docs": np.diff(first, append=len(pairs)),
+        "named": ~pd.Series(term).duplicated().to_numpy(),
+    })
+
+
 def term_counts(docs: DataFrame) -> DataFrame:
     """Occurrences ``n`` and documents ``docs`` of terms by ``lang`` and ``source``.
 
@@ -46,22 +73,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            texts = text_bytes(batch.column("text"))
-            words = split_words(Texts(LOWER[texts.data], texts.offsets), NO_LETTER)
-            langs, lang = np.unique(batch.column("lang").to_numpy(zero_copy_only=False), return_inverse=True)
-            sources, source = np.unique(batch.column("source").to_numpy(zero_copy_only=False), return_inverse=True)
-            size = max(1, len(words.distinct))
-            each, pairs = pd.factorize(words.text_of_each() * size + words.codes)
-            group = lang * len(sources) + source
-            place, keys = pd.factorize(group[pairs // size] * size + pairs % size)
-            yield pa.record_batch({
-                "lang": pa.array(langs[keys // size // len(sources)], pa.string()),
-                "source": pa.array(sources[keys // size % len(sources)], pa.string()),
-                "term": words.distinct.take(pa.array(keys % size)).cast(pa.string()),
-                "n": np.bincount(place, np.bincount(each), len(keys)).astype(np.int64),
-                "docs": np.bincount(place, minlength=len(keys)),
-                "named": ~pd.Series(keys % size).duplicated().to_numpy(),
-            })
+            out = slice_counts(batch)
+            yield from (out.slice(at, OUT_ROWS) for at in range(0, len(out), OUT_ROWS))
 
     return docs.select("text", "lang", "source").mapInArrow(
         count, "lang string, source string, term string, n bigint, docs bigint, named boolean"

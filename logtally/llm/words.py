@@ -87,18 +87,22 @@ def strings(pieces: np.ndarray, offsets: np.ndarray) -> pa.Array:
     )
 
 
+def looked_up(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[data]`` for 256 one-byte values; numpy would first widen every byte to an index of eight."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), table.dtype)
+
+
 def split_words(texts: Texts, separators: np.ndarray) -> Words:
     """Maximal runs of bytes that are not ``separators``, encoded by distinct word."""
-    inside = ~separators[texts.data]
+    inside = looked_up(~separators, texts.data)
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     edges = texts.offsets[:-1]
     edges = edges[edges < len(inside)]
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
-    kept = np.concatenate([[0], np.cumsum(inside, dtype=np.int64)])
-    values = strings(texts.data[inside], np.append(kept[starts], kept[-1]))
-    encoded = values.dictionary_encode()
+    pieces = texts.data[inside]
+    encoded = strings(pieces, np.append(np.flatnonzero(begins[inside]), len(pieces))).dictionary_encode()
     codes = encoded.indices.to_numpy(zero_copy_only=False)
     return Words(codes, encoded.dictionary, np.searchsorted(starts, texts.offsets), starts)
 

@@ -6,12 +6,15 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from logtally.llm.divergence import divergence, shares
+from logtally.llm.divergence import NO_LETTER, divergence, shares, slice_counts
+from logtally.llm.words import split_words, text_bytes
 
 SCHEMA = "source STRING, text STRING, lang STRING, n INT, digest INT"
 
@@ -89,3 +92,16 @@ def test_shares_are_exact_beyond_64_bits():
     counts, totals = np.array([[0, 7, 12 * 10**12]]), np.array([3, 10**10, 13 * 10**12])
     expected = [1 + 10**9 * (int(c) + 1) // int(t) for c, t in zip(counts[0], totals)]
     assert shares(counts, totals).tolist() == [expected]
+
+
+def test_counting_takes_little_memory_beside_the_text():
+    texts = pa.array([row[1] for row in some_rows()] * 20, pa.string())
+    batch = pa.record_batch({
+        "text": texts, "lang": pa.array(["en"] * len(texts)), "source": pa.array(["a", "b"] * (len(texts) // 2))
+    })
+    for work in (lambda: split_words(text_bytes(texts), NO_LETTER), lambda: slice_counts(batch)):
+        tracemalloc.start()
+        work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 12 * texts.nbytes
